@@ -17,6 +17,7 @@ from barflow.schemas import BAR_COLUMNS
 EMA_SPANS = (5, 10)
 SMA_WINDOWS = (5, 10)
 RSI_PERIOD = 14
+BASE_OUT = ["close_pct_change", "sma_5", "sma_10", "ema_5", "ema_10", "rsi_14"]
 
 
 def _rsi(gain: str, loss: str) -> F.Column:
@@ -36,7 +37,7 @@ def indicator_specs():
 
 
 def base_features(bars: DataFrame, mask_ema: bool = True, label: bool = True, keep_last: bool = True,
-                  chunk_rows: int = 1024) -> DataFrame:
+                  chunk_rows: int = 1024, keep_seq: bool = False) -> DataFrame:
     """Bars plus ``close_pct_change, sma_5, sma_10, ema_5, ema_10, rsi_14`` and the label.
 
     ``ema_n`` follows ``y_0 = close_0``, ``y_t = y_(t-1) + a (close_t - y_(t-1))``
@@ -63,13 +64,43 @@ def base_features(bars: DataFrame, mask_ema: bool = True, label: bool = True, ke
         cols.update({f"ema_{n}": F.when(F.col(SEQ) >= n - 1, F.col(f"ema_{n}")) for n in EMA_SPANS})
     if label:
         cols["target"] = F.coalesce((F.col("close_next") > F.col("close")).cast("int"), F.lit(0))
-    f = seq.finish(f.withColumns(cols))
+    f = seq.finish(f.withColumns(cols), keep_seq=keep_seq)
     if label and not keep_last:
         f = f.where(F.col("close_next").isNotNull())
     out = [*BAR_COLUMNS, *extra, "close_pct_change", "sma_5", "sma_10", "ema_5", "ema_10", "rsi_14"]
     if label:
         out += ["close_next", "target"]
-    return f.select(*out)
+    return f.select(*out, *([SEQ] if keep_seq else []))
+
+
+PREPARED_EXTRA = ["return", "ema_diff", "ema_diff_change", "rsi_change", "vol_6", "vol_12", "vol_ratio",
+                  "return_acc", "vwap_diff", "volume_change", "news_sentiment_change", "news_active"]
+
+
+def dynamics(base: DataFrame, chunk_rows: int = 1024) -> DataFrame:
+    """Changes, volatility and ratios over base features that still carry ``_seq``.
+
+    ``return`` is ``close_pct_change``; ``*_change`` and ``return_acc`` are
+    differences from the previous row; ``vol_6`` and ``vol_12`` are sample
+    standard deviations of the last 6 and 12 returns (null until full);
+    ratios with a zero or missing divisor are null.
+    """
+    seq = Sequence(base, "symbol", "datetime", lookback=12, chunk_rows=chunk_rows, indexed=True)
+    f = seq.frame.withColumns({"return": F.col("close_pct_change"),
+                               "ema_diff": F.col("ema_5") - F.col("ema_10")})
+    f = f.withColumns({
+        "ema_diff_change": F.col("ema_diff") - seq.lag("ema_diff"),
+        "rsi_change": F.col("rsi_14") - seq.lag("rsi_14"),
+        "vol_6": seq.full_stddev("return", 6),
+        "vol_12": seq.full_stddev("return", 12),
+        "return_acc": F.col("return") - seq.lag("return"),
+        "vwap_diff": safe_div(F.col("close") - F.col("vwap"), F.col("vwap")),
+        "volume_change": ratio_change(F.col("volume"), seq.lag("volume")),
+        "news_sentiment_change": F.col("avg_sentiment") - seq.lag("avg_sentiment"),
+        "news_active": (F.col("news_count") > 0).cast("int"),
+    })
+    f = f.withColumn("vol_ratio", safe_div("vol_6", "vol_12"))
+    return seq.finish(f)
 
 
 def snapshot_indicators(bars: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ class Sequence:
     """
 
     def __init__(self, df: DataFrame, keys, order: str, lookback: int = 0, lookahead: int = 0,
-                 chunk_rows: int = 1024, alphas=()):
+                 chunk_rows: int = 1024, alphas=(), indexed: bool = False):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order = order
         self.lookback = lookback
@@ -58,7 +58,8 @@ class Sequence:
         self.chunk_rows = min(chunk_rows, _max_chunk_rows(self.alphas))
         if lookback >= self.chunk_rows:
             raise ValueError(f"lookback {lookback} must be below the chunk size {self.chunk_rows}")
-        self.frame = self._chunked(self._indexed(df), lookback, lookahead)
+        base = df if indexed else self._indexed(df)
+        self.frame = self._chunked(base, lookback, lookahead)
 
     # -- row numbering -------------------------------------------------
     def _indexed(self, df: DataFrame) -> DataFrame:
@@ -184,6 +185,33 @@ class Sequence:
                 .where(F.col("c") >= 0)
                 .select(*keys, F.col("c").alias(CHUNK), *[F.col(k).alias(f"_c_{k}") for k in names]))
 
+    # -- carrying the last known value ------------------------------------
+    def forward_fill(self, df: DataFrame, c: str, upto: str, before: str) -> DataFrame:
+        """Add the last non-null ``c`` at or before each row (``upto``) and strictly before it (``before``).
+
+        Correct on halo rows too: each partition's carry is the last non-null
+        value before the partition's first row, taken from a per-chunk summary.
+        """
+        keys, body = self.keys, self.chunk_rows - self.lookback
+        known = F.col(c).isNotNull()
+        summary = (df.where(~F.col(HALO)).groupBy(*keys, CHUNK).agg(
+            F.max_by(F.col(c), F.when(known, F.col(SEQ))).alias("_all"),
+            F.max_by(F.col(c), F.when(known & (F.col(POS) < body), F.col(SEQ))).alias("_body")))
+        wc = Window.partitionBy(*keys).orderBy(CHUNK)
+        carry = summary.select(
+            *keys, (F.col(CHUNK) + 1).alias(CHUNK),
+            F.coalesce(F.col("_body") if self.lookback > 0 else F.col("_all"),
+                       F.last("_all", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)))
+            .alias("_carry"))
+        w = self.window
+        out = df.join(carry, [*keys, CHUNK], "left").withColumns({
+            upto: F.coalesce(F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                             F.col("_carry")),
+            before: F.coalesce(F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                               F.col("_carry")),
+        })
+        return out.drop("_carry")
+
     def finish(self, df: DataFrame, keep_seq: bool = False) -> DataFrame:
         df = df.where(~F.col(HALO))
         drop = [c for c in _HELPERS if c in df.columns and not (keep_seq and c == SEQ)]
