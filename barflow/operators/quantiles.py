@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barflow.session import materialize
+
 SKETCH_CUTS = 256
 
 
@@ -31,7 +33,7 @@ def exact_quantiles(df: DataFrame, groups, value: str, probs, cuts: int = SKETCH
     """
     groups = [groups] if isinstance(groups, str) else list(groups)
     probs = list(probs)
-    vals = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    vals = materialize(df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull()))
     grid = [i / cuts for i in range(1, cuts)]
     sketch = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),

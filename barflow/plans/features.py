@@ -13,6 +13,7 @@ from barflow.operators import peers as peer_ops
 from barflow.operators.series import SEQ
 from barflow.plans import sql, tables
 from barflow.schemas import BAR_COLUMNS, MINUTE_FEATURES, NEWS_MEASURES
+from barflow.session import materialize
 from barflow.sources import files, landed
 
 MAIN_SYMBOL = tables.MAIN_SYMBOL
@@ -141,7 +142,7 @@ def model_dataset(features: DataFrame, feature_cols, train_end: str = TRAIN_END,
     Returns ``(dataset, scaler statistics)``.  The dataset has ``symbol,
     datetime, split, target`` and the standardised double features.
     """
-    df = ds.with_split(features.drop("close_next"), train_end, val_end)
+    df = materialize(ds.with_split(features.drop("close_next"), train_end, val_end))
     train = df.where(F.col("split") == "train")
     if require_train and not train.limit(1).count():
         raise ValueError("the training split is empty")
@@ -182,14 +183,14 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_dataset_1min(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = model_dataset_1min(spark, data_dir)
+    data = materialize(model_dataset_1min(spark, data_dir))
     medians = ds.fit_medians(data.where(F.col("split") == "train"), MINUTE_FEATURES)
     return ds.impute(data, medians, MINUTE_FEATURES).select(*data.columns)
 
 
 def median_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing standardised 1-minute features with the training median of feature and symbol."""
-    data = model_dataset_1min(spark, data_dir)
+    data = materialize(model_dataset_1min(spark, data_dir))
     medians = ds.fit_medians(data.where(F.col("split") == "train"), MINUTE_FEATURES)
     if out_dir:
         files.write_parquet(medians, f"{out_dir}/medians_1min")
@@ -197,7 +198,7 @@ def median_imputation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def imputed_dataset_30min(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = model_dataset_30min(spark, data_dir)
+    data = materialize(model_dataset_30min(spark, data_dir))
     cols = [c for c in data.columns if c not in ("symbol", "datetime", "split", "target")]
     medians = ds.fit_medians(data.where(F.col("split") == "train"), cols)
     return ds.impute(data, medians, cols).select(*data.columns)

@@ -45,18 +45,31 @@ def work_dir(spark: SparkSession) -> str:
     that setting gets a fresh folder of its own; a cluster session must name a
     shared folder, because executors cannot read a machine-local one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         path = tempfile.mkdtemp(prefix="barflow-")
         spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate table feeds several branches of a plan: the
+    branches read the written rows instead of recomputing them, and a lost
+    executor does not force a recomputation of the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the working folder for one run of one job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
