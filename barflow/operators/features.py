@@ -137,3 +137,10 @@ def cumulative_return(features: DataFrame, r: str = "close_pct_change") -> DataF
     f = f.join(prefix, ["symbol", CHUNK], "left")
     value = F.col("_run") * F.col("_pre") - F.lit(1.0)
     return seq.finish(f.withColumn("cumulative_return", value)).select("symbol", "datetime", "cumulative_return")
+
+
+def direction_labels(bars: DataFrame) -> DataFrame:
+    """``target`` per bar: 1 when the next bar of the symbol closes strictly higher, else 0."""
+    seq = Sequence(bars.select("symbol", "datetime", "close"), "symbol", "datetime", lookahead=1)
+    f = seq.frame.withColumn("target", F.coalesce((seq.lead("close") > F.col("close")).cast("int"), F.lit(0)))
+    return seq.finish(f).select("symbol", "datetime", "target")
