@@ -110,7 +110,10 @@ class Selection:
 
 def select_model(data: DataFrame, features, candidates, build, metric: str = "accuracy") -> Selection:
     """Fit every candidate on train rows, keep the best on validation (first listed on a tie)."""
-    train = data.where(F.col("split") == "train").persist()
+    train = data.where(F.col("split") == "train").na.drop(subset=list(features)).persist()
+    if not train.limit(1).count():
+        train.unpersist()
+        raise ValueError("no training row has every feature")
     best, report = None, []
     for params in candidates:
         model = fit(build(params), train, features)
