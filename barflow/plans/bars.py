@@ -36,6 +36,13 @@ def quarantined_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_ops.clean_minute_bars(landed.minute_bars(spark, data_dir))[1]
 
 
+BAR_QUARANTINE_SQL = """
+SELECT DISTINCT symbol, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", open, high, low, close, volume, trade_count,
+       CASE WHEN isnan(vwap) THEN NULL ELSE vwap END AS vwap, 'null_close' AS reason
+FROM minute_bars WHERE close IS NULL
+"""
+
+
 def bar_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Defect counts per symbol of the landed minute bars, written beside the bars table."""
     audit = bar_ops.audit_minute_bars(landed.minute_bars(spark, data_dir))
