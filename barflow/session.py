@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock, AQE for runtime re-planning
@@ -60,14 +61,18 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
 
     Used where one intermediate table feeds several branches of a plan: the
-    branches read the written rows instead of recomputing them, and a lost
-    executor does not force a recomputation of the lineage.
+    branches read the checkpointed rows instead of recomputing them, and a
+    lost executor does not force a recomputation of the lineage.  The rows are
+    cached while the checkpoint is written, so the input is computed once.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
