@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.scalar import day_number
+from barflow.session import materialize
 
 SEQ, CHUNK, POS, HALO = "_seq", "_chunk", "_pos", "_halo"
 _HELPERS = [SEQ, CHUNK, POS, HALO, "_blk"]
@@ -58,7 +59,8 @@ class Sequence:
         self.chunk_rows = min(chunk_rows, _max_chunk_rows(self.alphas))
         if lookback >= self.chunk_rows:
             raise ValueError(f"lookback {lookback} must be below the chunk size {self.chunk_rows}")
-        base = df if indexed else self._indexed(df)
+        # the input feeds both the block ranking and the block counts: compute it once
+        base = materialize(df) if indexed else self._indexed(materialize(df))
         self.frame = self._chunked(base, lookback, lookahead)
 
     # -- row numbering -------------------------------------------------
@@ -142,6 +144,8 @@ class Sequence:
             terms[f"_t_{name}"] = F.when(~F.col(HALO), F.lit(a) * F.col(x) / decay)
         df = df.withColumns(terms)
         df = df.withColumns({f"_s_{name}": F.sum(f"_t_{name}").over(self.running()) for name in specs})
+        # the windowed rows feed both the chunk summary and the final values: compute them once
+        df = materialize(df)
 
         own = df.where(~F.col(HALO))
         summary = own.groupBy(*keys, CHUNK).agg(

@@ -60,6 +60,19 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_COSTLY = ("Aggregate", "Window", "Join", "Sort", "Generate", "Union", "Expand", "Deduplicate", "Distinct")
+
+
+def _is_cheap(df) -> bool:
+    """True when the plan only filters and projects a scan or a checkpoint, which is cheap to recompute."""
+    tree = df._jdf.queryExecution().optimizedPlan().treeString()
+    for line in tree.splitlines():
+        name = line.lstrip(" :+-").split(" ")[0]
+        if name.startswith(_COSTLY):
+            return False
+    return True
+
+
 def materialize(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
 
@@ -68,6 +81,8 @@ def materialize(df):
     lost executor does not force a recomputation of the lineage.  The rows are
     cached while the checkpoint is written, so the input is computed once.
     """
+    if _is_cheap(df):
+        return df
     work_dir(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
