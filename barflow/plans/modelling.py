@@ -17,7 +17,7 @@ from barflow.operators import dataset as ds
 from barflow.operators import models as mdl
 from barflow.operators import signals
 from barflow.plans import features as pf
-from barflow.plans import live, tables
+from barflow.plans import live, sql, tables
 from barflow.schemas import MINUTE_FEATURES
 from barflow.session import materialize, run_dir
 
@@ -232,3 +232,12 @@ def live_model_cycle(spark: SparkSession, data_dir: str, as_of: str = signals.AS
              .select(F.lit("exit").alias("kind"), "account", "symbol", "side", "qty", "time_in_force",
                      F.lit(None).cast("double").alias("probability")))
     return entries.unionByName(exits)
+
+
+MAJORITY_BASELINE_SQL = sql.with_ctes(*pf.DATASET_1MIN_CTES) + """,
+t AS (SELECT symbol, sum(target) FILTER (WHERE split = 'train') AS up, count(*) FILTER (WHERE split = 'train') AS n
+      FROM dataset_1min GROUP BY symbol)
+SELECT d.symbol, d.datetime, d.split, d.target,
+       CASE WHEN t.n > 0 THEN CASE WHEN 2 * t.up > t.n THEN 1 ELSE 0 END END AS prediction,
+       t.up / nullif(t.n, 0) AS probability
+FROM dataset_1min d JOIN t USING (symbol)"""

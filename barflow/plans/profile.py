@@ -233,3 +233,26 @@ g AS (SELECT symbol, n, h, unnest(range(0, 200)) AS p, lo - 3 * h AS x0, (hi - l
 SELECT g.symbol, CAST(g.p + 1 AS INTEGER) AS point, g.x0 + g.p * g.dx AS x,
        avg(exp(-pow((g.x0 + g.p * g.dx - v.x) / g.h, 2) / 2)) / (g.h * sqrt(2 * pi())) AS density
 FROM g JOIN v USING (symbol) GROUP BY g.symbol, g.p, g.x0, g.dx, g.h"""
+
+
+FEATURE_SUMMARY_BY_SPLIT_SQL = sql.with_ctes(*pf.PREPARED_CTES) + """,
+split_prepared AS (SELECT *, """ + pf.SPLIT_EXPR + """ AS split FROM prepared),
+""" + _describe_sql("split_prepared", "symbol, split", [
+    "open", "high", "low", "close", "volume", "trade_count", "vwap", "close_pct_change", "sma_5", "sma_10", "ema_5",
+    "ema_10", "rsi_14", "news_count", "avg_headline_len", "avg_summary_len", "avg_sentiment", "close_next", "target",
+    '"return"', "ema_diff", "ema_diff_change", "rsi_change", "vol_6", "vol_12", "vol_ratio", "return_acc",
+    "vwap_diff", "volume_change", "news_sentiment_change", "news_active", "corr_wjx", "spread_wjx", "corr_ykf",
+    "spread_ykf"]).replace("""'"return"'""", "'return'")
+
+_TARGET_COLUMNS = [
+    "open", "high", "low", "close", "volume", "trade_count", "vwap", "close_pct_change", "sma_5", "sma_10", "ema_5",
+    "ema_10", "rsi_14", "news_count", "avg_headline_len", "avg_summary_len", "avg_sentiment", "close_next", "target",
+    "return", "ema_diff", "ema_diff_change", "rsi_change", "vol_6", "vol_12", "vol_ratio", "return_acc", "vwap_diff",
+    "volume_change", "news_sentiment_change", "news_active", "corr_wjx", "spread_wjx", "corr_ykf", "spread_ykf"]
+
+TARGET_CORRELATION_SQL = sql.with_ctes(*pf.PREPARED_CTES) + """,
+c AS (SELECT unnest([""" + ", ".join(
+    f"{{'column': '{c}', 'corr': regr_sxy(target, {q}) / nullif(sqrt(regr_sxx(target, {q}) * regr_syy(target, {q})), 0)}}"
+    for c in _TARGET_COLUMNS for q in ['"return"' if c == "return" else c]) + """]) AS x FROM prepared)
+SELECT x.column AS "column", x.corr AS corr,
+       CAST(row_number() OVER (ORDER BY x.corr DESC NULLS LAST, x.column) AS INTEGER) AS rank FROM c"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barflow.plans import bars, evaluation, features, live, news, profile
+from barflow.plans import bars, evaluation, features, live, modelling, news, profile
 from oracle import compare
 
 K = ["symbol", "datetime"]
@@ -29,6 +29,9 @@ CASES = [
     (features.median_imputation, features.MEDIAN_IMPUTATION_SQL, K),
     (profile.feature_summary_stats, profile.FEATURE_SUMMARY_STATS_SQL, ["symbol", "column"]),
     (profile.class_balance, profile.CLASS_BALANCE_SQL, ["symbol", "target"]),
+    (profile.feature_summary_by_split, profile.FEATURE_SUMMARY_BY_SPLIT_SQL, ["symbol", "split", "column"]),
+    (profile.target_correlation, profile.TARGET_CORRELATION_SQL, ["column"]),
+    (modelling.majority_baseline, modelling.MAJORITY_BASELINE_SQL, K),
     (profile.class_balance_by_split, profile.CLASS_BALANCE_BY_SPLIT_SQL, ["symbol", "split", "target"]),
     (profile.news_return_correlation, profile.NEWS_RETURN_CORRELATION_SQL, ["symbol", "col_a", "col_b"]),
     (profile.mean_return_by_sentiment, profile.MEAN_RETURN_BY_SENTIMENT_SQL, ["symbol", "sentiment_bucket"]),
