@@ -68,6 +68,8 @@ def logistic_baseline(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYM
     """L2 logistic regression fitted on one symbol's training rows; probability of an up move per row."""
     md = model_data(spark, data_dir, granularity, symbol)
     n = md.data.where(F.col("split") == "train").na.drop(subset=md.features).count()
+    if n == 0:
+        raise ValueError("no training row has every feature")
     model = mdl.fit(mdl.logistic(n), md.data.where(F.col("split") == "train"), md.features)
     return mdl.score(model, md.data, md.features).select(*OUT)
 
@@ -157,9 +159,9 @@ def compare_bar_sizes(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYM
     for gran in ("1Min", "30Min"):
         md = model_data(spark, data_dir, gran, symbol, require_train=False)
         scored = {"majority": mdl.majority(md.data)}
-        if md.has_train:
-            train = md.data.where(F.col("split") == "train").persist()
-            n = train.na.drop(subset=md.features).count()
+        train = md.data.where(F.col("split") == "train").persist()
+        n = train.na.drop(subset=md.features).count() if md.has_train else 0
+        if n > 0:
             scored["logistic"] = mdl.score(mdl.fit(mdl.logistic(n), train, md.features), md.data, md.features)
             scored["boosted_trees"] = mdl.score(mdl.fit(mdl.boosted(mdl.COMPARE_BOOSTED), train, md.features),
                                                 md.data, md.features)
