@@ -256,3 +256,22 @@ c AS (SELECT unnest([""" + ", ".join(
     for c in _TARGET_COLUMNS for q in ['"return"' if c == "return" else c]) + """]) AS x FROM prepared)
 SELECT x.column AS "column", x.corr AS corr,
        CAST(row_number() OVER (ORDER BY x.corr DESC NULLS LAST, x.column) AS INTEGER) AS rank FROM c"""
+
+RETURN_HISTOGRAM_SQL = _B30 + """,
+v AS (SELECT symbol, close_pct_change AS x FROM base_30min WHERE close_pct_change IS NOT NULL),
+s AS (SELECT symbol, count(*) AS n, min(x) AS lo, max(x) AS hi,
+             quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM v GROUP BY symbol),
+w AS (SELECT *, hi - lo AS r,
+             least(greatest(2 * iqr * pow(n, -1.0 / 3), (hi - lo) / sqrt(n) / 2), (hi - lo) / (log2(n) + 1)) AS width
+      FROM s),
+b AS (SELECT *, CASE WHEN r > 0 THEN greatest(CAST(ceil(r / width) AS INTEGER), 1) ELSE 1 END AS bins FROM w),
+c AS (SELECT v.symbol, CASE WHEN b.r > 0 THEN least(CAST(floor((x - b.lo) / b.r * b.bins) AS INTEGER) + 1, b.bins)
+                            ELSE 1 END AS bin, count(*) AS k
+      FROM v JOIN b USING (symbol) GROUP BY 1, 2),
+g AS (SELECT symbol, n, lo, hi, r, bins, unnest(range(1, bins + 1)) AS bin FROM b),
+e AS (SELECT g.symbol, CAST(g.bin AS INTEGER) AS bin,
+             CASE WHEN r > 0 THEN lo + (g.bin - 1) * r / bins ELSE lo - 0.5 END AS lower,
+             CASE WHEN r > 0 THEN CASE WHEN g.bin = bins THEN hi ELSE lo + g.bin * r / bins END ELSE lo + 0.5 END AS upper,
+             coalesce(c.k, 0) AS count, n
+      FROM g LEFT JOIN c ON c.symbol = g.symbol AND c.bin = g.bin)
+SELECT symbol, bin, lower, upper, count, count / (n * (upper - lower)) AS density FROM e"""

@@ -37,6 +37,7 @@ CASES = [
     (profile.mean_return_by_sentiment, profile.MEAN_RETURN_BY_SENTIMENT_SQL, ["symbol", "sentiment_bucket"]),
     (profile.sentiment_bucket_counts, profile.SENTIMENT_BUCKET_COUNTS_SQL, ["symbol", "sentiment_bucket"]),
     (profile.rsi_histogram, profile.RSI_HISTOGRAM_SQL, ["symbol", "bin"]),
+    (profile.return_histogram, profile.RETURN_HISTOGRAM_SQL, ["symbol", "bin"]),
     (profile.return_density, profile.RETURN_DENSITY_SQL, ["symbol", "point"]),
     (profile.return_box_stats_by_sentiment, profile.RETURN_BOX_STATS_BY_SENTIMENT_SQL,
      ["symbol", "sentiment_bucket"]),
