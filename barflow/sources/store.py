@@ -49,3 +49,61 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._dir(version))
+
+
+class PartitionedTable:
+    """A keyed table stored by partition; a change rewrites only the partitions it touches.
+
+    ``part`` maps the table's columns to a partition value that never changes
+    for a key (the day of a bar, or a hash bucket of an article id).  A
+    rewrite replaces exactly the partitions present in the new rows (Spark's
+    dynamic partition overwrite), so the cost of a change follows its size,
+    not the table's.  A partition that becomes empty keeps one marker row
+    that readers skip.  Rewrites are recomputed from stored rows plus the
+    change, so repeating one after a stop gives the same table.
+    """
+
+    PART, LIVE = "_part", "_live"
+
+    def __init__(self, spark: SparkSession, path: str, schema, part):
+        self.spark, self.path, self.schema, self.part = spark, path.rstrip("/"), schema, part
+
+    def _exists(self) -> bool:
+        fs, p = _fs(self.spark, self.path)
+        return fs.exists(p)
+
+    def parts_of(self, df: DataFrame) -> list:
+        """Partition values touched by ``df``: one per day or bucket, a short list."""
+        return [r[0] for r in df.select(self.part(df).alias("p")).distinct().collect()]
+
+    def read(self, parts=None) -> DataFrame:
+        from pyspark.sql import functions as F
+        from pyspark.sql import types as T
+        if not self._exists():
+            return self.spark.createDataFrame([], self.schema)
+        full = T.StructType([*self.schema.fields, T.StructField(self.LIVE, T.BooleanType()),
+                             T.StructField(self.PART, T.LongType())])
+        df = self.spark.read.schema(full).parquet(self.path)
+        if parts is not None:
+            df = df.where(F.col(self.PART).isin(list(parts)))
+        return df.where(F.col(self.LIVE)).select(*self.schema.fieldNames())
+
+    def rewrite(self, rows: DataFrame, parts) -> None:
+        """Replace the listed partitions with ``rows``, all of which fall in them."""
+        from pyspark.sql import functions as F
+        from barflow.session import materialize
+        if not parts:
+            return
+        live = rows.select(*self.schema.fieldNames())
+        live = materialize(live.withColumn(self.LIVE, F.lit(True)).withColumn(self.PART, self.part(live)))
+        filled = {r[0] for r in live.select(self.PART).distinct().collect()}
+        markers = [p for p in parts if p not in filled]
+        out = live
+        if markers:
+            blank = self.spark.createDataFrame([(int(p),) for p in markers], f"{self.PART} long")
+            out = live.unionByName(blank.select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                F.lit(False).alias(self.LIVE), self.PART))
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # one writer per touched partition: files follow partitions, not tasks times partitions
+        out.repartition(self.PART).write.mode("overwrite").partitionBy(self.PART).parquet(self.path)

@@ -1,10 +1,12 @@
 """Structured Streaming jobs: continuous ingest, versions, resampling, news buckets, indicators, intents.
 
 Every job reads landed files as a stream with the declared schema and
-handles each micro-batch in ``foreachBatch``: the batch is merged into a
-versioned table whose version number is the batch id, so a micro-batch that
-is replayed after a restart rewrites the same version and changes nothing.
-Progress lives in the stream's checkpoint folder.  Derived tables are
+handles each micro-batch in ``foreachBatch``: the batch is merged into
+tables stored by partition (day of the bar, or a hash bucket of a stable
+key), and only the partitions the batch touches are read and rewritten.
+Every rewrite is recomputed from stored rows plus the batch, so a
+micro-batch that is replayed after a restart changes nothing.  Progress
+lives in the stream's checkpoint folder.  Derived tables are
 recomputed only for the keys a batch touched (bucket, symbol or score key),
 which lets late rows, however late, update their results without a
 watermark.
@@ -18,16 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.functions.scalar import bucket_start
+from barflow.functions.scalar import bucket_start, day_number
 from barflow.operators import bars as bar_ops
 from barflow.operators import features as feat
 from barflow.operators import merge
 from barflow.operators import news as news_ops
 from barflow.operators.metrics import latest_scores
 from barflow.plans.upserts import NEWS_TABLE
-from barflow.session import run_dir
+from barflow.session import materialize, run_dir
 from barflow.sources import landed
-from barflow.sources.store import VersionedTable
+from barflow.sources.store import PartitionedTable
 
 BUCKET_SECONDS = 1800
 
@@ -97,26 +99,43 @@ class StreamState:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
-    def table(self, spark, name, schema) -> VersionedTable:
-        return VersionedTable(spark, f"{self.root}/{name}", schema)
+    def table(self, spark, name, schema, part) -> PartitionedTable:
+        return PartitionedTable(spark, f"{self.root}/{name}", schema, part)
 
 
 def _state(spark, state_dir, name):
     return StreamState(state_dir or run_dir(spark, name))
 
 
+def by_day(column: str):
+    """Partition by UTC day of a timestamp column: a bar's or score's day never changes."""
+    return lambda df: day_number(F.col(column))
+
+
+def by_bucket(column: str, buckets: int = 64):
+    """Partition by a hash bucket of a stable key column."""
+    return lambda df: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("long")
+
+
 # -- bars ---------------------------------------------------------------------------
 
-def _merge_bars(bars: VersionedTable, quarantine_root: str | None, batch: DataFrame, batch_id: int) -> DataFrame:
+def bars_table(spark, state: StreamState) -> PartitionedTable:
+    return state.table(spark, "bars", schemas.BARS, by_day("datetime"))
+
+
+def _merge_bars(bars: PartitionedTable, quarantine_root: str | None, batch: DataFrame, batch_id: int):
+    """Merge one delivery into the days it touches; returns its clean rows and those days."""
     good, bad = merge.clean_bar_delivery(batch)
     if quarantine_root:
         bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-    bars.commit(merge.upsert(bars.read(), good, merge.BAR_KEY), batch_id)
-    return good
+    good = materialize(good)
+    days = bars.parts_of(good)
+    bars.rewrite(merge.upsert(bars.read(days), good, merge.BAR_KEY), days)
+    return good, days
 
 
 def stream_bar_ingest(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
-    bars = state.table(spark, "bars", schemas.BARS)
+    bars = bars_table(spark, state)
     run_available(stream, lambda b, i: _merge_bars(bars, f"{state.root}/quarantine", b, i), state.checkpoint)
     return bars.read()
 
@@ -128,16 +147,17 @@ def streaming_bar_ingest(spark: SparkSession, data_dir: str, state_dir: str | No
 
 
 def stream_bar_resample(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
-    bars = state.table(spark, "bars", schemas.BARS)
-    out = state.table(spark, "bars_30min", BARS_30MIN)
+    bars = bars_table(spark, state)
+    out = state.table(spark, "bars_30min", BARS_30MIN, by_day("datetime"))
 
     def handle(batch, batch_id):
-        good = _merge_bars(bars, None, batch, batch_id)
-        touched = good.select("symbol", bucket_start("datetime", BUCKET_SECONDS).alias("_b")).distinct()
-        stored = bars.read().withColumn("_b", bucket_start("datetime", BUCKET_SECONDS))
-        fresh = bar_ops.resample_bars(stored.join(touched, ["symbol", "_b"], "left_semi").drop("_b"), BUCKET_SECONDS)
-        out.commit(merge.replace_keys(out.read(), fresh, touched.withColumnRenamed("_b", "datetime"),
-                                      ["symbol", "datetime"]), batch_id)
+        good, days = _merge_bars(bars, None, batch, batch_id)
+        touched = good.select("symbol", bucket_start("datetime", BUCKET_SECONDS).alias("datetime")).distinct()
+        stored = bars.read(days).withColumn("_b", bucket_start("datetime", BUCKET_SECONDS))
+        fresh = bar_ops.resample_bars(
+            stored.join(touched.withColumnRenamed("datetime", "_b"), ["symbol", "_b"], "left_semi").drop("_b"),
+            BUCKET_SECONDS)
+        out.rewrite(merge.replace_keys(out.read(days), fresh, touched, ["symbol", "datetime"]), days)
 
     run_available(stream, handle, state.checkpoint)
     return out.read()
@@ -150,15 +170,16 @@ def streaming_bar_resample_30min(spark: SparkSession, data_dir: str, state_dir:
 
 
 def stream_bar_features(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
-    bars = state.table(spark, "bars", schemas.BARS)
-    out = state.table(spark, "features_1min", FEATURES)
+    bars = bars_table(spark, state)
+    out = state.table(spark, "features_1min", FEATURES, by_bucket("symbol"))
 
     def handle(batch, batch_id):
-        good = _merge_bars(bars, None, batch, batch_id)
+        good, _ = _merge_bars(bars, None, batch, batch_id)
         touched = good.select("symbol").distinct()
+        buckets = out.parts_of(touched)
         series = bars.read().join(touched, "symbol", "left_semi")
         fresh = feat.base_features(series, label=False).select(*FEATURES.fieldNames())
-        out.commit(merge.replace_keys(out.read(), fresh, touched, ["symbol"]), batch_id)
+        out.rewrite(merge.replace_keys(out.read(buckets), fresh, touched, ["symbol"]), buckets)
 
     run_available(stream, handle, state.checkpoint)
     return out.read()
@@ -172,13 +193,23 @@ def streaming_bar_features(spark: SparkSession, data_dir: str, state_dir: str |
 
 # -- news ---------------------------------------------------------------------------
 
-def stream_news_versions(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
-    news = state.table(spark, "news", NEWS_TABLE)
+def news_table(spark, state: StreamState) -> PartitionedTable:
+    return state.table(spark, "news", NEWS_TABLE, by_bucket("id"))
 
-    def handle(batch, batch_id):
-        news.commit(merge.upsert(news.read(), merge.news_delivery(batch), merge.NEWS_KEY, ("updated_at",)), batch_id)
 
-    run_available(stream, handle, state.checkpoint)
+def _merge_news(news: PartitionedTable, batch: DataFrame):
+    """Merge one delivery; returns the delivery's newest versions and the stored rows they may replace."""
+    changes = materialize(merge.news_delivery(batch))
+    parts = news.parts_of(changes)
+    before = news.read(parts)
+    replaced = materialize(before.join(changes.select(*merge.NEWS_KEY), merge.NEWS_KEY, "left_semi"))
+    news.rewrite(merge.upsert(before, changes, merge.NEWS_KEY, ("updated_at",)), parts)
+    return changes, replaced
+
+
+def stream_news_versions(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
+    news = news_table(spark, state)
+    run_available(stream, lambda b, i: _merge_news(news, b), state.checkpoint)
     return news.read()
 
 
@@ -189,21 +220,20 @@ def streaming_news_versions(spark: SparkSession, data_dir: str, state_dir: str |
 
 
 def stream_news_buckets(spark: SparkSession, stream: DataFrame, lexicon: DataFrame, state: StreamState) -> DataFrame:
-    news = state.table(spark, "news", NEWS_TABLE)
-    out = state.table(spark, "news_buckets", NEWS_BUCKETS)
+    news = news_table(spark, state)
+    out = state.table(spark, "news_buckets", NEWS_BUCKETS, by_day("datetime"))
 
     def handle(batch, batch_id):
-        before = news.read()
-        changes = merge.news_delivery(batch)
-        keys = changes.select(*merge.NEWS_KEY).distinct()
-        old = before.join(keys, merge.NEWS_KEY, "left_semi").select("symbol", "created_at")
-        touched = (old.unionByName(changes.select("symbol", "created_at"))
-                   .select("symbol", bucket_start("created_at", BUCKET_SECONDS).alias("datetime")).distinct())
-        news.commit(merge.upsert(before, changes, merge.NEWS_KEY, ("updated_at",)), batch_id)
+        changes, replaced = _merge_news(news, batch)
+        touched = materialize(replaced.select("symbol", "created_at").unionByName(changes.select("symbol", "created_at"))
+                              .select("symbol", bucket_start("created_at", BUCKET_SECONDS).alias("datetime"))
+                              .distinct())
+        days = out.parts_of(touched)
         current = news.read().withColumn("datetime", bucket_start("created_at", BUCKET_SECONDS))
+        current = current.where(day_number(F.col("datetime")).isin(days))
         affected = current.join(touched, ["symbol", "datetime"], "left_semi").drop("datetime")
         fresh = news_ops.news_buckets(news_ops.score_headlines(affected, lexicon), BUCKET_SECONDS)
-        out.commit(merge.replace_keys(out.read(), fresh, touched, ["symbol", "datetime"]), batch_id)
+        out.rewrite(merge.replace_keys(out.read(days), fresh, touched, ["symbol", "datetime"]), days)
 
     run_available(stream, handle, state.checkpoint)
     return out.read()
@@ -220,21 +250,22 @@ def streaming_news_buckets(spark: SparkSession, data_dir: str, state_dir: str |
 
 def stream_entry_intents(spark: SparkSession, stream: DataFrame, state: StreamState, model: str = "regularized_trees",
                          granularity: str = "1Min", threshold: float = 0.55) -> DataFrame:
-    scores = state.table(spark, "scores", SCORES)
-    intents = state.table(spark, "intents", INTENTS)
+    scores = state.table(spark, "scores", SCORES, by_day("bar_start"))
+    intents = state.table(spark, "intents", INTENTS, by_day("bar_start"))
     key = ["model", "granularity", "symbol", "bar_start"]
 
     def handle(batch, batch_id):
         mine = batch.where((F.col("model") == model) & (F.col("granularity") == granularity))
-        latest = latest_scores(mine).select(*SCORES.fieldNames())
-        merged = merge.upsert(scores.read(), latest, key, ("scored_at", "probability"))
-        scores.commit(merged, batch_id)
+        latest = materialize(latest_scores(mine).select(*SCORES.fieldNames()))
+        days = scores.parts_of(latest)
+        merged = materialize(merge.upsert(scores.read(days), latest, key, ("scored_at", "probability")))
+        scores.rewrite(merged, days)
         touched = latest.select("symbol", "bar_start").distinct()
-        fresh = (scores.read().join(touched, ["symbol", "bar_start"], "left_semi")
+        fresh = (merged.join(touched, ["symbol", "bar_start"], "left_semi")
                  .where(F.col("probability") > threshold)
                  .select("symbol", "bar_start", "probability", F.lit("BUY").alias("side"),
                          F.lit(1).cast("long").alias("qty"), F.lit("day").alias("time_in_force")))
-        intents.commit(merge.replace_keys(intents.read(), fresh, touched, ["symbol", "bar_start"]), batch_id)
+        intents.rewrite(merge.replace_keys(intents.read(days), fresh, touched, ["symbol", "bar_start"]), days)
 
     run_available(stream, handle, state.checkpoint)
     return intents.read()
@@ -246,14 +277,6 @@ def streaming_entry_intents(spark: SparkSession, data_dir: str, state_dir: str |
     return stream_entry_intents(spark, landed_stream(spark, data_dir, "score_log"), state)
 
 
-STREAMING_ENTRY_INTENTS_SQL = """
-SELECT symbol, bar_start AT TIME ZONE 'UTC' AS bar_start, probability, 'BUY' AS side, CAST(1 AS BIGINT) AS qty,
-       'day' AS time_in_force FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol, bar_start ORDER BY scored_at DESC, probability DESC NULLS LAST) AS k
-  FROM score_log WHERE model = 'regularized_trees' AND granularity = '1Min')
-WHERE k = 1 AND probability > 0.55"""
-
-
 # -- live trading -------------------------------------------------------------------
 
 LIVE_INTENTS = schemas.T.StructType([
@@ -279,12 +302,12 @@ def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataF
     from barflow.operators import models as mdl
     from barflow.operators import signals
 
-    bars = state.table(spark, "bars", schemas.BARS)
+    bars = bars_table(spark, state)
     art = mdl.load_artefact(spark, artefact_path)
     out_root = f"{state.root}/intents"
 
     def handle(batch, batch_id):
-        good = _merge_bars(bars, None, batch, batch_id)
+        good, _ = _merge_bars(bars, None, batch, batch_id)
         newest = good.agg(F.max("datetime").alias("t")).collect()[0].t
         if newest is None:
             return
@@ -327,3 +350,11 @@ def _features_sql():
 
 
 STREAMING_BAR_FEATURES_SQL = _features_sql()
+
+
+STREAMING_ENTRY_INTENTS_SQL = """
+SELECT symbol, bar_start AT TIME ZONE 'UTC' AS bar_start, probability, 'BUY' AS side, CAST(1 AS BIGINT) AS qty,
+       'day' AS time_in_force FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_start ORDER BY scored_at DESC, probability DESC NULLS LAST) AS k
+  FROM score_log WHERE model = 'regularized_trees' AND granularity = '1Min')
+WHERE k = 1 AND probability > 0.55"""

@@ -11,7 +11,7 @@ from barflow.operators import features as feat
 from barflow.operators import merge, news
 from barflow.plans import upserts
 from barflow.schemas import MINUTE_BARS, NEWS_ARTICLES
-from barflow.sources.store import VersionedTable
+from barflow.sources.store import PartitionedTable, VersionedTable
 from barflow.streaming import jobs
 
 UTC = timezone.utc
@@ -91,12 +91,22 @@ def test_feature_stream_recomputes_after_late_bar(spark, tmp_path):
 
 
 def test_replayed_batch_is_idempotent(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"), jobs.schemas.BARS)
-    good = batch_truth(spark, deliveries()[:1])
+    state = jobs.StreamState(str(tmp_path / "state"))
+    bars = jobs.bars_table(spark, state)
+    raw = spark.createDataFrame(deliveries()[0], MINUTE_BARS)
     for _ in range(2):
-        table.commit(merge.upsert(table.read(0) if table.latest_version() is not None else table.read(), good,
-                                  merge.BAR_KEY), 0)
-    assert table.read().count() == good.count()
+        jobs._merge_bars(bars, None, raw, 0)
+    assert bars.read().count() == batch_truth(spark, deliveries()[:1]).count()
+
+
+def test_emptied_partition_reads_as_empty(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t"), jobs.INTENTS, jobs.by_day("bar_start"))
+    rows = spark.createDataFrame([("A", T0, 0.9, "BUY", 1, "day")], jobs.INTENTS)
+    parts = table.parts_of(rows)
+    table.rewrite(rows, parts)
+    assert table.read().count() == 1
+    table.rewrite(rows.limit(0), parts)
+    assert table.read().count() == 0
 
 
 def test_news_versions_never_go_back(spark, tmp_path):
