@@ -7,11 +7,11 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.scalar import ratio_change, safe_div
-from barflow.operators.series import CHUNK, HALO, SEQ, Sequence, ema_alpha, rsi_alpha
+from barflow.operators.series import CHUNK, HALO, SCAN_FANIN, SEQ, Sequence, ema_alpha, rsi_alpha
 from barflow.schemas import BAR_COLUMNS
 
 EMA_SPANS = (5, 10)
@@ -37,7 +37,7 @@ def indicator_specs():
 
 
 def base_features(bars: DataFrame, mask_ema: bool = True, label: bool = True, keep_last: bool = True,
-                  chunk_rows: int = 1024, keep_seq: bool = False) -> DataFrame:
+                  chunk_rows: int = 1024, keep_seq: bool = False, scan_fanin: int = SCAN_FANIN) -> DataFrame:
     """Bars plus ``close_pct_change, sma_5, sma_10, ema_5, ema_10, rsi_14`` and the label.
 
     ``ema_n`` follows ``y_0 = close_0``, ``y_t = y_(t-1) + a (close_t - y_(t-1))``
@@ -51,7 +51,7 @@ def base_features(bars: DataFrame, mask_ema: bool = True, label: bool = True, ke
     extra = [c for c in bars.columns if c not in BAR_COLUMNS]
     seq = Sequence(bars, "symbol", "datetime", lookback=max(SMA_WINDOWS) - 1,
                    lookahead=1 if label else 0, chunk_rows=chunk_rows,
-                   alphas=[a for _, a in specs.values()])
+                   alphas=[a for _, a in specs.values()], scan_fanin=scan_fanin)
     f = seq.frame.withColumns({
         "close_pct_change": ratio_change(F.col("close"), seq.lag("close")),
         **{f"sma_{n}": seq.full_mean("close", n) for n in SMA_WINDOWS},
@@ -121,19 +121,21 @@ def snapshot_indicators(bars: DataFrame) -> DataFrame:
     return seq.finish(f.withColumn("rsi_14", _rsi("_g", "_l"))).drop("_gain", "_loss", "_g", "_l")
 
 
-def cumulative_return(features: DataFrame, r: str = "close_pct_change") -> DataFrame:
+def cumulative_return(features: DataFrame, r: str = "close_pct_change", chunk_rows: int = 1024,
+                      scan_fanin: int = SCAN_FANIN) -> DataFrame:
     """Running product of ``1 + r`` minus 1 per symbol; a missing ``r`` counts as 0.
 
     The running product is taken inside each chunk and multiplied by the
     product of all earlier chunks, read from a per-chunk summary table.  A
     product, not a sum of logarithms, keeps ``r = -1`` (all later values -1).
     """
-    seq = Sequence(features.select("symbol", "datetime", r), "symbol", "datetime")
+    seq = Sequence(features.select("symbol", "datetime", r), "symbol", "datetime", chunk_rows=chunk_rows,
+                   scan_fanin=scan_fanin)
     g = F.when(~F.col(HALO), F.coalesce(F.col(r), F.lit(0.0)) + F.lit(1.0)).otherwise(F.lit(1.0))
     f = seq.frame.withColumn("_g", g).withColumn("_run", F.product("_g").over(seq.running()))
-    totals = f.where(~F.col(HALO)).groupBy("symbol", CHUNK).agg(F.product("_g").alias("_tot"))
-    earlier = Window.partitionBy("symbol").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select("symbol", CHUNK, F.coalesce(F.product("_tot").over(earlier), F.lit(1.0)).alias("_pre"))
+    totals = f.where(~F.col(HALO)).groupBy("symbol", F.col(CHUNK).alias("_i")).agg(F.product("_g").alias("tot"))
+    earlier = seq.scan(totals, ["tot"], lambda first, then: {"tot": first["tot"] * then["tot"]}, {"tot": F.lit(1.0)})
+    prefix = earlier.select("symbol", F.col("_i").alias(CHUNK), F.col("p_tot").alias("_pre"))
     f = f.join(prefix, ["symbol", CHUNK], "left")
     value = F.col("_run") * F.col("_pre") - F.lit(1.0)
     return seq.finish(f.withColumn("cumulative_return", value)).select("symbol", "datetime", "cumulative_return")

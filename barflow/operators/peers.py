@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.scalar import ratio_change, safe_corr_parts, safe_div
 from barflow.operators.joins import sized_broadcast
-from barflow.operators.series import Sequence
+from barflow.operators.series import SCAN_FANIN, Sequence
 
 CORR_ROWS = 12
 
@@ -24,7 +24,8 @@ def align_peers(bars: DataFrame, pairs: DataFrame) -> DataFrame:
     return own.join(peer, ["peer", "datetime"], "left")
 
 
-def peer_features(bars: DataFrame, pairs: DataFrame, corr_rows: int = CORR_ROWS) -> DataFrame:
+def peer_features(bars: DataFrame, pairs: DataFrame, corr_rows: int = CORR_ROWS, chunk_rows: int = 1024,
+                  scan_fanin: int = SCAN_FANIN) -> DataFrame:
     """Rolling return correlation and price spread per ``(symbol, peer)`` and symbol bar.
 
     ``peer_return`` is the return of the peer close carried forward over gaps
@@ -33,7 +34,8 @@ def peer_features(bars: DataFrame, pairs: DataFrame, corr_rows: int = CORR_ROWS)
     ``spread`` uses the uncarried peer close.
     """
     aligned = align_peers(bars, pairs)
-    seq = Sequence(aligned, ["symbol", "peer"], "datetime", lookback=corr_rows)
+    seq = Sequence(aligned, ["symbol", "peer"], "datetime", lookback=corr_rows, chunk_rows=chunk_rows,
+                   scan_fanin=scan_fanin)
     f = seq.forward_fill(seq.frame, "peer_close", "_c", "_c_prev")
     f = f.withColumns({
         "return": ratio_change(F.col("close"), seq.lag("close")),

@@ -17,8 +17,11 @@ symbol may hold a large share of all rows.  ``Sequence`` instead
    ``A_p = (1 - a) ** (p + 1)``; the carry of every chunk comes from folding
    the per-chunk summaries ``((1 - a) ** n, B)`` of its series in order.
 
-Only the per-chunk summary table (one row per series and chunk) is folded per
-series; it holds ``rows / chunk_rows`` entries, never the rows themselves.
+Carries across chunks (smoother state, the last known value, a running
+product) are prefix scans over the per-chunk summary table.  The scan folds
+groups of at most ``scan_fanin`` consecutive chunks, then folds the group
+totals the same way, level by level, so no task ever holds more than
+``scan_fanin`` entries of a series however long the series is.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from barflow.session import materialize
 
 SEQ, CHUNK, POS, HALO = "_seq", "_chunk", "_pos", "_halo"
 _HELPERS = [SEQ, CHUNK, POS, HALO, "_blk"]
+# most chunk summaries one task folds in a carry scan
+SCAN_FANIN = 1024
 
 
 def _max_chunk_rows(alphas) -> int:
@@ -51,7 +56,7 @@ class Sequence:
     """
 
     def __init__(self, df: DataFrame, keys, order: str, lookback: int = 0, lookahead: int = 0,
-                 chunk_rows: int = 1024, alphas=(), indexed: bool = False):
+                 chunk_rows: int = 1024, alphas=(), indexed: bool = False, scan_fanin: int = SCAN_FANIN):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order = order
         self.lookback = lookback
@@ -59,8 +64,14 @@ class Sequence:
         self.chunk_rows = min(chunk_rows, _max_chunk_rows(self.alphas))
         if lookback >= self.chunk_rows:
             raise ValueError(f"lookback {lookback} must be below the chunk size {self.chunk_rows}")
+        if scan_fanin < 2:
+            raise ValueError("scan_fanin must be at least 2")
+        self.scan_fanin = scan_fanin
+        self.indexed = indexed
         # the input feeds both the block ranking and the block counts: compute it once
-        base = materialize(df) if indexed else self._indexed(materialize(df))
+        self._input = materialize(df)
+        self._longest = None
+        base = self._input if indexed else self._indexed(self._input)
         self.frame = self._chunked(base, lookback, lookahead)
 
     # -- row numbering -------------------------------------------------
@@ -153,7 +164,7 @@ class Sequence:
             *[F.sum(f"_t_{name}").alias(f"s_{name}") for name in specs],
             *[F.max(F.when(F.col(SEQ) == 0, F.col(x))).alias(f"x0_{name}") for name, (x, _) in specs.items()],
         )
-        carries = self._fold(summary, specs)
+        carries = self._carries(summary, specs)
         joined = df.join(carries, [*keys, CHUNK], "left")
         out = {
             name: F.when(~F.col(HALO), F.col(f"_a_{name}") * (F.col(f"_c_{name}") + F.col(f"_s_{name}")))
@@ -162,32 +173,92 @@ class Sequence:
         drop = [f"_{p}_{name}" for name in specs for p in ("a", "t", "s", "c")]
         return joined.withColumns(out).drop(*drop)
 
-    def _fold(self, summary: DataFrame, specs: dict) -> DataFrame:
-        """Carry into every chunk: fold ``y_end = (1 - a) ** n * carry + B`` in chunk order."""
-        keys = self.keys
-        names = list(specs)
-        items = F.array_sort(F.collect_list(F.struct(
-            F.col(CHUNK).alias("c"), F.col("n"),
-            *[F.col(f"s_{k}") for k in names], *[F.col(f"x0_{k}") for k in names])))
-        grouped = summary.groupBy(*keys).agg(items.alias("items"))
-        first = F.element_at(F.col("items"), 1)
-        sentinel = F.struct(F.lit(-1).cast("long").alias("c"),
-                            *[F.lit(None).cast("double").alias(k) for k in names])
-        init = F.struct(*[first[f"x0_{k}"].alias(k) for k in names], F.array(sentinel).alias("out"))
-
-        def merge(acc, e):
-            nxt = []
-            for k in names:
-                a = specs[k][1]
-                decay = F.pow(F.lit(1.0 - a), e["n"].cast("double"))
-                nxt.append((decay * (acc[k] + e[f"s_{k}"])).alias(k))
-            mark = F.struct(e["c"].alias("c"), *[acc[k].alias(k) for k in names])
-            return F.struct(*nxt, F.concat(acc["out"], F.array(mark)).alias("out"))
+    def _carries(self, summary: DataFrame, specs: dict) -> DataFrame:
+        """Smoother value before the first row of every chunk.
 
-        folded = grouped.select(*keys, F.aggregate("items", init, merge)["out"].alias("out"))
-        return (folded.select(*keys, F.inline("out"))
-                .where(F.col("c") >= 0)
-                .select(*keys, F.col("c").alias(CHUNK), *[F.col(k).alias(f"_c_{k}") for k in names]))
+        Each chunk maps the value before it to the value at its end by
+        ``y -> d * y + e`` with ``d = (1 - a) ** n`` and ``e = d * B``.  An extra
+        first item, the constant map to ``x_0``, starts every series, so the
+        exclusive prefix of chunk ``c`` (item ``c + 1``) maps anything to the
+        carry.  Composing maps multiplies factors of at most 1: nothing overflows.
+        """
+        keys, names = self.keys, list(specs)
+        decay = {k: F.pow(F.lit(1.0 - specs[k][1]), F.col("n").cast("double")) for k in names}
+        steps = summary.select(*keys, (F.col(CHUNK) + 1).alias("_i"),
+                               *[decay[k].alias(f"d_{k}") for k in names],
+                               *[(decay[k] * F.col(f"s_{k}")).alias(f"e_{k}") for k in names])
+        starts = summary.where(F.col(CHUNK) == 0).select(
+            *keys, F.lit(0).cast("long").alias("_i"),
+            *[F.lit(0.0).alias(f"d_{k}") for k in names], *[F.col(f"x0_{k}").alias(f"e_{k}") for k in names])
+        fields = [f"{p}_{k}" for k in names for p in ("d", "e")]
+
+        def compose(first, then):
+            out = {}
+            for k in names:
+                out[f"d_{k}"] = then[f"d_{k}"] * first[f"d_{k}"]
+                out[f"e_{k}"] = then[f"d_{k}"] * first[f"e_{k}"] + then[f"e_{k}"]
+            return out
+
+        identity = {**{f"d_{k}": F.lit(1.0) for k in names}, **{f"e_{k}": F.lit(0.0) for k in names}}
+        prefix = self.scan(steps.unionByName(starts), fields, compose, identity, extra_items=1)
+        return prefix.where(F.col("_i") >= 1).select(
+            *keys, (F.col("_i") - 1).alias(CHUNK), *[F.col(f"p_e_{k}").alias(f"_c_{k}") for k in names])
+
+    # -- prefix scans over chunk summaries ---------------------------------
+    def _levels(self, extra_items: int = 0) -> int:
+        """Scan levels needed so every fold holds at most ``scan_fanin`` items of a series."""
+        if self._longest is None:
+            if self.indexed:
+                longest = self._input.agg(F.max(SEQ)).first()[0]
+                longest = 0 if longest is None else longest + 1
+            else:
+                longest = self._input.groupBy(*self.keys).count().agg(F.max("count")).first()[0] or 0
+            self._longest = int(longest)
+        items = -(-self._longest // self.chunk_rows) + extra_items
+        levels = 1
+        while items > self.scan_fanin:
+            items = -(-items // self.scan_fanin)
+            levels += 1
+        return levels
+
+    def scan(self, items: DataFrame, fields, combine, identity: dict, extra_items: int = 0,
+             keep=()) -> DataFrame:
+        """Exclusive prefix of ``combine`` over each series' items in ``_i`` order.
+
+        ``items`` has the series keys, a 0-based item index ``_i`` and the
+        ``fields``; ``combine(first, then)`` maps two dicts of field columns to
+        the dict of their composition and must be associative, with
+        ``identity`` its neutral element.  Returns the keys, ``_i``, the
+        ``keep`` columns and ``p_<field>``, the composition of all earlier
+        items of the series (``identity`` for the first).
+        """
+        return self._scan_level(items, list(fields), combine, identity, self._levels(extra_items), list(keep))
+
+    def _scan_level(self, items, fields, combine, identity, levels, keep):
+        keys, fan = self.keys, self.scan_fanin
+        types = dict(items.select(*fields, *keep).dtypes)
+        group = F.floor(F.col("_i") / F.lit(fan)).cast("long")
+        listed = F.array_sort(F.collect_list(F.struct(F.col("_i"), *[F.col(c) for c in fields + keep])))
+        grouped = items.groupBy(*keys, group.alias("_g")).agg(listed.alias("_items"))
+        sentinel = F.struct(F.lit(-1).cast("long").alias("_i"),
+                            *[F.lit(None).cast(types[c]).alias(c) for c in fields + keep])
+        init = F.struct(*[identity[c].cast(types[c]).alias(c) for c in fields], F.array(sentinel).alias("_out"))
+
+        def step(acc, e):
+            mark = F.struct(e["_i"].alias("_i"), *[acc[c].alias(c) for c in fields], *[e[c].alias(c) for c in keep])
+            nxt = combine({c: acc[c] for c in fields}, {c: e[c] for c in fields})
+            return F.struct(*[nxt[c].cast(types[c]).alias(c) for c in fields],
+                            F.concat(acc["_out"], F.array(mark)).alias("_out"))
+
+        folded = grouped.select(*keys, "_g", F.aggregate("_items", init, step).alias("_r"))
+        inner = folded.select(*keys, "_g", F.inline("_r._out")).where(F.col("_i") >= 0)
+        if levels == 1:
+            return inner.select(*keys, "_i", *keep, *[F.col(c).alias(f"p_{c}") for c in fields])
+        totals = folded.select(*keys, F.col("_g").alias("_i"), *[F.col(f"_r.{c}").alias(c) for c in fields])
+        outer = self._scan_level(totals, fields, combine, identity, levels - 1, [])
+        joined = inner.join(outer.withColumnRenamed("_i", "_g"), [*keys, "_g"])
+        both = combine({c: F.col(f"p_{c}") for c in fields}, {c: F.col(c) for c in fields})
+        return joined.select(*keys, "_i", *keep, *[both[c].cast(types[c]).alias(f"p_{c}") for c in fields])
 
     # -- carrying the last known value ------------------------------------
     def forward_fill(self, df: DataFrame, c: str, upto: str, before: str) -> DataFrame:
@@ -201,12 +272,13 @@ class Sequence:
         summary = (df.where(~F.col(HALO)).groupBy(*keys, CHUNK).agg(
             F.max_by(F.col(c), F.when(known, F.col(SEQ))).alias("_all"),
             F.max_by(F.col(c), F.when(known & (F.col(POS) < body), F.col(SEQ))).alias("_body")))
-        wc = Window.partitionBy(*keys).orderBy(CHUNK)
-        carry = summary.select(
-            *keys, (F.col(CHUNK) + 1).alias(CHUNK),
-            F.coalesce(F.col("_body") if self.lookback > 0 else F.col("_all"),
-                       F.last("_all", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)))
-            .alias("_carry"))
+        # the chunk's own carry: its last known value outside the rows copied forward
+        items = summary.select(*keys, F.col(CHUNK).alias("_i"), F.col("_all").alias("last"),
+                               F.col("_body" if self.lookback > 0 else "_all").alias("_own"))
+        earlier = self.scan(items, ["last"], lambda first, then: {"last": F.coalesce(then["last"], first["last"])},
+                            {"last": F.lit(None)}, keep=["_own"])
+        carry = earlier.select(*keys, (F.col("_i") + 1).alias(CHUNK),
+                               F.coalesce(F.col("_own"), F.col("p_last")).alias("_carry"))
         w = self.window
         out = df.join(carry, [*keys, CHUNK], "left").withColumns({
             upto: F.coalesce(F.last(c, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),

@@ -60,8 +60,8 @@ def _brute_force(closes):
     return out
 
 
-@pytest.mark.parametrize("chunk", [16, 23, 1024])
-def test_chunked_scan_equals_sequential_recursion(spark, chunk):
+@pytest.mark.parametrize("chunk,fanin", [(16, 1024), (23, 1024), (1024, 1024), (16, 2), (23, 3)])
+def test_chunked_scan_equals_sequential_recursion(spark, chunk, fanin):
     rng = np.random.default_rng(7)
     series = {"A": [float(x) for x in 100 + np.cumsum(rng.normal(size=140))],
               "B": [float(x) for x in 50 + np.cumsum(rng.normal(size=3))],
@@ -72,7 +72,7 @@ def test_chunked_scan_equals_sequential_recursion(spark, chunk):
         times = [T0 + timedelta(hours=int(h)) for h in np.cumsum(rng.integers(1, 40, size=len(closes)))]
         rows += [(s, t, c, c, c, c, 1.0, 1, c) for t, c in zip(times, closes)]
     df = spark.createDataFrame(rows, BARS)
-    got = feat.base_features(df, chunk_rows=chunk).orderBy("symbol", "datetime").collect()
+    got = feat.base_features(df, chunk_rows=chunk, scan_fanin=fanin).orderBy("symbol", "datetime").collect()
     want = [w for s in sorted(series) for w in _brute_force(series[s])]
     assert len(got) == len(want)
     for r, (e5, e10, rsi, sma10) in zip(got, want):
@@ -80,6 +80,44 @@ def test_chunked_scan_equals_sequential_recursion(spark, chunk):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
 
 
+@pytest.mark.parametrize("fanin", [2, 1024])
+def test_running_product_across_scan_levels(spark, fanin):
+    rng = np.random.default_rng(11)
+    returns = [float(x) for x in rng.normal(0, 0.01, size=150)]
+    returns[7] = None
+    returns[40] = -1.0
+    times = [T0 + timedelta(minutes=i) for i in range(len(returns))]
+    df = spark.createDataFrame([("A", t, r) for t, r in zip(times, returns)],
+                               "symbol string, datetime timestamp, close_pct_change double")
+    got = [r.cumulative_return for r in feat.cumulative_return(df, chunk_rows=16, scan_fanin=fanin)
+           .orderBy("datetime").collect()]
+    want = list(np.cumprod([1.0 + (r or 0.0) for r in returns]) - 1.0)
+    assert got == pytest.approx(want, rel=1e-12, abs=1e-12)
+
+
+def test_peer_carry_across_scan_levels(spark):
+    from barflow.operators.peers import peer_features
+    rng = np.random.default_rng(5)
+    own = [float(x) for x in 100 + np.cumsum(rng.normal(size=120))]
+    rows = [("A", T0 + timedelta(minutes=i), c, c, c, c, 1.0, 1, c) for i, c in enumerate(own)]
+    # the peer trades on few minutes, with a long silent stretch longer than several chunks
+    traded = [i for i in range(120) if i % 7 == 0 and not 30 <= i < 90]
+    rows += [("P", T0 + timedelta(minutes=i), 50.0 + i, 50.0 + i, 50.0 + i, 50.0 + i, 1.0, 1, 50.0 + i)
+             for i in traded]
+    bars = bars_df(spark, rows)
+    pairs = spark.createDataFrame([("A", "P")], "symbol string, peer string")
+    cols = ["datetime", "peer_close", "peer_return", "corr_12", "spread"]
+    small = peer_features(bars, pairs, chunk_rows=16, scan_fanin=2).orderBy("datetime").select(*cols).collect()
+    plain = peer_features(bars, pairs).orderBy("datetime").select(*cols).collect()
+    assert len(small) == len(plain) == 120
+    for a, b in zip(small, plain):
+        assert a.datetime == b.datetime
+        for x, y in zip(a[1:], b[1:]):
+            assert (x is None and y is None) or x == pytest.approx(y, rel=1e-9, abs=1e-12)
+    # carried peer close: the return is 0 across the silent stretch, not null
+    assert small[60].peer_return == 0.0
+
+
 def test_bucket_edges_and_plain_mean_vwap(spark):
     t = datetime(2024, 1, 5, 9, 30, tzinfo=UTC)
     rows = [("A", t, 1.0, 2.0, 0.5, 1.5, 1.0, 3, 10.0),
