@@ -2,9 +2,11 @@
 
 Every metric takes a scored table with ``probability``, ``prediction`` and
 ``target`` and any grouping columns.  The ROC curve needs running sums over
-scores in descending order; they are computed per score block (the score
-range cut into ``SCORE_BLOCKS`` slices) with block offsets from a small
-per-block table, so one large group is never sorted in a single task.
+scores in descending order; they are computed per score block with block
+offsets from a small per-block table, so one large group is never sorted in a
+single task.  Blocks are cut at sketch quantiles of each group's distinct
+scores, so scores bunched in a narrow range (a weak model's probabilities sit
+near 0.5) still spread evenly over ``SCORE_BLOCKS`` blocks.
 """
 
 from __future__ import annotations
@@ -108,8 +110,14 @@ def _score_counts(scored: DataFrame, by) -> DataFrame:
     per_score = scored.groupBy(*by, "probability").agg(
         F.sum(F.col("target").cast("long")).alias("pos"),
         F.sum((1 - F.col("target")).cast("long")).alias("neg"))
-    block = F.least(F.floor((1 - F.col("probability")) * SCORE_BLOCKS), F.lit(SCORE_BLOCKS - 1))
-    per_score = per_score.withColumn("_blk", F.greatest(block, F.lit(0)).cast("long"))
+    grid = [i / SCORE_BLOCKS for i in range(1, SCORE_BLOCKS)]
+    cuts = per_score.groupBy(*by).agg(
+        F.array_distinct(F.percentile_approx("probability", grid, 10 * SCORE_BLOCKS)).alias("_cuts"))
+    # block 0 holds the highest scores: a block's index is the number of cuts at or above its scores
+    block = F.size(F.filter("_cuts", lambda c: c >= F.col("probability")))
+    per_score = (per_score.join(cuts, by)
+                 .withColumn("_blk", F.when(F.col("probability").isNotNull(), block).cast("long"))
+                 .drop("_cuts"))
     blocks = per_score.groupBy(*by, "_blk").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
                                                 F.count(F.lit(1)).alias("_bs"))
     before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -215,6 +215,30 @@ def test_tied_scores_auc_and_curve(spark):
     assert metrics.roc_auc(one_class, ["g"]).collect()[0].auc is None
 
 
+def test_bunched_scores_auc_and_curve_match_brute_force(spark):
+    rng = np.random.default_rng(3)
+    n = 4000
+    # scores of a weak model: bunched near 0.5, rounded so some repeat
+    p = np.round(0.5 + rng.normal(0, 2e-4, size=n), 6)
+    y = (rng.random(n) < 0.5 + (p - 0.5) * 500).astype(int)
+    rows = [("g", float(a), int(b)) for a, b in zip(p, y)]
+    df = spark.createDataFrame(rows, "g string, probability double, target int")
+    pos, neg = p[y == 1], p[y == 0]
+    greater = (pos[:, None] > neg[None, :]).sum()
+    ties = (pos[:, None] == neg[None, :]).sum()
+    want_auc = (greater + 0.5 * ties) / (len(pos) * len(neg))
+    got = metrics.roc_auc(df, ["g"]).collect()[0]
+    assert (got.positives, got.negatives) == (len(pos), len(neg))
+    assert got.auc == pytest.approx(want_auc, rel=1e-12)
+    curve = metrics.roc_curve(df, ["g"]).orderBy("point").collect()
+    thresholds = sorted(set(p.tolist()), reverse=True)
+    assert [r.point for r in curve] == list(range(len(thresholds) + 1))
+    for r, t in zip(curve[1:], thresholds):
+        assert r.threshold == t
+        assert r.tpr == pytest.approx((pos >= t).sum() / len(pos), abs=1e-15)
+        assert r.fpr == pytest.approx((neg >= t).sum() / len(neg), abs=1e-15)
+
+
 def test_majority_tie_and_confusion_cells(spark):
     df = spark.createDataFrame([("m", 1, 1), ("m", 1, 1)], "g string, target int, prediction int")
     cells = {(r.actual, r.predicted): r["count"] for r in metrics.confusion_matrix(df, ["g"]).collect()}
