@@ -36,8 +36,13 @@ def indicator_specs():
     return specs
 
 
+STATE_COLUMNS = ["state_seq", "state_ema_5", "state_ema_10", "state_gain", "state_loss", "state_back"]
+
+
 def base_features(bars: DataFrame, mask_ema: bool = True, label: bool = True, keep_last: bool = True,
-                  chunk_rows: int = 1024, keep_seq: bool = False, scan_fanin: int = SCAN_FANIN) -> DataFrame:
+                  chunk_rows: int = 1024, keep_seq: bool = False, scan_fanin: int = SCAN_FANIN,
+                  start: str | None = None, first_seq: str | None = None, initial: DataFrame | None = None,
+                  with_state: bool = False) -> DataFrame:
     """Bars plus ``close_pct_change, sma_5, sma_10, ema_5, ema_10, rsi_14`` and the label.
 
     ``ema_n`` follows ``y_0 = close_0``, ``y_t = y_(t-1) + a (close_t - y_(t-1))``
@@ -46,31 +51,51 @@ def base_features(bars: DataFrame, mask_ema: bool = True, label: bool = True, ke
     (0 on the first row) with ``a = 1/14`` from the first row.  ``close_next`` is
     the next close and ``target`` is 1 if it is strictly higher, else 0; the
     last bar keeps ``target`` 0 unless ``keep_last`` is off, which drops it.
+
+    Resuming a series that was computed before: the ``start`` column of the
+    bars holds the first bar to compute and ``first_seq`` its row number in the
+    whole series; earlier bars (the 9 before it are enough) only feed the
+    trailing frames and are not returned.  ``initial`` holds, per symbol,
+    the ``state_*`` columns of the last row before ``start`` (none for a new
+    series).  ``with_state`` adds those ``state_*`` columns to every row:
+    the row number, the unmasked EMAs, the smoothed gain and loss and the
+    time of the first bar of the row's 10-bar frame.
     """
     specs = indicator_specs()
-    extra = [c for c in bars.columns if c not in BAR_COLUMNS]
+    helpers = [c for c in (start, first_seq) if c]
+    extra = [c for c in bars.columns if c not in BAR_COLUMNS and c not in helpers]
     seq = Sequence(bars, "symbol", "datetime", lookback=max(SMA_WINDOWS) - 1,
                    lookahead=1 if label else 0, chunk_rows=chunk_rows,
-                   alphas=[a for _, a in specs.values()], scan_fanin=scan_fanin)
+                   alphas=[a for _, a in specs.values()], scan_fanin=scan_fanin, start=start)
     f = seq.frame.withColumns({
         "close_pct_change": ratio_change(F.col("close"), seq.lag("close")),
         **{f"sma_{n}": seq.full_mean("close", n) for n in SMA_WINDOWS},
         **_gain_loss(seq),
         **({"close_next": seq.lead("close")} if label else {}),
+        **({"state_back": F.min("datetime").over(seq.trailing(max(SMA_WINDOWS)))} if with_state else {}),
     })
-    f = seq.smooth(f, specs)
+    resumed = None
+    if initial is not None:
+        resumed = initial.select("symbol", *[F.col(f"state_{k}").alias(k) for k in ("ema_5", "ema_10")],
+                                 F.col("state_gain").alias("_g"), F.col("state_loss").alias("_l"))
+    f = seq.smooth(f, specs, resumed)
+    row = F.col(SEQ) + (F.col(first_seq) if first_seq else F.lit(0))
     cols = {"rsi_14": _rsi("_g", "_l")}
+    if with_state:
+        cols.update({"state_seq": row, "state_ema_5": F.col("ema_5"), "state_ema_10": F.col("ema_10"),
+                     "state_gain": F.col("_g"), "state_loss": F.col("_l")})
     if mask_ema:
-        cols.update({f"ema_{n}": F.when(F.col(SEQ) >= n - 1, F.col(f"ema_{n}")) for n in EMA_SPANS})
+        cols.update({f"ema_{n}": F.when(row >= n - 1, F.col(f"ema_{n}")) for n in EMA_SPANS})
     if label:
         cols["target"] = F.coalesce((F.col("close_next") > F.col("close")).cast("int"), F.lit(0))
-    f = seq.finish(f.withColumns(cols), keep_seq=keep_seq)
+    f = f.withColumns(cols)
+    f = seq.finish(f.where(F.col(SEQ) >= 0) if start else f, keep_seq=keep_seq)
     if label and not keep_last:
         f = f.where(F.col("close_next").isNotNull())
     out = [*BAR_COLUMNS, *extra, "close_pct_change", "sma_5", "sma_10", "ema_5", "ema_10", "rsi_14"]
     if label:
         out += ["close_next", "target"]
-    return f.select(*out, *([SEQ] if keep_seq else []))
+    return f.select(*out, *([SEQ] if keep_seq else []), *(STATE_COLUMNS if with_state else []))
 
 
 PREPARED_EXTRA = ["return", "ema_diff", "ema_diff_change", "rsi_change", "vol_6", "vol_12", "vol_ratio",

@@ -56,7 +56,8 @@ class Sequence:
     """
 
     def __init__(self, df: DataFrame, keys, order: str, lookback: int = 0, lookahead: int = 0,
-                 chunk_rows: int = 1024, alphas=(), indexed: bool = False, scan_fanin: int = SCAN_FANIN):
+                 chunk_rows: int = 1024, alphas=(), indexed: bool = False, scan_fanin: int = SCAN_FANIN,
+                 start: str | None = None):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order = order
         self.lookback = lookback
@@ -68,6 +69,9 @@ class Sequence:
             raise ValueError("scan_fanin must be at least 2")
         self.scan_fanin = scan_fanin
         self.indexed = indexed
+        if start is not None and indexed:
+            raise ValueError("start needs the rows to be numbered here")
+        self.start = start
         # the input feeds both the block ranking and the block counts: compute it once
         self._input = materialize(df)
         self._longest = None
@@ -76,16 +80,19 @@ class Sequence:
 
     # -- row numbering -------------------------------------------------
     def _indexed(self, df: DataFrame) -> DataFrame:
+        """Number rows from 0 per series; with ``start``, rows before it get -1, -2, ... (warm-up rows)."""
         keys, order = self.keys, self.order
         blocked = df.withColumn("_blk", day_number(order))
+        warm = (F.col(order) < F.col(self.start)) if self.start else F.lit(False)
         in_block = blocked.withColumn(
             "_rn", F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(order)) - 1)
-        offsets = (blocked.groupBy(*keys, "_blk").count()
+        offsets = (blocked.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("count"),
+                                                      F.count_if(F.coalesce(warm, F.lit(False))).alias("_w"))
                    .withColumn("_off", F.coalesce(
                        F.sum("count").over(Window.partitionBy(*keys).orderBy("_blk")
                                            .rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)))
-                   .drop("count"))
+                       F.lit(0)) - F.sum("_w").over(Window.partitionBy(*keys)))
+                   .drop("count", "_w"))
         return (in_block.join(offsets, [*keys, "_blk"])
                 .withColumn(SEQ, (F.col("_off") + F.col("_rn")).cast("long"))
                 .drop("_off", "_rn", "_blk"))
@@ -136,12 +143,15 @@ class Sequence:
         return F.when(F.count(c).over(w) == n, F.stddev_samp(c).over(w))
 
     # -- exponential smoothing -------------------------------------------
-    def smooth(self, df: DataFrame, specs: dict) -> DataFrame:
+    def smooth(self, df: DataFrame, specs: dict, initial: DataFrame | None = None) -> DataFrame:
         """Add exponentially smoothed columns.
 
         ``specs`` maps an output name to ``(input column, a)``; the output is
         ``y_0 = x_0``, ``y_t = (1 - a) * y_(t-1) + a * x_t`` over the whole series.
         ``df`` must be ``frame`` (or a projection of it) with the inputs present.
+        ``initial`` (series keys and one column per output name) resumes a
+        series: a non-null value is ``y_(-1)``, so row 0 is smoothed onto it.
+        Warm-up rows (numbered below 0) are never smoothed.
         """
         for name, (_, a) in specs.items():
             if a not in self.alphas:
@@ -158,13 +168,13 @@ class Sequence:
         # the windowed rows feed both the chunk summary and the final values: compute them once
         df = materialize(df)
 
-        own = df.where(~F.col(HALO))
+        own = df.where(~F.col(HALO) & (F.col(CHUNK) >= 0))
         summary = own.groupBy(*keys, CHUNK).agg(
             F.count(F.lit(1)).alias("n"),
             *[F.sum(f"_t_{name}").alias(f"s_{name}") for name in specs],
             *[F.max(F.when(F.col(SEQ) == 0, F.col(x))).alias(f"x0_{name}") for name, (x, _) in specs.items()],
         )
-        carries = self._carries(summary, specs)
+        carries = self._carries(summary, specs, initial)
         joined = df.join(carries, [*keys, CHUNK], "left")
         out = {
             name: F.when(~F.col(HALO), F.col(f"_a_{name}") * (F.col(f"_c_{name}") + F.col(f"_s_{name}")))
@@ -173,7 +183,7 @@ class Sequence:
         drop = [f"_{p}_{name}" for name in specs for p in ("a", "t", "s", "c")]
         return joined.withColumns(out).drop(*drop)
 
-    def _carries(self, summary: DataFrame, specs: dict) -> DataFrame:
+    def _carries(self, summary: DataFrame, specs: dict, initial: DataFrame | None = None) -> DataFrame:
         """Smoother value before the first row of every chunk.
 
         Each chunk maps the value before it to the value at its end by
@@ -187,7 +197,11 @@ class Sequence:
         steps = summary.select(*keys, (F.col(CHUNK) + 1).alias("_i"),
                                *[decay[k].alias(f"d_{k}") for k in names],
                                *[(decay[k] * F.col(f"s_{k}")).alias(f"e_{k}") for k in names])
-        starts = summary.where(F.col(CHUNK) == 0).select(
+        firsts = summary.where(F.col(CHUNK) == 0)
+        if initial is not None:
+            firsts = firsts.join(initial.select(*keys, *[F.col(k).alias(f"y_{k}") for k in names]), keys, "left")
+            firsts = firsts.withColumns({f"x0_{k}": F.coalesce(f"y_{k}", f"x0_{k}") for k in names})
+        starts = firsts.select(
             *keys, F.lit(0).cast("long").alias("_i"),
             *[F.lit(0.0).alias(f"d_{k}") for k in names], *[F.col(f"x0_{k}").alias(f"e_{k}") for k in names])
         fields = [f"{p}_{k}" for k in names for p in ("d", "e")]
@@ -251,7 +265,8 @@ class Sequence:
                             F.concat(acc["_out"], F.array(mark)).alias("_out"))
 
         folded = grouped.select(*keys, "_g", F.aggregate("_items", init, step).alias("_r"))
-        inner = folded.select(*keys, "_g", F.inline("_r._out")).where(F.col("_i") >= 0)
+        marks = F.slice("_r._out", 2, F.size("_r._out") - 1)  # all but the leading sentinel
+        inner = folded.select(*keys, "_g", F.inline(marks))
         if levels == 1:
             return inner.select(*keys, "_i", *keep, *[F.col(c).alias(f"p_{c}") for c in fields])
         totals = folded.select(*keys, F.col("_g").alias("_i"), *[F.col(f"_r.{c}").alias(c) for c in fields])

@@ -76,7 +76,8 @@ class PartitionedTable:
         """Partition values touched by ``df``: one per day or bucket, a short list."""
         return [r[0] for r in df.select(self.part(df).alias("p")).distinct().collect()]
 
-    def read(self, parts=None) -> DataFrame:
+    def read(self, parts=None, where=None) -> DataFrame:
+        """The live rows, of the listed partitions only and/or of those ``where(partition column)`` keeps."""
         from pyspark.sql import functions as F
         from pyspark.sql import types as T
         if not self._exists():
@@ -86,6 +87,8 @@ class PartitionedTable:
         df = self.spark.read.schema(full).parquet(self.path)
         if parts is not None:
             df = df.where(F.col(self.PART).isin(list(parts)))
+        if where is not None:
+            df = df.where(where(F.col(self.PART)))
         return df.where(F.col(self.LIVE)).select(*self.schema.fieldNames())
 
     def rewrite(self, rows: DataFrame, parts) -> None:

@@ -48,6 +48,17 @@ FEATURES = schemas.T.StructType([
     *[schemas.T.StructField(c, schemas.T.DoubleType())
       for c in ["close", "close_pct_change", "sma_5", "sma_10", "ema_5", "ema_10", "rsi_14"]],
 ])
+# stored beside each feature row: what resuming the series after that row needs
+STORED_FEATURES = schemas.T.StructType([
+    *FEATURES.fields,
+    schemas.T.StructField("state_seq", schemas.T.LongType()),
+    *[schemas.T.StructField(c, schemas.T.DoubleType())
+      for c in ["state_ema_5", "state_ema_10", "state_gain", "state_loss"]],
+    schemas.T.StructField("state_back", schemas.T.TimestampType()),
+])
+FEATURE_BUCKETS = 64
+# days before a symbol's first new bar searched for its last stored row before the full history is
+ANCHOR_SEARCH_DAYS = 10
 SCORES = schemas.T.StructType([
     schemas.T.StructField("model", schemas.T.StringType()),
     schemas.T.StructField("granularity", schemas.T.StringType()),
@@ -117,6 +128,12 @@ def by_bucket(column: str, buckets: int = 64):
     return lambda df: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("long")
 
 
+def by_day_and_bucket(time_column: str, key_column: str, buckets: int):
+    """Partition by UTC day and a hash bucket of a key: ``day * buckets + bucket``."""
+    return lambda df: (day_number(F.col(time_column)) * F.lit(buckets)
+                       + F.pmod(F.xxhash64(F.col(key_column)), F.lit(buckets))).cast("long")
+
+
 # -- bars ---------------------------------------------------------------------------
 
 def bars_table(spark, state: StreamState) -> PartitionedTable:
@@ -169,24 +186,78 @@ def streaming_bar_resample_30min(spark: SparkSession, data_dir: str, state_dir:
     return stream_bar_resample(spark, landed_stream(spark, data_dir, "minute_bars"), state)
 
 
+def _last_stored_rows(table: PartitionedTable, starts: DataFrame, buckets: int) -> DataFrame:
+    """Per symbol of ``starts``, the stored state of its last feature row before ``_t0``.
+
+    The days just before the symbols' first new bars are searched first; only
+    symbols without a row there (new symbols, or ones silent for longer) are
+    looked up in the older days of their own hash buckets.
+    """
+    def latest(rows):
+        stored = rows.join(starts, "symbol").where(F.col("datetime") < F.col("_t0"))
+        best = F.max_by(F.struct(*feat.STATE_COLUMNS), F.col("datetime"))
+        return stored.groupBy("symbol").agg(best.alias("_s")).select("symbol", "_s.*")
+
+    bounds = starts.agg(F.min(day_number("_t0")).alias("lo"), F.max(day_number("_t0")).alias("hi")).first()
+    if bounds.lo is None:
+        return latest(table.read(parts=[]))
+    lo = bounds.lo - ANCHOR_SEARCH_DAYS
+    touched = [r[0] for r in starts.select(F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("b"))
+               .distinct().collect()]
+
+    def in_days(first, last, keep):
+        return lambda p: (F.floor(p / buckets).between(first, last)
+                          & F.pmod(p, F.lit(buckets)).isin(keep))
+
+    recent = latest(table.read(where=in_days(lo, bounds.hi, touched)))
+    missing = starts.join(recent, "symbol", "left_anti")
+    older = [r[0] for r in missing.select(F.pmod(F.xxhash64("symbol"), F.lit(buckets)).alias("b"))
+             .distinct().collect()]
+    if not older:
+        return recent
+    earlier = latest(table.read(where=in_days(-(1 << 40), lo - 1, older)).join(missing.select("symbol"),
+                                                                              "symbol", "left_semi"))
+    return recent.unionByName(earlier)
+
+
 def stream_bar_features(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
     bars = bars_table(spark, state)
-    out = state.table(spark, "features_1min", FEATURES, by_bucket("symbol"))
+    buckets = FEATURE_BUCKETS
+    out = state.table(spark, "features_1min", STORED_FEATURES, by_day_and_bucket("datetime", "symbol", buckets))
 
     def handle(batch, batch_id):
         good, _ = _merge_bars(bars, None, batch, batch_id)
-        touched = good.select("symbol").distinct()
-        buckets = out.parts_of(touched)
-        series = bars.read().join(touched, "symbol", "left_semi")
-        fresh = feat.base_features(series, label=False).select(*FEATURES.fieldNames())
-        out.rewrite(merge.replace_keys(out.read(buckets), fresh, touched, ["symbol"]), buckets)
+        # each touched symbol is recomputed from its earliest delivered bar on
+        starts = materialize(good.groupBy("symbol").agg(F.min("datetime").alias("_t0")))
+        plan = materialize(
+            starts.join(_last_stored_rows(out, starts, buckets), "symbol", "left")
+            .withColumn("_first", F.coalesce(F.col("state_seq") + 1, F.lit(0)).cast("long"))
+            .withColumn("_from", F.coalesce("state_back", "_t0")))
+        first_day = plan.agg(F.min(day_number("_from"))).first()[0]
+        if first_day is None:
+            return
+        rows = (bars.read(where=lambda p: p >= first_day)
+                .join(plan.select("symbol", "_t0", "_first", "_from"), "symbol")
+                .where(F.col("datetime") >= F.col("_from")).drop("_from"))
+        fresh = feat.base_features(rows, label=False, start="_t0", first_seq="_first",
+                                   initial=plan.where(F.col("state_seq").isNotNull()), with_state=True)
+        fresh = materialize(fresh.select(*STORED_FEATURES.fieldNames()))
+        parts = out.parts_of(fresh)
+        kept = (out.read(parts).join(starts, "symbol", "left")
+                .where(F.col("_t0").isNull() | (F.col("datetime") < F.col("_t0"))).drop("_t0"))
+        out.rewrite(kept.unionByName(fresh), parts)
 
     run_available(stream, handle, state.checkpoint)
-    return out.read()
+    return out.read().select(*FEATURES.fieldNames())
 
 
 def streaming_bar_features(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """1-minute indicators of every symbol kept current; a late bar recomputes its symbol's series."""
+    """1-minute indicators of every symbol kept current.
+
+    A micro-batch recomputes each touched symbol only from its earliest
+    delivered bar on, resuming from the state stored with the row before it,
+    and rewrites only the (day, symbol bucket) partitions of those rows.
+    """
     state = _state(spark, state_dir, "stream-features")
     return stream_bar_features(spark, landed_stream(spark, data_dir, "minute_bars"), state)
 

@@ -90,6 +90,29 @@ def test_feature_stream_recomputes_after_late_bar(spark, tmp_path):
     assert rounded(out) == rounded(want)
 
 
+def test_feature_stream_resumes_across_long_silences(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    state = jobs.StreamState(str(tmp_path / "state"))
+    day = 24 * 60
+    # made-up deliveries: S trades a few bars, then nothing for 40 days; later a bar lands between
+    # the two stretches, and a second symbol arrives that was never seen before
+    batches = [[bar("S", m, 100 + m % 5) for m in range(12)],
+               [bar("S", 40 * day + m, 90 + m % 3) for m in range(15)],
+               [bar("S", 20 * day, 95.5), bar("S", 40 * day + 15, 91.0), bar("Q", 40 * day, 7.0)]]
+    out = None
+    for i, b in enumerate(batches):
+        land(landing, i, b)
+        out = jobs.stream_bar_features(spark, jobs.folder_stream(spark, str(landing), "minute_bars"), state)
+    want = feat.base_features(batch_truth(spark, batches), label=False)
+    cols = ["symbol", "datetime", "close_pct_change", "sma_5", "sma_10", "ema_5", "ema_10", "rsi_14"]
+
+    def rounded(df):
+        return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows(df, cols)]
+
+    assert rounded(out) == rounded(want)
+
+
 def test_replayed_batch_is_idempotent(spark, tmp_path):
     state = jobs.StreamState(str(tmp_path / "state"))
     bars = jobs.bars_table(spark, state)

@@ -118,6 +118,39 @@ def test_peer_carry_across_scan_levels(spark):
     assert small[60].peer_return == 0.0
 
 
+@pytest.mark.parametrize("chunk", [16, 1024])
+def test_resumed_features_equal_full_series(spark, chunk):
+    rng = np.random.default_rng(9)
+    closes = [float(x) for x in 100 + np.cumsum(rng.normal(size=90))]
+    times = [T0 + timedelta(hours=int(h)) for h in np.cumsum(rng.integers(1, 30, size=len(closes)))]
+    rows = [("A", t, c, c, c, c, 1.0, 1, c) for t, c in zip(times, closes)]
+    rows += [("N", T0 + timedelta(minutes=i), 5.0 + i % 4, 5.0, 5.0, 5.0 + i % 4, 1.0, 1, 5.0) for i in range(12)]
+    bars = bars_df(spark, rows)
+    full = feat.base_features(bars, label=False, chunk_rows=chunk, with_state=True)
+    cut = times[57]
+    # state of the last row before the cut-off, as a stored feature table would hold it
+    before = full.where((F.col("symbol") == "A") & (F.col("datetime") < F.lit(cut)))
+    anchor = before.orderBy(F.col("datetime").desc()).limit(1)
+    plan = (bars.select("symbol").distinct()
+            .join(anchor.select("symbol", *feat.STATE_COLUMNS), "symbol", "left")
+            .withColumn("_start", F.when(F.col("symbol") == "A", F.lit(cut)).otherwise(F.lit(T0)))
+            .withColumn("_first", F.coalesce(F.col("state_seq") + 1, F.lit(0)))
+            .withColumn("_from", F.coalesce("state_back", "_start")))
+    rows_in = bars.join(plan.select("symbol", "_start", "_first", "_from"), "symbol") \
+        .where(F.col("datetime") >= F.col("_from")).drop("_from")
+    assert rows_in.where(F.col("datetime") < F.col("_start")).count() == 10
+    resumed = feat.base_features(rows_in, label=False, chunk_rows=chunk, start="_start", first_seq="_first",
+                                 initial=plan.where(F.col("state_seq").isNotNull()), with_state=True)
+    got = {(r.symbol, r.datetime): r for r in resumed.collect()}
+    want = {(r.symbol, r.datetime): r for r in full.where(F.col("datetime") >= F.when(
+        F.col("symbol") == "A", F.lit(cut)).otherwise(F.lit(T0))).collect()}
+    assert set(got) == set(want) and len(got) == 90 - 57 + 12
+    for k, w in want.items():
+        for c in w.asDict():
+            a, b = got[k][c], w[c]
+            assert (a is None and b is None) or a == b or a == pytest.approx(b, rel=1e-9, abs=1e-12), (k, c)
+
+
 def test_bucket_edges_and_plain_mean_vwap(spark):
     t = datetime(2024, 1, 5, 9, 30, tzinfo=UTC)
     rows = [("A", t, 1.0, 2.0, 0.5, 1.5, 1.0, 3, 10.0),
