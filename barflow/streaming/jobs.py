@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.functions.scalar import bucket_start, day_number
+from barflow.functions.scalar import bucket_start, day_number, text_length
 from barflow.operators import bars as bar_ops
 from barflow.operators import features as feat
 from barflow.operators import merge
@@ -42,6 +42,17 @@ NEWS_BUCKETS = schemas.T.StructType([
     schemas.T.StructField("avg_summary_len", schemas.T.DoubleType()),
     schemas.T.StructField("avg_sentiment", schemas.T.DoubleType()),
 ])
+# stored per bucket: the sums behind the means, so a delivery adds and removes contributions
+NEWS_BUCKET_SUMS = schemas.T.StructType([
+    schemas.T.StructField("symbol", schemas.T.StringType()),
+    schemas.T.StructField("datetime", schemas.T.TimestampType()),
+    schemas.T.StructField("news_count", schemas.T.LongType()),
+    schemas.T.StructField("headline_chars", schemas.T.LongType()),
+    schemas.T.StructField("summary_chars", schemas.T.LongType()),
+    schemas.T.StructField("sentiment_sum", schemas.T.DoubleType()),
+    schemas.T.StructField("batch", schemas.T.LongType()),
+])
+NEWS_BUCKET_DELTA = schemas.T.StructType(NEWS_BUCKET_SUMS.fields[:-1])
 FEATURES = schemas.T.StructType([
     schemas.T.StructField("symbol", schemas.T.StringType()),
     schemas.T.StructField("datetime", schemas.T.TimestampType()),
@@ -268,12 +279,17 @@ def news_table(spark, state: StreamState) -> PartitionedTable:
     return state.table(spark, "news", NEWS_TABLE, by_bucket("id"))
 
 
-def _merge_news(news: PartitionedTable, batch: DataFrame):
-    """Merge one delivery; returns the delivery's newest versions and the stored rows they may replace."""
+def _merge_news(news: PartitionedTable, batch: DataFrame, before_write=None):
+    """Merge one delivery; returns the delivery's newest versions and the stored rows they may replace.
+
+    ``before_write(changes, replaced)`` runs before the table is rewritten.
+    """
     changes = materialize(merge.news_delivery(batch))
     parts = news.parts_of(changes)
     before = news.read(parts)
     replaced = materialize(before.join(changes.select(*merge.NEWS_KEY), merge.NEWS_KEY, "left_semi"))
+    if before_write:
+        before_write(changes, replaced)
     news.rewrite(merge.upsert(before, changes, merge.NEWS_KEY, ("updated_at",)), parts)
     return changes, replaced
 
@@ -290,28 +306,75 @@ def streaming_news_versions(spark: SparkSession, data_dir: str, state_dir: str |
     return stream_news_versions(spark, landed_stream(spark, data_dir, "news_articles"), state)
 
 
+def _bucket_contributions(rows: DataFrame, lexicon: DataFrame, sign: int) -> DataFrame:
+    """Each article version's share of its bucket's sums, with ``sign`` -1 for a version that leaves."""
+    scored = news_ops.score_headlines(rows, lexicon)
+    return scored.select(
+        "symbol", bucket_start("created_at", BUCKET_SECONDS).alias("datetime"),
+        F.lit(sign).cast("long").alias("news_count"),
+        (F.lit(sign) * text_length("headline")).cast("long").alias("headline_chars"),
+        (F.lit(sign) * text_length("summary")).cast("long").alias("summary_chars"),
+        (F.lit(float(sign)) * F.col("sentiment")).alias("sentiment_sum"))
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def stream_news_buckets(spark: SparkSession, stream: DataFrame, lexicon: DataFrame, state: StreamState) -> DataFrame:
     news = news_table(spark, state)
-    out = state.table(spark, "news_buckets", NEWS_BUCKETS, by_day("datetime"))
+    out = state.table(spark, "news_buckets", NEWS_BUCKET_SUMS, by_day("datetime"))
+    sums = ["news_count", "headline_chars", "summary_chars", "sentiment_sum"]
+    keys = ["symbol", "datetime"]
+
+    def record_delta(path):
+        def write(changes, replaced):
+            if _committed(spark, path):
+                return
+            # the version each delivered key ends with (a stale delivery keeps the stored one)
+            winners = merge.upsert(replaced, changes, merge.NEWS_KEY, ("updated_at",))
+            (_bucket_contributions(winners, lexicon, 1)
+             .unionByName(_bucket_contributions(replaced, lexicon, -1))
+             .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+             .write.mode("overwrite").parquet(path))
+        return write
 
     def handle(batch, batch_id):
-        changes, replaced = _merge_news(news, batch)
-        touched = materialize(replaced.select("symbol", "created_at").unionByName(changes.select("symbol", "created_at"))
-                              .select("symbol", bucket_start("created_at", BUCKET_SECONDS).alias("datetime"))
-                              .distinct())
-        days = out.parts_of(touched)
-        current = news.read().withColumn("datetime", bucket_start("created_at", BUCKET_SECONDS))
-        current = current.where(day_number(F.col("datetime")).isin(days))
-        affected = current.join(touched, ["symbol", "datetime"], "left_semi").drop("datetime")
-        fresh = news_ops.news_buckets(news_ops.score_headlines(affected, lexicon), BUCKET_SECONDS)
-        out.rewrite(merge.replace_keys(out.read(days), fresh, touched, ["symbol", "datetime"]), days)
+        # the delta is committed before the news table changes, so a replay after a stop reuses it
+        path = f"{state.root}/news_bucket_deltas/batch={batch_id}"
+        _merge_news(news, batch, record_delta(path))
+        delta = spark.read.schema(NEWS_BUCKET_DELTA).parquet(path)
+        days = out.parts_of(delta)
+        stored = out.read(days)
+        both = stored.alias("s").join(delta.alias("d"), keys, "full_outer")
+        done = F.coalesce(F.col("s.batch"), F.lit(-1)) >= batch_id
+        applied = F.col("d.news_count").isNotNull() & ~done
+        merged = both.select(
+            *keys,
+            *[F.when(applied, F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.col(f"d.{c}"))
+              .otherwise(F.col(f"s.{c}")).alias(c) for c in sums],
+            F.when(applied, F.lit(batch_id)).otherwise(F.col("s.batch")).cast("long").alias("batch"))
+        out.rewrite(merged, days)
 
     run_available(stream, handle, state.checkpoint)
-    return out.read()
+    n = F.col("news_count")
+    return out.read().where(n > 0).select(
+        "symbol", "datetime", "news_count", (F.col("headline_chars") / n).alias("avg_headline_len"),
+        (F.col("summary_chars") / n).alias("avg_summary_len"), (F.col("sentiment_sum") / n).alias("avg_sentiment"))
 
 
 def streaming_news_buckets(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """30-minute news measures kept current as articles and new versions arrive."""
+    """30-minute news measures kept current as articles and new versions arrive.
+
+    Buckets store sums; a micro-batch adds the contributions of the versions
+    it makes current and subtracts those of the versions they replace, so it
+    reads only the stored versions of the delivered articles and the days of
+    the buckets it changes, never the whole news table.  Each batch's change
+    is recorded before it is applied, and each bucket keeps the last batch
+    applied to it, so a batch replayed after a stop is applied exactly once.
+    """
     state = _state(spark, state_dir, "stream-news-buckets")
     return stream_news_buckets(spark, landed_stream(spark, data_dir, "news_articles"),
                                landed.sentiment_lexicon(spark, data_dir), state)

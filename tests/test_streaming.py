@@ -174,3 +174,53 @@ def test_upsert_resumes_at_first_uncommitted_batch(spark, tmp_path, data_root, r
     assert table.latest_version() == 9
     truth = bar_ops.clean_minute_bars(spark.read.schema(MINUTE_BARS).parquet(path))[0]
     assert full.count() == truth.count() == full.join(truth, ["symbol", "datetime"]).count()
+
+
+NEWS_ARROW = pa.schema([("id", pa.int64()), ("symbol", pa.string()), ("created_at", pa.timestamp("us", tz="UTC")),
+                        ("updated_at", pa.timestamp("us", tz="UTC")), ("headline", pa.string()),
+                        ("summary", pa.string()), ("content", pa.string()), ("author", pa.string()),
+                        ("source", pa.string()), ("url", pa.string()), ("symbols", pa.list_(pa.string())),
+                        ("images", pa.list_(pa.struct([("size", pa.string()), ("url", pa.string())])))])
+
+
+def article(i, sym, minute, version, headline, summary=None):
+    t = T0 + timedelta(minutes=minute)
+    return dict(id=i, symbol=sym, created_at=t, updated_at=t + timedelta(hours=version), headline=headline,
+                summary=summary, content=None, author=None, source="wire", url="u", symbols=[sym], images=[])
+
+
+def test_news_bucket_stream_applies_each_delivery_once(spark, tmp_path, data_root):
+    from barflow.sources import landed
+    # made-up headlines: new versions, a stale version arriving late, an exact copy and missing texts
+    batches = [[article(1, "A", 0, 1, "Strong gains ahead"), article(2, "A", 5, 1, None, "s"),
+                article(3, "B", 40, 1, "Weak outlook")],
+               [article(1, "A", 0, 2, "Losses loom", "x"), article(4, "A", 70, 1, "Great quarter"),
+                article(2, "A", 5, 1, None, "s")],
+               [article(1, "A", 0, 0, "Stale first draft"), article(3, "B", 40, 3, "Strong recovery"),
+                article(5, "B", 41, 1, "")]]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lexicon = landed.sentiment_lexicon(spark, f"{data_root}/sf0.001")
+    state = jobs.StreamState(str(tmp_path / "state"))
+    for i, b in enumerate(batches):
+        pq.write_table(pa.Table.from_pylist(b, schema=NEWS_ARROW), f"{landing}/delivery_{i}.parquet")
+        out = jobs.stream_news_buckets(spark, jobs.folder_stream(spark, str(landing), "news_articles"), lexicon, state)
+    everything = spark.createDataFrame([tuple(r[f.name] for f in NEWS_ARTICLES.fields) for b in batches for r in b],
+                                       NEWS_ARTICLES)
+    want = news.news_buckets(news.score_headlines(news.current_versions(everything), lexicon))
+    cols = ["symbol", "datetime", "news_count", "avg_headline_len", "avg_summary_len", "avg_sentiment"]
+
+    def rounded(df):
+        return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows(df, cols)]
+
+    assert rounded(out) == rounded(want)
+
+    # every batch replayed (a new checkpoint over the same tables) changes nothing
+    class Replay(jobs.StreamState):
+        @property
+        def checkpoint(self):
+            return str(tmp_path / "replay-checkpoint")
+
+    again = jobs.stream_news_buckets(spark, jobs.folder_stream(spark, str(landing), "news_articles"), lexicon,
+                                     Replay(state.root))
+    assert rounded(again) == rounded(want)
