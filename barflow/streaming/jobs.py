@@ -426,17 +426,43 @@ LIVE_INTENTS = schemas.T.StructType([
 ])
 
 
+def recent_history(bars: PartitionedTable, recent: PartitionedTable, good: DataFrame, newest, keep: int) -> DataFrame:
+    """Merge a batch's bars into the kept newest ``keep`` bars per symbol; return the touched symbols'
+    ``keep`` newest bars at or before ``newest`` (ranked, as ``latest_bars`` gives them)."""
+    from barflow.operators import signals
+    touched = good.select("symbol").distinct()
+    buckets = recent.parts_of(good)
+    merged = merge.upsert(recent.read(buckets), good, merge.BAR_KEY)
+    kept = materialize(signals.latest_bars(merged, "9999-12-31 00:00:00", keep).drop("rank"))
+    recent.rewrite(kept, buckets)
+    mine = kept.join(touched, "symbol", "left_semi")
+    # a full window with too few bars at or before the cycle time: older bars were let go
+    short = [r.symbol for r in mine.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("datetime") <= F.lit(newest)).alias("upto"))
+        .where((F.col("n") >= keep) & (F.col("upto") < keep)).collect()]
+    if short:
+        older = bars.read().where(F.col("symbol").isin(short))
+        mine = mine.where(~F.col("symbol").isin(short)).unionByName(older.select(*mine.columns))
+    return signals.latest_bars(mine, newest.strftime("%Y-%m-%d %H:%M:%S"), keep)
+
+
 def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataFrame, artefact_path: str,
                         state: StreamState, threshold: float = 0.55, hold_minutes: int = 30) -> DataFrame:
     """Per micro-batch: merge the new bars, score each touched symbol's newest snapshot, emit intents.
 
     The cycle time of a batch is its newest bar.  Intents are written under
-    the batch id, so a replayed batch rewrites its own intents only.
+    the batch id, so a replayed batch rewrites its own intents only.  The
+    stream keeps each symbol's newest ``LOOKBACK_BARS`` bars in a small table
+    of its own (by symbol bucket), so a batch reads that table, not the bars
+    history; only a symbol whose kept bars are all newer than a late cycle
+    time is looked up in the bars table.
     """
     from barflow.operators import models as mdl
     from barflow.operators import signals
 
     bars = bars_table(spark, state)
+    recent = state.table(spark, "recent_bars", schemas.BARS, by_bucket("symbol"))
+    keep = signals.LOOKBACK_BARS
     art = mdl.load_artefact(spark, artefact_path)
     out_root = f"{state.root}/intents"
 
@@ -446,8 +472,7 @@ def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataF
         if newest is None:
             return
         as_of = newest.strftime("%Y-%m-%d %H:%M:%S")
-        touched = good.select("symbol").distinct()
-        history = signals.latest_bars(bars.read().join(touched, "symbol", "left_semi"), as_of)
+        history = recent_history(bars, recent, good, newest, keep)
         aligned = signals.align_features(signals.snapshot_features(history))
         scored = mdl.score(art.model, mdl.prepare_with(art, aligned), art.features)
         entries = (scored.where(F.col("probability") > threshold)

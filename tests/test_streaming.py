@@ -224,3 +224,28 @@ def test_news_bucket_stream_applies_each_delivery_once(spark, tmp_path, data_roo
     again = jobs.stream_news_buckets(spark, jobs.folder_stream(spark, str(landing), "news_articles"), lexicon,
                                      Replay(state.root))
     assert rounded(again) == rounded(want)
+
+
+def test_live_history_keeps_only_recent_bars_but_stays_exact(spark, tmp_path):
+    from barflow.operators import signals
+    state = jobs.StreamState(str(tmp_path / "state"))
+    bars = jobs.bars_table(spark, state)
+    recent = state.table(spark, "recent_bars", jobs.schemas.BARS, jobs.by_bucket("symbol"))
+    keep = 4
+    # made-up deliveries; the third holds only late bars, older than every bar A keeps
+    batches = [[bar("A", m, 100 + m) for m in range(0, 10)] + [bar("B", 3, 50)],
+               [bar("A", m, 100 + m) for m in range(10, 14)] + [bar("A", 12, 112)],
+               [bar("A", -5, 7), bar("B", 1, 49)]]
+    seen = []
+    for i, b in enumerate(batches):
+        raw = spark.createDataFrame(b, MINUTE_BARS)
+        good, _ = jobs._merge_bars(bars, None, raw, i)
+        newest = good.agg(jobs.F.max("datetime")).first()[0]
+        got = jobs.recent_history(bars, recent, good, newest, keep)
+        seen += b
+        touched = {r[0] for r in b}
+        truth = batch_truth(spark, [seen]).where(jobs.F.col("symbol").isin(list(touched)))
+        want = signals.latest_bars(truth, newest.strftime("%Y-%m-%d %H:%M:%S"), keep)
+        cols = ["symbol", "datetime", "rank", "close"]
+        assert rows(got, cols) == rows(want, cols)
+    assert recent.read().count() == 2 * keep - 2
