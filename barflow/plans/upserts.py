@@ -1,8 +1,9 @@
 """Batch-by-batch merges of successive deliveries into the bars and news tables.
 
 Deliveries are the landed rows in file order cut into ten consecutive
-batches.  Each batch is merged as one committed table version; a rerun
-resumes at the first batch without a committed version.
+batches.  Each batch is one atomic commit that rewrites only the partitions
+it touches (days of bars, hash buckets of article ids); a rerun resumes at
+the first batch without a commit.
 """
 
 from __future__ import annotations
@@ -11,22 +12,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
+from barflow.functions.scalar import day_number
 from barflow.operators import merge
 from barflow.session import run_dir
 from barflow.sources import landed
-from barflow.sources.store import VersionedTable
+from barflow.sources.store import BatchMergedTable
 
 NEWS_TABLE = schemas.T.StructType([f for f in schemas.NEWS_ARTICLES.fields if f.name in schemas.NEWS_COLUMNS])
+NEWS_ID_BUCKETS = 64
 
 
-def merge_deliveries(batches: DataFrame, table: VersionedTable, prepare, key, order=(), count: int = 10) -> DataFrame:
+def bars_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
+    """The merged bars table below ``state_dir``, partitioned by the UTC day of the bar."""
+    return BatchMergedTable(spark, f"{state_dir}/bars", schemas.BARS, lambda df: day_number(F.col("datetime")))
+
+
+def news_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
+    """The merged news table below ``state_dir``, partitioned by a hash bucket of the article id."""
+    return BatchMergedTable(spark, f"{state_dir}/news", NEWS_TABLE,
+                            lambda df: F.pmod(F.xxhash64(F.col("id")), F.lit(NEWS_ID_BUCKETS)).cast("long"))
+
+
+def merge_deliveries(batches: DataFrame, table: BatchMergedTable, prepare, key, order=(),
+                     count: int = 10) -> DataFrame:
     """Merge ``_batch`` 0 to ``count - 1`` in turn, skipping batches already committed."""
     done = table.latest_version()
     for b in range(count):
         if done is not None and b <= done:
             continue
         changes = prepare(batches.where(F.col("_batch") == b).drop("_batch"))
-        table.commit(merge.upsert(table.read(), changes, key, order), b)
+        table.merge(changes, b, lambda stored, ch: merge.upsert(stored, ch, key, order))
     return table.read()
 
 
@@ -35,7 +50,7 @@ def upsert_minute_bars(spark: SparkSession, data_dir: str, state_dir: str | None
     path = landed.table_path(data_dir, "minute_bars")
     landed.read_landed(spark, data_dir, "minute_bars")
     batches = merge.with_delivery_batches(spark, path, schemas.MINUTE_BARS)
-    table = VersionedTable(spark, f"{state_dir or run_dir(spark, 'bars-upsert')}/bars", schemas.BARS)
+    table = bars_store(spark, state_dir or run_dir(spark, "bars-upsert"))
     return merge_deliveries(batches, table, lambda b: merge.clean_bar_delivery(b)[0], merge.BAR_KEY)
 
 
@@ -44,5 +59,5 @@ def upsert_news_versions(spark: SparkSession, data_dir: str, state_dir: str | No
     path = landed.table_path(data_dir, "news_articles")
     landed.read_landed(spark, data_dir, "news_articles")
     batches = merge.with_delivery_batches(spark, path, schemas.NEWS_ARTICLES)
-    table = VersionedTable(spark, f"{state_dir or run_dir(spark, 'news-upsert')}/news", NEWS_TABLE)
+    table = news_store(spark, state_dir or run_dir(spark, "news-upsert"))
     return merge_deliveries(batches, table, merge.news_delivery, merge.NEWS_KEY, order=("updated_at",))

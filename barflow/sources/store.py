@@ -1,10 +1,11 @@
-"""A table kept as numbered versions, each written as one Spark job and committed atomically.
-
-Version ``k`` lives in ``<path>/v<k>``; Spark's job commit writes the
-``_SUCCESS`` marker last, so a version without it was never committed and is
-ignored.  Writing version ``k`` again replaces it, which makes a replayed
-merge (same batch, same version number) idempotent.  Old versions stay
-readable until the caller removes them.
+"""Tables that take keyed changes: whole versions, partitions rewritten in place, and batch merges.
+
+``VersionedTable`` keeps numbered full versions; ``PartitionedTable``
+rewrites only the partitions a change touches; ``BatchMergedTable`` stages
+each batch's touched partitions as one committed Spark job before applying
+them, so a batch is committed atomically while its cost follows its size.
+Spark's job commit writes the ``_SUCCESS`` marker last, so output without it
+was never committed and is ignored.
 """
 
 from __future__ import annotations
@@ -110,3 +111,59 @@ class PartitionedTable:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         # one writer per touched partition: files follow partitions, not tasks times partitions
         out.repartition(self.PART).write.mode("overwrite").partitionBy(self.PART).parquet(self.path)
+
+
+class BatchMergedTable:
+    """A partitioned table that merges numbered batches, each committed atomically.
+
+    Batch ``k`` writes the new contents of the partitions it touches to
+    ``<path>/staged/batch=k`` in one Spark job: its ``_SUCCESS`` marker is the
+    commit.  The staged partitions are then copied over the table's
+    (``<path>/data``) and ``<path>/applied/batch=k`` records it.  A stop
+    before the commit leaves the table as it was; a stop after it is
+    finished by applying the same staged rows again, so every batch lands
+    exactly once.  Batches must be merged in order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, part):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.data = PartitionedTable(spark, f"{self.path}/data", schema, part)
+
+    def _versions(self, kind: str) -> list[int]:
+        fs, root = _fs(self.spark, f"{self.path}/{kind}")
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[len("batch="):]))
+        return sorted(out)
+
+    def latest_version(self) -> int | None:
+        versions = self._versions("staged")
+        return versions[-1] if versions else None
+
+    def _apply(self, version: int) -> None:
+        staged = self.spark.read.schema(self.data.schema).parquet(f"{self.path}/staged/batch={version}")
+        self.data.rewrite(staged, self.data.parts_of(staged))
+        self.spark.createDataFrame([(version,)], "batch long") \
+            .write.mode("overwrite").parquet(f"{self.path}/applied/batch={version}")
+
+    def finish_pending(self) -> None:
+        """Apply the last committed batch if a stop came before it was applied."""
+        last = self.latest_version()
+        if last is not None and last not in self._versions("applied"):
+            self._apply(last)
+
+    def merge(self, changes: DataFrame, version: int, combine) -> None:
+        """Commit batch ``version``: ``combine(stored rows of the touched partitions, changes)`` replaces them."""
+        self.finish_pending()
+        parts = self.data.parts_of(changes)
+        merged = combine(self.data.read(parts), changes).select(*self.data.schema.fieldNames())
+        merged.write.mode("overwrite").parquet(f"{self.path}/staged/batch={version}")
+        self._apply(version)
+
+    def read(self) -> DataFrame:
+        self.finish_pending()
+        return self.data.read()

@@ -166,7 +166,7 @@ def test_upsert_resumes_at_first_uncommitted_batch(spark, tmp_path, data_root, r
     state = str(tmp_path / "upsert")
     path = f"{folder}/minute_bars.parquet"
     batches = merge.with_delivery_batches(spark, path, MINUTE_BARS)
-    table = VersionedTable(spark, f"{state}/bars", jobs.schemas.BARS)
+    table = upserts.bars_store(spark, state)
     upserts.merge_deliveries(batches, table, lambda b: merge.clean_bar_delivery(b)[0], merge.BAR_KEY,
                              count=resume_after)
     assert table.latest_version() == resume_after - 1
@@ -176,6 +176,28 @@ def test_upsert_resumes_at_first_uncommitted_batch(spark, tmp_path, data_root, r
     assert full.count() == truth.count() == full.join(truth, ["symbol", "datetime"]).count()
 
 
+def test_batch_merge_stopped_after_commit_is_finished_on_reopen(spark, tmp_path):
+    state = str(tmp_path / "upsert")
+    table = upserts.bars_store(spark, state)
+    first, second = (merge.clean_bar_delivery(spark.createDataFrame(b, MINUTE_BARS))[0] for b in deliveries()[:2])
+
+    def combine(stored, changes):
+        return merge.upsert(stored, changes, merge.BAR_KEY)
+
+    table.merge(first, 0, combine)
+
+    def stop(version):
+        raise RuntimeError("stopped between commit and apply")
+
+    table._apply = stop
+    with pytest.raises(RuntimeError):
+        table.merge(second, 1, combine)
+    reopened = upserts.bars_store(spark, state)
+    assert reopened.latest_version() == 1
+    cols = ["symbol", "datetime", "close", "vwap"]
+    assert rows(reopened.read(), cols) == rows(batch_truth(spark, deliveries()[:2]), cols)
+
+
 NEWS_ARROW = pa.schema([("id", pa.int64()), ("symbol", pa.string()), ("created_at", pa.timestamp("us", tz="UTC")),
                         ("updated_at", pa.timestamp("us", tz="UTC")), ("headline", pa.string()),
                         ("summary", pa.string()), ("content", pa.string()), ("author", pa.string()),
