@@ -130,13 +130,16 @@ class BatchMergedTable:
         self.data = PartitionedTable(spark, f"{self.path}/data", schema, part)
 
     def _versions(self, kind: str) -> list[int]:
+        """Batches with a committed staging job, or with an applied marker (an empty file)."""
         fs, root = _fs(self.spark, f"{self.path}/{kind}")
         if not fs.exists(root):
             return []
         out = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("batch=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            if not name.startswith("batch="):
+                continue
+            if kind == "applied" or fs.exists(st.getPath().suffix("/_SUCCESS")):
                 out.append(int(name[len("batch="):]))
         return sorted(out)
 
@@ -144,11 +147,11 @@ class BatchMergedTable:
         versions = self._versions("staged")
         return versions[-1] if versions else None
 
-    def _apply(self, version: int) -> None:
+    def _apply(self, version: int, parts=None) -> None:
         staged = self.spark.read.schema(self.data.schema).parquet(f"{self.path}/staged/batch={version}")
-        self.data.rewrite(staged, self.data.parts_of(staged))
-        self.spark.createDataFrame([(version,)], "batch long") \
-            .write.mode("overwrite").parquet(f"{self.path}/applied/batch={version}")
+        self.data.rewrite(staged, self.data.parts_of(staged) if parts is None else parts)
+        fs, marker = _fs(self.spark, f"{self.path}/applied/batch={version}")
+        fs.create(marker, True).close()
 
     def finish_pending(self) -> None:
         """Apply the last committed batch if a stop came before it was applied."""
@@ -162,7 +165,7 @@ class BatchMergedTable:
         parts = self.data.parts_of(changes)
         merged = combine(self.data.read(parts), changes).select(*self.data.schema.fieldNames())
         merged.write.mode("overwrite").parquet(f"{self.path}/staged/batch={version}")
-        self._apply(version)
+        self._apply(version, parts)
 
     def read(self) -> DataFrame:
         self.finish_pending()

@@ -186,7 +186,7 @@ def test_batch_merge_stopped_after_commit_is_finished_on_reopen(spark, tmp_path)
 
     table.merge(first, 0, combine)
 
-    def stop(version):
+    def stop(version, parts=None):
         raise RuntimeError("stopped between commit and apply")
 
     table._apply = stop
