@@ -1,9 +1,9 @@
-"""Tables that take keyed changes: whole versions, partitions rewritten in place, and batch merges.
+"""Tables that take keyed changes: partitions rewritten in place, and batch merges.
 
-``VersionedTable`` keeps numbered full versions; ``PartitionedTable``
-rewrites only the partitions a change touches; ``BatchMergedTable`` stages
-each batch's touched partitions as one committed Spark job before applying
-them, so a batch is committed atomically while its cost follows its size.
+``PartitionedTable`` rewrites only the partitions a change touches;
+``BatchMergedTable`` stages each batch's touched partitions as one committed
+Spark job before applying them, so a batch is committed atomically while its
+cost follows its size.
 Spark's job commit writes the ``_SUCCESS`` marker last, so output without it
 was never committed and is ignored.
 """
@@ -19,39 +19,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
-
-    def committed_versions(self) -> list[int]:
-        fs, root = _fs(self.spark, self.path)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                    out.append(int(name[1:]))
-        return sorted(out)
-
-    def latest_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self.latest_version() if version is None else version
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._dir(v))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._dir(version))
-
-
 class PartitionedTable:
     """A keyed table stored by partition; a change rewrites only the partitions it touches.
 

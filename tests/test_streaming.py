@@ -11,7 +11,7 @@ from barflow.operators import features as feat
 from barflow.operators import merge, news
 from barflow.plans import upserts
 from barflow.schemas import MINUTE_BARS, NEWS_ARTICLES
-from barflow.sources.store import PartitionedTable, VersionedTable
+from barflow.sources.store import PartitionedTable
 from barflow.streaming import jobs
 
 UTC = timezone.utc
@@ -143,10 +143,11 @@ def test_news_versions_never_go_back(spark, tmp_path):
         dict(id=1, symbol="A", created_at=t, updated_at=t + timedelta(hours=2), headline="Second", summary=None, **base),
     ]
     df = spark.createDataFrame([tuple(r[f.name] for f in NEWS_ARTICLES.fields) for r in rows_], NEWS_ARTICLES)
-    table = VersionedTable(spark, str(tmp_path / "news"), upserts.NEWS_TABLE)
+    table = upserts.news_store(spark, str(tmp_path))
     for i, r in enumerate(df.collect()):
         one = spark.createDataFrame([r], NEWS_ARTICLES)
-        table.commit(merge.upsert(table.read(), merge.news_delivery(one), merge.NEWS_KEY, ("updated_at",)), i)
+        table.merge(merge.news_delivery(one), i,
+                    lambda stored, changes: merge.upsert(stored, changes, merge.NEWS_KEY, ("updated_at",)))
     got = {(r.id, r.headline, r.summary) for r in table.read().collect()}
     assert got == {(1, "Second", ""), (2, "", "s")}
     batch = news.current_versions(df)
