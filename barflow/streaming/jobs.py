@@ -68,6 +68,11 @@ STORED_FEATURES = schemas.T.StructType([
     schemas.T.StructField("state_back", schemas.T.TimestampType()),
 ])
 FEATURE_BUCKETS = 64
+# per symbol, the time of its first stored feature row
+FIRST_ROWS = schemas.T.StructType([
+    schemas.T.StructField("symbol", schemas.T.StringType()),
+    schemas.T.StructField("first", schemas.T.TimestampType()),
+])
 # days before a symbol's first new bar searched for its last stored row before the full history is
 ANCHOR_SEARCH_DAYS = 10
 SCORES = schemas.T.StructType([
@@ -235,13 +240,22 @@ def stream_bar_features(spark: SparkSession, stream: DataFrame, state: StreamSta
     bars = bars_table(spark, state)
     buckets = FEATURE_BUCKETS
     out = state.table(spark, "features_1min", STORED_FEATURES, by_day_and_bucket("datetime", "symbol", buckets))
+    firsts = state.table(spark, "feature_first_rows", FIRST_ROWS, by_bucket("symbol", 16))
 
     def handle(batch, batch_id):
         good, _ = _merge_bars(bars, None, batch, batch_id)
         # each touched symbol is recomputed from its earliest delivered bar on
         starts = materialize(good.groupBy("symbol").agg(F.min("datetime").alias("_t0")))
+        # only symbols with a stored row before that bar have a state to resume from; the first-row
+        # times are updated before the feature rows, so a replay after a stop decides the same way
+        known_parts = firsts.parts_of(starts)
+        known = firsts.read(known_parts)
+        resumable = materialize(known.join(starts, "symbol").where(F.col("first") < F.col("_t0"))
+                                .select("symbol", "_t0"))
+        firsts.rewrite(known.unionByName(starts.select("symbol", F.col("_t0").alias("first")))
+                       .groupBy("symbol").agg(F.min("first").alias("first")), known_parts)
         plan = materialize(
-            starts.join(_last_stored_rows(out, starts, buckets), "symbol", "left")
+            starts.join(_last_stored_rows(out, resumable, buckets), "symbol", "left")
             .withColumn("_first", F.coalesce(F.col("state_seq") + 1, F.lit(0)).cast("long"))
             .withColumn("_from", F.coalesce("state_back", "_t0")))
         first_day = plan.agg(F.min(day_number("_from"))).first()[0]
