@@ -91,5 +91,13 @@ def materialize(df):
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the working folder for one run of one job."""
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder below the working folder for one run of one job.
+
+    The folder is deleted when the application ends, since later applications cannot know its name.
+    """
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path)
+    fs.deleteOnExit(hadoop_path)
+    return path
