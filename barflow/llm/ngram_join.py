@@ -78,9 +78,8 @@ def _profiles(width: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_key"), pa.array(sets.signatures(), mask=empty),
                  pa.array(sets.size.astype(np.int64)), none, none], ["id", "text_key", "class", "size", "hash", "seen"])
-            low = sets.hash[sets.hash < np.uint64(1 << 63)]  # what lies beyond can hardly stand in a prefix
-            held.append(low)
-            n += len(low)
+            held.append(sets.hash)
+            n += len(sets.hash)
             if n >= _COUNTED_AT_ONCE:
                 yield _often(held)
                 held, n = [], 0
@@ -169,6 +168,7 @@ def _linked(work: Workspace, pairs: DataFrame, keyed: DataFrame, classes: DataFr
                                   & (F.col("k.text_key") == F.col("r.text_key")), "left_semi").select("text")
     sets = work.keep(texts.mapInArrow(_fragments(width), "class long, fragment int, hashes array<long>")
                      .dropDuplicates(["class", "fragment"]), "fragments")
+    work.release()
     a, b = sets.alias("a"), sets.alias("b")
     overlaps = (pairs.alias("p").join(a, F.col("p.a") == F.col("a.class"))
                 .join(b, (F.col("p.b") == F.col("b.class")) & (F.col("a.fragment") == F.col("b.fragment")))
@@ -204,22 +204,30 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     together = Window.partitionBy("hash", "spread")  # frequent n-grams are dealt over many tasks
     shared = work.keep(
         prefixes.withColumn("low", F.min("class").over(together)).withColumn("high", F.max("class").over(together))
-        .where("spread > 0 or low < high").select("hash", "class", "size", "place").distinct(), "shared")
+        .withColumn("met", F.count("*").over(together) * F.when(F.col("spread") > 0, 64).otherwise(1))
+        .where("spread > 0 or low < high").groupBy("hash", "class", "size", "place").agg(F.max("met").alias("met")), "shared")
     work.release()
 
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")
     classes = work.keep(rows.where("class is not null").groupBy("class").agg(F.min(first).alias("first")), "classes")
-    leading = shared.groupBy("hash").agg(F.min(F.struct("class", "size", "place")).alias("lead")).select("hash", "lead.*")
-    met = leading.alias("x").join(shared.alias("y"), F.col("x.hash") == F.col("y.hash")).where("x.class < y.class")
+    # a text whose n-grams are met most often is nearest to all others of its family, so it leads
+    central = shared.groupBy("class").agg((F.sum("met") / F.max("size")).alias("rank"))
+    leading = (shared.join(central, "class").groupBy("hash")
+               .agg(F.max(F.struct("rank", "class", "size", "place")).alias("lead")).select("hash", "lead.*"))
+    met = (leading.alias("x").join(shared.alias("y"), F.col("x.hash") == F.col("y.hash"))
+           .where(F.col("x.class") != F.col("y.class")))
     pairs = work.keep(_candidates(met, percent), "leading-pairs")
+    work.release()
     links = work.keep(_linked(work, pairs, keyed, classes, width), "links")
     joined = components(work, links)
+    work.release()
 
     labelled = work.keep(shared.join(joined, shared["class"] == joined["node"], "left")
                          .select("hash", "class", "size", "place", F.coalesce("component", "class").alias("label")), "labelled")
     met = (labelled.alias("x").join(labelled.alias("y"), F.col("x.hash") == F.col("y.hash"))
            .where("x.class < y.class and x.label <> y.label"))
     pairs = work.keep(_candidates(met, percent), "other-pairs")
+    work.release()
     more = work.keep(_linked(work, pairs, keyed, classes, width), "links")
     work.release()
 
