@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.components import components
-from barflow.llm.words import Words, mix, pieces, prefix_sums, window_hashes, window_starts
+from barflow.llm.words import LOWER, Words, mix, pieces, prefix_sums, window_hashes, window_starts
 from barflow.llm.working import Workspace
 
 FRAGMENTS = 4
@@ -31,7 +31,7 @@ class Sets:
     """The distinct n-gram hashes of each text of a column, ascending within a text."""
 
     def __init__(self, texts: pa.Array, width: int):
-        words = Words(texts, lower=True)
+        words = Words(texts, LOWER)
         sums = prefix_sums(words.hashes())
         starts = window_starts(words, width)
         hashes, rows = window_hashes(sums, starts, width), words.row[starts]

@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+#: Byte tables that a text can be read through: A-Z in lower case, and also with ASCII punctuation as white space.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+TERMS = LOWER.copy()
+TERMS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 32
 
 _BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -59,15 +62,15 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: i
 class Words:
     """Where the words of a text column lie: ``start``, ``end`` (bytes in ``data``) and ``row`` of each word."""
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         texts = pc.fill_null(texts, "")
         wide = pa.types.is_large_string(texts.type)
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
         first, last = (int(offsets[0]), int(offsets[-1])) if len(texts) else (0, 0)
         self.data = np.frombuffer(data, np.uint8)[first:last] if last > first else np.zeros(0, np.uint8)
-        if lower:
-            self.data = LOWER[self.data]
+        if table is not None:
+            self.data = table[self.data]
         self.offsets = offsets - first if len(texts) else np.zeros(1, np.int64)
         solid = ~WHITE[self.data]
         begins, stops = solid.copy(), solid.copy()
@@ -81,6 +84,15 @@ class Words:
         self.count = np.diff(self.first)
         self.row = np.repeat(np.arange(len(texts)), self.count)
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """A 64-bit hash of the first ``length`` bytes of each word; a shorter word counts as it is."""
+        out = np.zeros(len(self.start), np.uint64)
+        for i in range(length):
+            at = self.start + i
+            inside = at < self.end
+            out[inside] += _BYTE[self.data[at[inside]]] * _UP[i]
+        return mix(out + np.uint64(length))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         out = np.empty(len(self.start), np.uint64)
