@@ -12,14 +12,19 @@ from barflow.schemas import BAR_COLUMNS
 SESSION_OPEN_MICROS = (14 * 60 + 30) * 60 * 1_000_000
 SESSION_CLOSE_MICROS = 21 * 60 * 60 * 1_000_000
 
+# The range that the two ingest jobs load unless told otherwise.
 DEFAULT_START = "2022-01-01"
 DEFAULT_END = "2025-11-22"
 
 
-def select_landed(raw: DataFrame, symbols=None, start: str = DEFAULT_START, end: str = DEFAULT_END,
+def select_landed(raw: DataFrame, symbols=None, start: str | None = None, end: str | None = None,
                   time_col: str = "timestamp") -> DataFrame:
-    """Symbol list and half-open time range ``start <= t < end``; both reach the scan."""
-    cond = (F.col(time_col) >= utc(start)) & (F.col(time_col) < utc(end))
+    """Symbol list and half-open time range ``start <= t < end``, each if given; all reach the scan."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(time_col) >= utc(start))
+    if end is not None:
+        cond = cond & (F.col(time_col) < utc(end))
     if symbols is not None:
         cond = cond & F.col("symbol").isin(list(symbols))
     return raw.where(cond)

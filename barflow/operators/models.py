@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import dataset as ds
 from barflow.operators import metrics
+from barflow.sources.landed import is_folder
 
 SEED = 42
 KEYS = ["symbol", "datetime", "split", "target"]
@@ -160,7 +161,7 @@ class Artefact:
 
 
 def load_artefact(spark: SparkSession, path: str) -> Artefact:
-    """Load a saved artefact; fails when the feature list is missing."""
+    """Load a saved artefact; fails when the feature list is missing or saved statistics cannot be read."""
     try:
         meta = json.loads(spark.read.text(f"{path}/features").collect()[0][0])
     except Exception as exc:
@@ -171,10 +172,7 @@ def load_artefact(spark: SparkSession, path: str) -> Artefact:
     model = PipelineModel.load(f"{path}/model")
 
     def opt(name):
-        try:
-            return spark.read.parquet(f"{path}/{name}")
-        except Exception:
-            return None
+        return spark.read.parquet(f"{path}/{name}") if is_folder(spark, f"{path}/{name}") else None
 
     return Artefact(model, feats, opt("scaler"), opt("medians"))
 

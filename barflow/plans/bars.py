@@ -24,7 +24,7 @@ def ingest_minute_bars(spark: SparkSession, data_dir: str, symbols=None, start:
     if out_dir:
         files.write_parquet(good, f"{out_dir}/bars", partition_by=["symbol"])
         files.write_parquet(bad, f"{out_dir}/quarantine")
-        return files.read_parquet(spark, f"{out_dir}/bars").select(*good.columns)
+        return files.read_parquet(spark, f"{out_dir}/bars", good.schema).select(*good.columns)
     return good
 
 

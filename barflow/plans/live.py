@@ -53,11 +53,9 @@ def live_order_cycle(spark: SparkSession, data_dir: str, as_of: str = signals.AS
 
 
 def write_intents(intents: DataFrame, out_dir: str, as_of: str) -> None:
-    """Replace the intents of one cycle only; other cycles' partitions stay untouched."""
-    spark = intents.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (intents.withColumn("cycle", F.lit(as_of.replace(" ", "T")))
-     .write.mode("overwrite").partitionBy("cycle").parquet(f"{out_dir}/intents"))
+    """Replace the intents of one cycle, also by none; other cycles' partitions stay untouched."""
+    cycle = as_of.replace(" ", "T").replace(":", "%3A")  # as Spark writes partition folders
+    intents.write.mode("overwrite").parquet(f"{out_dir}/intents/cycle={cycle}")
 
 
 # -- reference SQL ---------------------------------------------------------------

@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the landed Parquet
 tables and returns a lazy DataFrame; the jobs in the sibling modules compose
-them.  Defaults follow the library's conventions: all symbols, the full
-2022-01-01 to 2025-11-22 range, 30-minute buckets aligned to UTC midnight.
+them.  Defaults follow the library's conventions: all symbols, all
+times, 30-minute buckets aligned to UTC midnight.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ BUCKET_SECONDS = 1800
 MAIN_SYMBOL = "QZV"
 
 
-def clean_bars(spark: SparkSession, data_dir: str, symbols=None, start=bar_ops.DEFAULT_START,
-               end=bar_ops.DEFAULT_END) -> DataFrame:
+def clean_bars(spark: SparkSession, data_dir: str, symbols=None, start=None, end=None) -> DataFrame:
     raw = bar_ops.select_landed(landed.minute_bars(spark, data_dir), symbols, start, end)
     return bar_ops.clean_minute_bars(raw)[0]
 
@@ -29,7 +28,7 @@ def bars_30min(spark, data_dir, symbols=None) -> DataFrame:
     return bar_ops.resample_bars(clean_bars(spark, data_dir, symbols), BUCKET_SECONDS)
 
 
-def current_news(spark, data_dir, symbols=None, start=bar_ops.DEFAULT_START, end=bar_ops.DEFAULT_END,
+def current_news(spark, data_dir, symbols=None, start=None, end=None,
                  columns=None) -> DataFrame:
     raw = bar_ops.select_landed(landed.news_articles(spark, data_dir), symbols, start, end, "created_at")
     return news_ops.current_versions(raw, columns or news_ops.NEWS_COLUMNS)

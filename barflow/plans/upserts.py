@@ -2,7 +2,7 @@
 
 Deliveries are the landed rows in file order cut into ten consecutive
 batches.  Each batch is one atomic commit that rewrites only the partitions
-it touches (days of bars, hash buckets of article ids); a rerun resumes at
+it touches (days of bars, days of first publication of news); a rerun resumes at
 the first batch without a commit.
 """
 
@@ -19,7 +19,6 @@ from barflow.sources import landed
 from barflow.sources.store import BatchMergedTable
 
 NEWS_TABLE = schemas.T.StructType([f for f in schemas.NEWS_ARTICLES.fields if f.name in schemas.NEWS_COLUMNS])
-NEWS_ID_BUCKETS = 64
 
 
 def bars_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
@@ -28,9 +27,9 @@ def bars_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
 
 
 def news_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
-    """The merged news table below ``state_dir``, partitioned by a hash bucket of the article id."""
+    """The merged news table below ``state_dir``, partitioned by the UTC day on which the article first appeared."""
     return BatchMergedTable(spark, f"{state_dir}/news", NEWS_TABLE,
-                            lambda df: F.pmod(F.xxhash64(F.col("id")), F.lit(NEWS_ID_BUCKETS)).cast("long"))
+                            lambda df: day_number(F.col("created_at")))
 
 
 def merge_deliveries(batches: DataFrame, table: BatchMergedTable, prepare, key, order=(),

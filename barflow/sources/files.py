@@ -16,7 +16,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
@@ -24,8 +23,14 @@ CSV_OPTIONS = {
 }
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the rows of each value of ``column`` in few tasks: small values share one, a large one gets several."""
+    return df.sparkSession.sql(f"SELECT /*+ REBALANCE({column}) */ * FROM {{rows}}", rows=df)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    w = df.write.mode(mode)
+    """Write or replace a whole table, whatever overwrite mode the session has."""
+    w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

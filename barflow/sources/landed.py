@@ -16,6 +16,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files, not one file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_table(spark: SparkSession, path: str, schema, table: str) -> DataFrame:
     """Read a Parquet table with a declared schema, failing early on a mismatch."""
     schemas.check_schema(spark.read.parquet(path).schema, schema, table)

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.sources.files import rebalanced
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -26,8 +28,8 @@ class PartitionedTable:
     for a key (the day of a bar, or a hash bucket of an article id).  A
     rewrite replaces exactly the partitions present in the new rows (Spark's
     dynamic partition overwrite), so the cost of a change follows its size,
-    not the table's.  A partition that becomes empty keeps one marker row
-    that readers skip.  Rewrites are recomputed from stored rows plus the
+    not the table's.  Every partition holds one marker row that readers
+    skip, so it can also be replaced by nothing.  Rewrites are recomputed from stored rows plus the
     change, so repeating one after a stop gives the same table.
     """
 
@@ -47,37 +49,56 @@ class PartitionedTable:
     def read(self, parts=None, where=None) -> DataFrame:
         """The live rows, of the listed partitions only and/or of those ``where(partition column)`` keeps."""
         from pyspark.sql import functions as F
-        from pyspark.sql import types as T
+        self._finish()
         if not self._exists():
             return self.spark.createDataFrame([], self.schema)
-        full = T.StructType([*self.schema.fields, T.StructField(self.LIVE, T.BooleanType()),
-                             T.StructField(self.PART, T.LongType())])
-        df = self.spark.read.schema(full).parquet(self.path)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.path)
         if parts is not None:
             df = df.where(F.col(self.PART).isin(list(parts)))
         if where is not None:
             df = df.where(where(F.col(self.PART)))
         return df.where(F.col(self.LIVE)).select(*self.schema.fieldNames())
 
-    def rewrite(self, rows: DataFrame, parts) -> None:
-        """Replace the listed partitions with ``rows``, all of which fall in them."""
+    def _stored_schema(self):
+        from pyspark.sql import types as T
+        return T.StructType([*self.schema.fields, T.StructField(self.LIVE, T.BooleanType()), T.StructField(self.PART, T.LongType())])
+
+    def replace(self, rows: DataFrame, parts) -> None:
+        """Put ``rows`` in place of the listed partitions, reading them from where they are already committed."""
+        self._overwrite(self._stored(rows, parts))
+
+    def _stored(self, rows: DataFrame, parts) -> DataFrame:
+        """``rows`` as they are stored, and the marker row of each partition."""
         from pyspark.sql import functions as F
-        from barflow.session import materialize
+        blank = self.spark.createDataFrame([(int(p),) for p in parts], f"{self.PART} long")
+        blank = blank.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                             F.lit(False).alias(self.LIVE), self.PART)
+        live = rows.select(*self.schema.fieldNames()).withColumn(self.LIVE, F.lit(True)).withColumn(self.PART, self.part(rows))
+        return live.unionByName(blank)
+
+    def _overwrite(self, out: DataFrame) -> None:
+        (rebalanced(out, self.PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.PART).parquet(self.path))
+
+    def rewrite(self, rows: DataFrame, parts) -> None:
+        """Replace the listed partitions with ``rows``, all of which fall in them.
+
+        The new contents are committed beside the table first.  A stop while partitions are being replaced is
+        mended from there when the table is next used.
+        """
+        self._finish()
         if not parts:
             return
-        live = rows.select(*self.schema.fieldNames())
-        live = materialize(live.withColumn(self.LIVE, F.lit(True)).withColumn(self.PART, self.part(live)))
-        filled = {r[0] for r in live.select(self.PART).distinct().collect()}
-        markers = [p for p in parts if p not in filled]
-        out = live
-        if markers:
-            blank = self.spark.createDataFrame([(int(p),) for p in markers], f"{self.PART} long")
-            out = live.unionByName(blank.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-                F.lit(False).alias(self.LIVE), self.PART))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # one writer per touched partition: files follow partitions, not tasks times partitions
-        out.repartition(self.PART).write.mode("overwrite").partitionBy(self.PART).parquet(self.path)
+        self._stored(rows, parts).write.mode("overwrite").parquet(f"{self.path}-change")
+        self._finish()
+
+    def _finish(self) -> None:
+        """Apply a committed change that is not marked as applied."""
+        fs, done = _fs(self.spark, f"{self.path}-change/_SUCCESS")
+        _, applied = _fs(self.spark, f"{self.path}-change/_applied")
+        if fs.exists(done) and not fs.exists(applied):
+            self._overwrite(self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}-change"))
+            fs.create(applied, True).close()
 
 
 class BatchMergedTable:
@@ -116,7 +137,7 @@ class BatchMergedTable:
 
     def _apply(self, version: int, parts=None) -> None:
         staged = self.spark.read.schema(self.data.schema).parquet(f"{self.path}/staged/batch={version}")
-        self.data.rewrite(staged, self.data.parts_of(staged) if parts is None else parts)
+        self.data.replace(staged, self.data.parts_of(staged) if parts is None else parts)
         fs, marker = _fs(self.spark, f"{self.path}/applied/batch={version}")
         fs.create(marker, True).close()
 

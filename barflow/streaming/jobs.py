@@ -98,6 +98,9 @@ QUARANTINE = schemas.T.StructType([*schemas.MINUTE_BARS.fields,
 def landed_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
     """A landed table as a file stream in landing order, with its declared schema enforced."""
     landed.read_landed(spark, data_dir, table)
+    path = landed.table_path(data_dir, table)
+    if landed.is_folder(spark, path):
+        return folder_stream(spark, path, table, files_per_trigger)
     return (spark.readStream.schema(schemas.LANDED[table])
             .option("pathGlobFilter", f"{table}.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
@@ -290,7 +293,7 @@ def streaming_bar_features(spark: SparkSession, data_dir: str, state_dir: str |
 # -- news ---------------------------------------------------------------------------
 
 def news_table(spark, state: StreamState) -> PartitionedTable:
-    return state.table(spark, "news", NEWS_TABLE, by_bucket("id"))
+    return state.table(spark, "news", NEWS_TABLE, by_day("created_at"))
 
 
 def _merge_news(news: PartitionedTable, batch: DataFrame, before_write=None):
@@ -502,10 +505,9 @@ def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataF
          .write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}"))
 
     run_available(stream, handle, state.checkpoint)
-    try:
-        return spark.read.schema(LIVE_INTENTS).parquet(f"{out_root}/batch=*")
-    except Exception:
+    if not landed.is_folder(spark, out_root):  # no micro-batch had bars
         return spark.createDataFrame([], LIVE_INTENTS)
+    return spark.read.schema(LIVE_INTENTS).parquet(f"{out_root}/batch=*")
 
 
 def streaming_live_trading(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
