@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.positions import number_within
 from barflow.llm.working import Workspace
+from barflow.sources.files import rebalanced
 
 SHARDS = 40
 
@@ -56,8 +57,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS, id_column: str = "doc_id", te
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, id_column: str = "doc_id") -> None:
     """Write whole rows as Parquet, a folder ``shard=N`` for each shard; a large shard is written by several tasks."""
-    (docs.withColumn("shard", shard_of(F.xxhash64(F.col(id_column)), shards))
-     .hint("rebalance", "shard").write.partitionBy("shard").parquet(path))
+    dealt = docs.withColumn("shard", shard_of(F.xxhash64(F.col(id_column)), shards))
+    rebalanced(dealt, "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
