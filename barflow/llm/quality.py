@@ -112,7 +112,7 @@ def _estimates(work: Workspace, points: DataFrame) -> DataFrame:
     """Centre and inverse covariance of each group's closest texts, by repeated concentration; a row for each group."""
     size = range(len(STATISTICS))
     columns = ", ".join(["g string", *(f"m{i} double" for i in size), *(f"s{i}{j} double" for i, j in _PAIRS)])
-    middle = points.groupBy("g").agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in size))
+    middle = work.keep(points.groupBy("g").agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in size)), "middle")
     spread = points.join(middle, "g").groupBy("g", *(f"m{i}" for i in size)).agg(
         *(F.pow(1.4826 * F.percentile_approx(F.abs(F.col("x")[i] - F.col(f"m{i}")), 0.5), F.lit(2)).alias(f"s{i}{i}") for i in size))
     now = spread.select("g", *(f"m{i}" for i in size),
