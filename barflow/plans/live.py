@@ -43,6 +43,19 @@ def exit_orders(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
     return signals.exit_orders(landed.positions(spark, data_dir), as_of, hold_minutes)
 
 
+def positions_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open quantity and entry value per symbol and side, shorts negative; a position exported twice counts once."""
+    return (landed.positions(spark, data_dir).distinct().groupBy("symbol", "side")
+            .agg(F.countDistinct(F.struct("account", "symbol")).alias("positions"), F.sum("qty").alias("quantity"),
+                 F.sum(F.col("qty") * F.col("avg_entry_price")).alias("entry_value")))
+
+
+POSITIONS_EXPOSURE_SQL = """
+SELECT symbol, side, count(DISTINCT (account, symbol)) AS positions, sum(qty) AS quantity,
+       sum(qty * avg_entry_price) AS entry_value
+FROM (SELECT DISTINCT * FROM positions) GROUP BY symbol, side"""
+
+
 def live_order_cycle(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Entry and exit intents of one cycle; with ``out_dir`` written under the cycle time, so a rerun adds nothing."""

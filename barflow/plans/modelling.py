@@ -188,6 +188,11 @@ def bar_size_comparison_pivot(comparison: DataFrame) -> DataFrame:
     return wide.select("model", "split", F.col("1Min").alias("accuracy_1min"), F.col("30Min").alias("accuracy_30min"))
 
 
+def compare_bar_sizes_pivot(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
+    """The accuracies of ``compare_bar_sizes`` side by side: one row per model and split."""
+    return bar_size_comparison_pivot(compare_bar_sizes(spark, data_dir, symbol))
+
+
 # -- artefact consumers ------------------------------------------------------------
 
 def feature_importance_top15(spark: SparkSession, data_dir: str, job: str = "regularized_1min") -> DataFrame:

@@ -58,6 +58,7 @@ CASES = [
     (live.align_live_features, live.ALIGN_LIVE_FEATURES_SQL, ["symbol"]),
     (live.entry_orders, live.ENTRY_ORDERS_SQL, ["symbol"]),
     (live.exit_orders, live.EXIT_ORDERS_SQL, ["account", "symbol"]),
+    (live.positions_exposure, live.POSITIONS_EXPOSURE_SQL, ["symbol", "side"]),
     (live.live_order_cycle, live.LIVE_ORDER_CYCLE_SQL, ["kind", "account", "symbol"]),
 ]
 
