@@ -144,6 +144,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     met_twice = (anchors.groupBy("anchor").agg(F.min("class").alias("low"), F.max("class").alias("high"))
                  .where("low < high").select("anchor"))
     places = work.keep(anchors.join(met_twice, "anchor").groupBy("class").agg(F.collect_set("place").alias("places")), "places")
+    rows = work.keep(rows, "rows")
+    work.drop("scan")  # the anchors are by far the largest table
     work.release()
 
     copies = work.keep(rows.where(f"id is not null and n_words >= {window}").groupBy("class", "n_words")
