@@ -20,7 +20,7 @@ from barflow.llm.working import Workspace
 
 #: Bounds of what the model is fitted on: labelled texts, and terms that differ most between the labels.
 MOST_LABELLED, MOST_TERMS = 40_000, 4096
-FACTORS, PASSES = 4, 300
+FACTORS, STEPS, BATCH = 4, 400, 2048
 BEGINNINGS = (5, 7)  # bytes
 
 
@@ -41,28 +41,35 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit(terms: np.ndarray, text: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int = 7) -> Machine:
-    """Minimise the regularised log loss with Adam over all pairs at once."""
+def fit(terms: np.ndarray, texts: pa.ListArray, labels: np.ndarray, seed: int = 7) -> Machine:
+    """Minimise the regularised log loss with Adam; ``texts`` lists the positions in ``terms`` that each text contains.
+
+    Every step takes the next ``BATCH`` texts in a shuffled order, so neither memory nor time grows with the sample.
+    """
     n, size = len(labels), len(terms)
+    rng = np.random.default_rng(seed)
+    first, every = texts.offsets.to_numpy(), texts.values.to_numpy()
+    order = rng.permutation(n)
     rate = np.clip(labels.mean() if n else 0.0, 1e-4, 1 - 1e-4)
-    values = np.zeros((1 + FACTORS, size))
-    values[1:] = np.random.default_rng(seed).normal(0, 0.05, (FACTORS, size))
-    bias = float(np.log(rate / (1 - rate)))
-    first, second, bias_moments = np.zeros_like(values), np.zeros_like(values), np.zeros(2)
-    for step in range(1, PASSES + 1 if n else 1):
-        machine = Machine(terms, bias, values[0], values[1:].T)
-        error = (machine.scores(text, term, n) - labels) / n
-        slope = np.empty_like(values)
-        slope[0] = np.bincount(term, error[text], size)
-        for k in range(1, 1 + FACTORS):
-            own = values[k][term]
-            slope[k] = np.bincount(term, error[text] * (np.bincount(text, own, n)[text] - own), size)
-        slope += 1e-5 * values
-        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-        values -= 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-        bias_moments = np.array([0.9, 0.99]) * bias_moments + np.array([0.1 * error.sum(), 0.01 * error.sum() ** 2])
-        bias -= 0.05 * (bias_moments[0] / (1 - 0.9 ** step)) / (np.sqrt(bias_moments[1] / (1 - 0.99 ** step)) + 1e-8)
-    return Machine(terms, bias, values[0], values[1:].T)
+    values = np.zeros((2 + FACTORS, size))  # the bias, repeated; weights; factors
+    values[0] = np.log(rate / (1 - rate))
+    values[2:] = rng.normal(0, 0.05, (FACTORS, size))
+    mean, square = np.zeros_like(values), np.zeros_like(values)
+    for step in range(1, STEPS + 1 if n and size else 1):
+        taken = order[np.arange((step - 1) * BATCH, (step - 1) * BATCH + min(BATCH, n)) % n]
+        text = np.repeat(np.arange(len(taken)), first[taken + 1] - first[taken])
+        term = np.concatenate([every[first[t]:first[t + 1]] for t in taken])
+        error = (Machine(terms, values[0, 0], values[1], values[2:].T).scores(text, term, len(taken)) - labels[taken]) / len(taken)
+        slope = 1e-5 * values
+        slope[0] = error.sum()
+        slope[1] += np.bincount(term, error[text], size)
+        for own, change in zip(values[2:], slope[2:]):
+            others = np.bincount(text, own[term], len(taken))[text] - own[term]
+            change += np.bincount(term, error[text] * others, size)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        pace = 0.05 * (1 - (step - 1) / STEPS)
+        values -= pace * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    return Machine(terms, values[0, 0] if size else np.log(rate / (1 - rate)), values[1], values[2:].T)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,36 +79,64 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(words.row, len(kinds)), np.concatenate(kinds).view(np.int64)
 
 
-def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a row and a term, each once, ordered by row."""
+    order = np.lexsort((terms, rows))
+    rows, terms = rows[order], terms[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
+    return rows[new], terms[new]
+
+
+def _known(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a row and a position in ``terms`` that occur in ``texts``."""
+    rows, hashes = _terms(texts)
+    if not len(terms):
+        return rows[:0], rows[:0]
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    known = terms[at] == hashes
+    return _distinct(rows[known], at[known])
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts, and in how many toxic ones, each term of a piece occurs."""
     for batch in pieces(batches):
-        rows, hashes = _terms(batch.column("text"))
-        order = np.lexsort((hashes, rows))
-        hashes, rows = hashes[order], rows[order]
-        first = np.ones(len(rows), bool)
-        first[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-        row = pa.array(rows[first])
-        yield pa.RecordBatch.from_arrays([batch.column("n").take(row), batch.column("label").take(row), pa.array(hashes[first])],
-                                         ["n", "label", "term"])
-
-
-def trained(labelled: DataFrame) -> Machine:
-    """Fit on ``labelled`` (``id``, ``text``, ``label`` 0 or 1); of more than ``MOST_LABELLED`` rows, those of the lowest id hash."""
-    work = Workspace(labelled.sparkSession, "toxicity")
-    rows = (labelled.where("label in (0, 1) and text is not null").orderBy(F.xxhash64("id"), "id", F.xxhash64("text"), "label")
-            .limit(MOST_LABELLED).withColumn("n", F.monotonically_increasing_id()))
-    rows = work.keep(rows.select("n", "text", F.col("label").cast("int").alias("label")), "labelled")
-    labels = rows.select("n", "label").toPandas().sort_values("n")
-    pairs = work.keep(rows.mapInArrow(_distinct_terms, "n long, label int, term long"), "pairs")
-    toxic, clean = max(int(labels["label"].sum()), 1), max(int((labels["label"] == 0).sum()), 1)
+        rows, hashes = _distinct(*_terms(batch.column("text")))
+        terms, at = np.unique(hashes, return_inverse=True)
+        toxic = np.bincount(at, batch.column("label").to_numpy()[rows], len(terms)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.bincount(at, minlength=len(terms))), pa.array(toxic)],
+                                         ["term", "n", "toxic"])
+
+
+def trained(docs: DataFrame, labels: DataFrame) -> Machine:
+    """Fit on the texts of ``docs`` (``id``, ``text``) whose id has a ``label`` of 0 or 1 in ``labels`` (``id``, ``label``).
+
+    Of more than ``MOST_LABELLED`` labels, those of the lowest id hash count.  Null texts and other labels are left out;
+    repeated labels count once; an id with both labels counts for both.
+    """
+    work = Workspace(docs.sparkSession, "toxicity")
+    chosen = (labels.where("label in (0, 1)").select("id", F.col("label").cast("int").alias("label")).distinct()
+              .orderBy(F.xxhash64("id"), "id", "label").limit(MOST_LABELLED))
+    rows = work.keep(docs.select("id", "text").where("text is not null").join(F.broadcast(chosen), "id")
+                     .select(F.xxhash64("id", "text").alias("key"), "text", "label"), "labelled")
+    sizes = rows.agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).first()
+    toxic, clean = max(sizes.toxic or 0, 1), max(sizes.n - (sizes.toxic or 0), 1)
     gap = F.col("toxic") / toxic - (F.col("n") - F.col("toxic")) / clean
-    telling = (pairs.groupBy("term").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where("n >= 3")
+    telling = (rows.select("text", "label").mapInArrow(_term_counts, "term long, n long, toxic long")
+               .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("n >= 3")
                .orderBy(F.desc(F.abs(gap) / F.sqrt(F.col("n"))), "term").limit(MOST_TERMS).select("term"))
-    terms = np.sort(telling.toPandas()["term"].to_numpy(np.int64))
-    chosen = pairs.join(F.broadcast(work.spark.createDataFrame([(int(t),) for t in terms], "term long")), "term")  # MOST_TERMS at most
-    found = chosen.select("n", "term").toPandas()
-    text = np.searchsorted(labels["n"].to_numpy(), found["n"].to_numpy())
-    order = np.lexsort((found["term"].to_numpy(), text))
-    return fit(terms, text[order], np.searchsorted(terms, found["term"].to_numpy())[order], labels["label"].to_numpy(float))
+    terms = np.sort(telling.toArrow().column("term").to_numpy())
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            row, at = _known(terms, batch.column("text"))
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(at.astype(np.int16)))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), lists], ["key", "label", "terms"])
+
+    sample = (rows.mapInArrow(positions, "key long, label int, terms array<smallint>")
+              .orderBy("key", "label").limit(MOST_LABELLED).toArrow())  # an id may have several texts
+    return fit(terms, sample.column("terms").combine_chunks(), sample.column("label").to_numpy().astype(float))
 
 
 def scored(docs: DataFrame, machine: Machine) -> DataFrame:
@@ -111,12 +146,7 @@ def scored(docs: DataFrame, machine: Machine) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in pieces(batches):
-            rows, hashes = _terms(batch.column("text"))
-            size = len(model.terms)
-            at = np.minimum(np.searchsorted(model.terms, hashes), max(size - 1, 0))
-            known = model.terms[at] == hashes if size else np.zeros(len(hashes), bool)
-            pairs = np.unique(rows[known] * max(size, 1) + at[known])
-            scores = model.scores(pairs // max(size, 1), pairs % max(size, 1), batch.num_rows)
+            scores = model.scores(*_known(model.terms, batch.column("text")), batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], ["id", "score"])
 
     return docs.select("id", "text").mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, score double")
@@ -127,6 +157,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
     held_out = F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    machine = trained(docs.join(labels.where(~held_out), "id"))
+    machine = trained(docs, labels.where(~held_out))
     return scored(docs, machine).select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
                                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

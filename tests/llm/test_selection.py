@@ -99,11 +99,12 @@ def test_toxicity_finds_held_out_insults(documents):
     """The insults are made up for the test."""
     rng = random.Random(8)
     texts = [prose(rng, 40) + (" you gromble, vile snarfing lot" if i % 5 == 0 else "") for i in range(600)]
-    labelled = documents(texts[:400]).select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 5 == 0).cast("int").alias("label"))
-    machine = toxicity.trained(labelled)
     rows = documents([*texts, None, ""]).select(F.col("doc_id").alias("id"), "text")
+    machine = toxicity.trained(rows, rows.where("id < 400").select("id", (F.col("id") % 5 == 0).cast("int").alias("label")))
     got = {r.id: r.score for r in toxicity.scored(rows, machine).collect()}
     assert all((got[i] >= 0.5) == (i % 5 == 0) for i in range(400, 600)) and got[600] == got[601] < 0.5
+    unlabelled = toxicity.trained(rows, rows.select("id", F.lit(None).cast("int").alias("label")))
+    assert toxicity.scored(rows, unlabelled).where("score < 0.5").count() == 602
 
 
 def test_conversations_read_back_as_they_were(spark):
