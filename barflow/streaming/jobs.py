@@ -239,44 +239,56 @@ def _last_stored_rows(table: PartitionedTable, starts: DataFrame, buckets: int)
     return recent.unionByName(earlier)
 
 
-def stream_bar_features(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
-    bars = bars_table(spark, state)
-    buckets = FEATURE_BUCKETS
-    out = state.table(spark, "features_1min", STORED_FEATURES, by_day_and_bucket("datetime", "symbol", buckets))
-    firsts = state.table(spark, "feature_first_rows", FIRST_ROWS, by_bucket("symbol", 16))
-
-    def handle(batch, batch_id):
-        good, _ = _merge_bars(bars, None, batch, batch_id)
+@dataclass
+class FeatureTables:
+    """The bars, their indicators and each symbol's first indicator row, kept current together."""
+    bars: PartitionedTable
+    features: PartitionedTable
+    firsts: PartitionedTable
+
+    @classmethod
+    def of(cls, spark, state: StreamState) -> FeatureTables:
+        return cls(bars_table(spark, state),
+                   state.table(spark, "features_1min", STORED_FEATURES,
+                               by_day_and_bucket("datetime", "symbol", FEATURE_BUCKETS)),
+                   state.table(spark, "feature_first_rows", FIRST_ROWS, by_bucket("symbol", 16)))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge one delivery; returns the recomputed feature rows with their bar columns, None without bars."""
+        good, _ = _merge_bars(self.bars, None, batch, batch_id)
         # each touched symbol is recomputed from its earliest delivered bar on
         starts = materialize(good.groupBy("symbol").agg(F.min("datetime").alias("_t0")))
         # only symbols with a stored row before that bar have a state to resume from; the first-row
         # times are updated before the feature rows, so a replay after a stop decides the same way
-        known_parts = firsts.parts_of(starts)
-        known = firsts.read(known_parts)
+        known_parts = self.firsts.parts_of(starts)
+        known = self.firsts.read(known_parts)
         resumable = materialize(known.join(starts, "symbol").where(F.col("first") < F.col("_t0"))
                                 .select("symbol", "_t0"))
-        firsts.rewrite(known.unionByName(starts.select("symbol", F.col("_t0").alias("first")))
-                       .groupBy("symbol").agg(F.min("first").alias("first")), known_parts)
+        self.firsts.rewrite(known.unionByName(starts.select("symbol", F.col("_t0").alias("first")))
+                            .groupBy("symbol").agg(F.min("first").alias("first")), known_parts)
         plan = materialize(
-            starts.join(_last_stored_rows(out, resumable, buckets), "symbol", "left")
+            starts.join(_last_stored_rows(self.features, resumable, FEATURE_BUCKETS), "symbol", "left")
             .withColumn("_first", F.coalesce(F.col("state_seq") + 1, F.lit(0)).cast("long"))
             .withColumn("_from", F.coalesce("state_back", "_t0")))
         first_day = plan.agg(F.min(day_number("_from"))).first()[0]
         if first_day is None:
-            return
-        rows = (bars.read(where=lambda p: p >= first_day)
+            return None
+        rows = (self.bars.read(where=lambda p: p >= first_day)
                 .join(plan.select("symbol", "_t0", "_first", "_from"), "symbol")
                 .where(F.col("datetime") >= F.col("_from")).drop("_from"))
-        fresh = feat.base_features(rows, label=False, start="_t0", first_seq="_first",
-                                   initial=plan.where(F.col("state_seq").isNotNull()), with_state=True)
-        fresh = materialize(fresh.select(*STORED_FEATURES.fieldNames()))
-        parts = out.parts_of(fresh)
-        kept = (out.read(parts).join(starts, "symbol", "left")
+        fresh = materialize(feat.base_features(rows, label=False, start="_t0", first_seq="_first",
+                                               initial=plan.where(F.col("state_seq").isNotNull()), with_state=True))
+        parts = self.features.parts_of(fresh)
+        kept = (self.features.read(parts).join(starts, "symbol", "left")
                 .where(F.col("_t0").isNull() | (F.col("datetime") < F.col("_t0"))).drop("_t0"))
-        out.rewrite(kept.unionByName(fresh), parts)
+        self.features.rewrite(kept.unionByName(fresh.select(*STORED_FEATURES.fieldNames())), parts)
+        return fresh
 
-    run_available(stream, handle, state.checkpoint)
-    return out.read().select(*FEATURES.fieldNames())
+
+def stream_bar_features(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
+    kept = FeatureTables.of(spark, state)
+    run_available(stream, kept.merge, state.checkpoint)
+    return kept.features.read().select(*FEATURES.fieldNames())
 
 
 def streaming_bar_features(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -436,73 +448,69 @@ LIVE_INTENTS = schemas.T.StructType([
     schemas.T.StructField("kind", schemas.T.StringType()),
     schemas.T.StructField("account", schemas.T.LongType()),
     schemas.T.StructField("symbol", schemas.T.StringType()),
+    schemas.T.StructField("bar_start", schemas.T.TimestampType()),
     schemas.T.StructField("side", schemas.T.StringType()),
     schemas.T.StructField("qty", schemas.T.LongType()),
     schemas.T.StructField("time_in_force", schemas.T.StringType()),
     schemas.T.StructField("probability", schemas.T.DoubleType()),
 ])
-
-
-def recent_history(bars: PartitionedTable, recent: PartitionedTable, good: DataFrame, newest, keep: int) -> DataFrame:
-    """Merge a batch's bars into the kept newest ``keep`` bars per symbol; return the touched symbols'
-    ``keep`` newest bars at or before ``newest`` (ranked, as ``latest_bars`` gives them)."""
-    from barflow.operators import signals
-    touched = good.select("symbol").distinct()
-    buckets = recent.parts_of(good)
-    merged = merge.upsert(recent.read(buckets), good, merge.BAR_KEY)
-    kept = materialize(signals.latest_bars(merged, "9999-12-31 00:00:00", keep).drop("rank"))
-    recent.rewrite(kept, buckets)
-    mine = kept.join(touched, "symbol", "left_semi")
-    # a full window with too few bars at or before the cycle time: older bars were let go
-    short = [r.symbol for r in mine.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("datetime") <= F.lit(newest)).alias("upto"))
-        .where((F.col("n") >= keep) & (F.col("upto") < keep)).collect()]
-    if short:
-        older = bars.read().where(F.col("symbol").isin(short))
-        mine = mine.where(~F.col("symbol").isin(short)).unionByName(older.select(*mine.columns))
-    return signals.latest_bars(mine, newest.strftime("%Y-%m-%d %H:%M:%S"), keep)
+ARRIVED = schemas.T.StructType([f for f in schemas.BARS.fields if f.name in merge.BAR_KEY])
+SOLD = schemas.T.StructType([
+    schemas.T.StructField("account", schemas.T.LongType()),
+    schemas.T.StructField("symbol", schemas.T.StringType()),
+    schemas.T.StructField("opened_at", schemas.T.TimestampType()),
+    schemas.T.StructField("batch_id", schemas.T.LongType()),
+])
 
 
 def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataFrame, artefact_path: str,
                         state: StreamState, threshold: float = 0.55, hold_minutes: int = 30) -> DataFrame:
-    """Per micro-batch: merge the new bars, score each touched symbol's newest snapshot, emit intents.
-
-    The cycle time of a batch is its newest bar.  Intents are written under
-    the batch id, so a replayed batch rewrites its own intents only.  The
-    stream keeps each symbol's newest ``LOOKBACK_BARS`` bars in a small table
-    of its own (by symbol bucket), so a batch reads that table, not the bars
-    history; only a symbol whose kept bars are all newer than a late cycle
-    time is looked up in the bars table.
+    """Per micro-batch: merge the new bars, score each with the features the model was trained on, emit intents.
+
+    A bar is scored once, in the batch that first delivers it, also when it is
+    late; copies delivered again are not.  A position is sold once, in the
+    first batch whose newest bar is more than ``hold_minutes`` after its
+    opening.  Which bars are new is committed before the bars table changes,
+    and intents are written under the batch id, so a replayed batch rewrites
+    its own intents only.
     """
     from barflow.operators import models as mdl
     from barflow.operators import signals
 
-    bars = bars_table(spark, state)
-    recent = state.table(spark, "recent_bars", schemas.BARS, by_bucket("symbol"))
-    keep = signals.LOOKBACK_BARS
+    kept = FeatureTables.of(spark, state)
+    sold = state.table(spark, "sold", SOLD, by_bucket("account", 16))
     art = mdl.load_artefact(spark, artefact_path)
     out_root = f"{state.root}/intents"
 
     def handle(batch, batch_id):
-        good, _ = _merge_bars(bars, None, batch, batch_id)
-        newest = good.agg(F.max("datetime").alias("t")).collect()[0].t
-        if newest is None:
+        arrived = f"{state.root}/arrived/batch={batch_id}"
+        if not _committed(spark, arrived):
+            good, _ = merge.clean_bar_delivery(batch)
+            stored = kept.bars.read(kept.bars.parts_of(good))
+            (good.join(stored, merge.BAR_KEY, "left_anti").select(*merge.BAR_KEY)
+             .write.mode("overwrite").parquet(arrived))
+        features = kept.merge(batch, batch_id)
+        if features is None:
             return
-        as_of = newest.strftime("%Y-%m-%d %H:%M:%S")
-        history = recent_history(bars, recent, good, newest, keep)
-        aligned = signals.align_features(signals.snapshot_features(history))
-        scored = mdl.score(art.model, mdl.prepare_with(art, aligned), art.features)
+        newest = merge.clean_bar_delivery(batch)[0].agg(F.max("datetime")).first()[0]
+        new = features.join(spark.read.schema(ARRIVED).parquet(arrived), merge.BAR_KEY, "left_semi")
+        scored = mdl.score(art.model, mdl.prepare_with(art, new), art.features)
         entries = (scored.where(F.col("probability") > threshold)
                    .select(F.lit("entry").alias("kind"), F.lit(None).cast("long").alias("account"), "symbol",
-                           F.lit("BUY").alias("side"), F.lit(1).cast("long").alias("qty"),
-                           F.lit("day").alias("time_in_force"), "probability"))
-        exits = (signals.exit_orders(positions, as_of, hold_minutes)
-                 .select(F.lit("exit").alias("kind"), "account", "symbol", "side", "qty", "time_in_force",
-                         F.lit(None).cast("double").alias("probability")))
+                           F.col("datetime").alias("bar_start"), F.lit("BUY").alias("side"),
+                           F.lit(1).cast("long").alias("qty"), F.lit("day").alias("time_in_force"), "probability"))
+        earlier = sold.read().where(F.col("batch_id") < batch_id)
+        due = materialize(signals.exit_orders(positions, newest.strftime("%Y-%m-%d %H:%M:%S"), hold_minutes)
+                          .join(earlier, ["account", "symbol", "opened_at"], "left_anti"))
+        exits = due.select(F.lit("exit").alias("kind"), "account", "symbol", F.lit(None).cast("timestamp").alias("bar_start"),
+                           "side", "qty", "time_in_force", F.lit(None).cast("double").alias("probability"))
         (entries.unionByName(exits)
          .select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(newest).cast("timestamp").alias("as_of"),
                  "*")
          .write.mode("overwrite").parquet(f"{out_root}/batch={batch_id}"))
+        buckets = sold.parts_of(due)
+        sold.rewrite(sold.read(buckets).where(F.col("batch_id") < batch_id).unionByName(
+            due.select("account", "symbol", "opened_at", F.lit(batch_id).cast("long").alias("batch_id"))), buckets)
 
     run_available(stream, handle, state.checkpoint)
     if not landed.is_folder(spark, out_root):  # no micro-batch had bars
@@ -510,12 +518,13 @@ def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataF
     return spark.read.schema(LIVE_INTENTS).parquet(f"{out_root}/batch=*")
 
 
-def streaming_live_trading(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def streaming_live_trading(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                           model_dir: str | None = None) -> DataFrame:
     """Score each newly arrived bar with the deployed model and emit entry and exit intents per micro-batch."""
     from barflow.plans.modelling import deployed_model_path
     state = _state(spark, state_dir, "stream-live")
-    return stream_live_trading(spark, landed_stream(spark, data_dir, "minute_bars"),
-                               landed.positions(spark, data_dir), deployed_model_path(spark, data_dir), state)
+    return stream_live_trading(spark, landed_stream(spark, data_dir, "minute_bars"), landed.positions(spark, data_dir),
+                               model_dir or deployed_model_path(spark, data_dir), state)
 
 
 def _features_sql():

@@ -10,7 +10,7 @@ from barflow.operators import bars as bar_ops
 from barflow.operators import features as feat
 from barflow.operators import merge, news
 from barflow.plans import upserts
-from barflow.schemas import MINUTE_BARS, NEWS_ARTICLES
+from barflow.schemas import MINUTE_BARS, MINUTE_FEATURES, NEWS_ARTICLES, POSITIONS
 from barflow.sources.store import PartitionedTable
 from barflow.streaming import jobs
 
@@ -249,26 +249,38 @@ def test_news_bucket_stream_applies_each_delivery_once(spark, tmp_path, data_roo
     assert rounded(again) == rounded(want)
 
 
-def test_live_history_keeps_only_recent_bars_but_stays_exact(spark, tmp_path):
-    from barflow.operators import signals
-    state = jobs.StreamState(str(tmp_path / "state"))
-    bars = jobs.bars_table(spark, state)
-    recent = state.table(spark, "recent_bars", jobs.schemas.BARS, jobs.by_bucket("symbol"))
-    keep = 4
-    # made-up deliveries; the third holds only late bars, older than every bar A keeps
-    batches = [[bar("A", m, 100 + m) for m in range(0, 10)] + [bar("B", 3, 50)],
-               [bar("A", m, 100 + m) for m in range(10, 14)] + [bar("A", 12, 112)],
-               [bar("A", -5, 7), bar("B", 1, 49)]]
-    seen = []
-    for i, b in enumerate(batches):
-        raw = spark.createDataFrame(b, MINUTE_BARS)
-        good, _ = jobs._merge_bars(bars, None, raw, i)
-        newest = good.agg(jobs.F.max("datetime")).first()[0]
-        got = jobs.recent_history(bars, recent, good, newest, keep)
-        seen += b
-        touched = {r[0] for r in b}
-        truth = batch_truth(spark, [seen]).where(jobs.F.col("symbol").isin(list(touched)))
-        want = signals.latest_bars(truth, newest.strftime("%Y-%m-%d %H:%M:%S"), keep)
-        cols = ["symbol", "datetime", "rank", "close"]
-        assert rows(got, cols) == rows(want, cols)
-    assert recent.read().count() == 2 * keep - 2
+def test_live_trading_scores_each_new_bar_and_sells_each_position_once(spark, tmp_path):
+    from barflow.operators import models as mdl
+    # a model fitted on made-up rows, saved as the training jobs save theirs
+    fitted = [tuple(float((i * k) % 7) for k in range(1, 14)) + (i % 2,) for i in range(60)]
+    train = spark.createDataFrame(fitted, ", ".join(f"{c} double" for c in MINUTE_FEATURES) + ", target int")
+    model = mdl.fit(mdl.logistic(60), train, MINUTE_FEATURES)
+    mdl.save_artefact(str(tmp_path / "model"), mdl.Selection(model, list(MINUTE_FEATURES), ()), None, None)
+
+    def price(m):
+        return 100 + (m * 7) % 5
+
+    # made-up deliveries: the second repeats a bar and brings one that is late
+    batches = [[bar("A", m, price(m)) for m in range(0, 30) if m != 20],
+               [bar("A", m, price(m)) for m in (20, 25, 30, 31)], [bar("A", 50, price(50)), bar("B", 50, 9)]]
+    first = batches[0][0][1]
+    opened = [(1, first - timedelta(days=1)), (2, first), (3, first + timedelta(days=1)), (4, None)]
+    positions = spark.createDataFrame([(a, "A", 2.0, "long", 1.0, t, "us_equity") for a, t in opened], POSITIONS)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    want, seen = {}, []
+    for i, batch in enumerate(batches):
+        land(landing, i, batch)
+        out = jobs.stream_live_trading(spark, jobs.folder_stream(spark, str(landing), "minute_bars"), positions,
+                                       str(tmp_path / "model"), jobs.StreamState(str(tmp_path / "state")), threshold=0.0)
+        new = {(r[0], r[1]) for r in batch} - {(r[0], r[1]) for r in seen}
+        seen += batch
+        known = feat.base_features(batch_truth(spark, [seen]), label=False)
+        for r in mdl.score(model, known, MINUTE_FEATURES).collect():
+            if (r.symbol, r.datetime.replace(tzinfo=UTC)) in new and r.probability is not None:
+                want[r.symbol, r.datetime] = r.probability
+    got = out.collect()
+    entries = [(r.symbol, r.bar_start) for r in got if r.kind == "entry"]
+    assert len(entries) == len(set(entries)) and set(entries) == set(want) and len(want) > 15
+    assert all(abs(r.probability - want[r.symbol, r.bar_start]) < 1e-9 for r in got if r.kind == "entry")
+    assert sorted((r.account, r.batch_id) for r in got if r.kind == "exit") == [(1, 0), (2, 1)]
