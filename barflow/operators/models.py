@@ -119,7 +119,7 @@ def select_model(data: DataFrame, features, candidates, build, metric: str = "ac
     for params in candidates:
         model = fit(build(params), train, features)
         value = val_metric(score(model, data, features), metric)
-        report.append({"params": list(params), metric: value})
+        report.append({"params": list(params), "metric": metric, "value": value})
         if best is None or (value is not None and (best[1] is None or value > best[1])):
             best = (model, value, params)
     train.unpersist()
@@ -143,7 +143,8 @@ def save_artefact(path: str, selection: Selection, scaler: DataFrame | None, med
     """Model, ordered feature list, scaler statistics and medians in one folder."""
     selection.model.write().overwrite().save(f"{path}/model")
     spark = scaler.sparkSession if scaler is not None else SparkSession.getActiveSession()
-    meta = {"features": selection.features, "params": list(selection.params), "report": selection.report}
+    meta = {"features": selection.features, "params": list(selection.params), "report": selection.report,
+            "statistics": [n for n, t in (("scaler", scaler), ("medians", medians)) if t is not None]}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         f"{path}/features")
     if scaler is not None:
@@ -160,21 +161,21 @@ class Artefact:
     medians: DataFrame | None
 
 
-def load_artefact(spark: SparkSession, path: str) -> Artefact:
-    """Load a saved artefact; fails when the feature list is missing or saved statistics cannot be read."""
-    try:
-        meta = json.loads(spark.read.text(f"{path}/features").collect()[0][0])
-    except Exception as exc:
-        raise ValueError(f"no feature list at {path}") from exc
-    feats = meta.get("features")
-    if not feats:
+def read_metadata(spark: SparkSession, path: str) -> dict:
+    """What was saved beside a model: its ordered features, parameters, candidates and kinds of statistics."""
+    if not is_folder(spark, f"{path}/features"):
+        raise ValueError(f"no feature list at {path}")
+    lines = spark.read.text(f"{path}/features").collect()
+    if not lines or not json.loads(lines[0][0]).get("features"):
         raise ValueError(f"no feature list at {path}")
-    model = PipelineModel.load(f"{path}/model")
+    return json.loads(lines[0][0])
 
-    def opt(name):
-        return spark.read.parquet(f"{path}/{name}") if is_folder(spark, f"{path}/{name}") else None
 
-    return Artefact(model, feats, opt("scaler"), opt("medians"))
+def load_artefact(spark: SparkSession, path: str) -> Artefact:
+    """Load a saved artefact; fails when the feature list or statistics saved with it are missing."""
+    meta = read_metadata(spark, path)
+    saved = {name: spark.read.parquet(f"{path}/{name}") for name in meta["statistics"]}
+    return Artefact(PipelineModel.load(f"{path}/model"), meta["features"], saved.get("scaler"), saved.get("medians"))
 
 
 def prepare_with(artefact: Artefact, rows: DataFrame) -> DataFrame:

@@ -15,17 +15,14 @@ def ingest_minute_bars(spark: SparkSession, data_dir: str, symbols=None, start:
     """Load landed minute bars into the clean bars table keyed by ``(symbol, datetime)``.
 
     Symbols and the half-open time range are pushed to the scan.  Rows without
-    a close go to a quarantine with reason ``null_close``.  With ``out_dir`` the
-    bars (partitioned by symbol) and the quarantine are written there, each
-    replacing earlier output, so a rerun after a stop gives the same rows.
+    a close go to a quarantine with reason ``null_close``.  The bars
+    (partitioned by symbol) and the quarantine are written, each replacing
+    earlier output, so a rerun after a stop gives the same rows.
     """
     raw = bar_ops.select_landed(landed.minute_bars(spark, data_dir), symbols, start, end)
     good, bad = bar_ops.clean_minute_bars(raw)
-    if out_dir:
-        files.write_parquet(good, f"{out_dir}/bars", partition_by=["symbol"])
-        files.write_parquet(bad, f"{out_dir}/quarantine")
-        return files.read_parquet(spark, f"{out_dir}/bars", good.schema).select(*good.columns)
-    return good
+    files.stored(bad, out_dir, "quarantine")
+    return files.stored(good, out_dir, "bars", ["symbol"])
 
 
 INGEST_MINUTE_BARS_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE) + f" SELECT {sql.BAR_COLS} FROM clean_bars"
@@ -46,9 +43,7 @@ FROM minute_bars WHERE close IS NULL
 def bar_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Defect counts per symbol of the landed minute bars, written beside the bars table."""
     audit = bar_ops.audit_minute_bars(landed.minute_bars(spark, data_dir))
-    if out_dir:
-        files.write_parquet(audit, f"{out_dir}/bar_audit")
-    return audit
+    return files.stored(audit, out_dir, "bar_audit")
 
 
 BAR_QUALITY_AUDIT_SQL = """
@@ -70,9 +65,7 @@ FROM d GROUP BY symbol
 def resample_bars_30min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Aggregate the clean minute bars into 30-minute bars per symbol."""
     out = tables.bars_30min(spark, data_dir)
-    if out_dir:
-        files.write_parquet(out, f"{out_dir}/bars_30min", partition_by=["symbol"])
-    return out
+    return files.stored(out, out_dir, "bars_30min", ["symbol"])
 
 
 RESAMPLE_BARS_30MIN_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE, sql.BARS_30MIN_CTE) + \
@@ -82,9 +75,7 @@ RESAMPLE_BARS_30MIN_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE, sql.BARS_30MIN_CTE)
 def base_features_1min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return, moving averages, EMAs, RSI and the next-bar label on every clean minute bar."""
     out = tables.base_features_1min(spark, data_dir)
-    if out_dir:
-        files.write_parquet(out, f"{out_dir}/features_1min", partition_by=["symbol"])
-    return out
+    return files.stored(out, out_dir, "features_1min", ["symbol"])
 
 
 BASE_FEATURES_1MIN_SQL = sql.with_ctes(*sql.BASE_1MIN_CTES) + \
@@ -94,9 +85,7 @@ BASE_FEATURES_1MIN_SQL = sql.with_ctes(*sql.BASE_1MIN_CTES) + \
 def base_features_30min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Indicators and label on 30-minute bars joined with the symbol's news buckets."""
     out = tables.base_features_30min(spark, data_dir)
-    if out_dir:
-        files.write_parquet(out, f"{out_dir}/features_30min", partition_by=["symbol"])
-    return out
+    return files.stored(out, out_dir, "features_30min", ["symbol"])
 
 
 BASE_FEATURES_30MIN_SQL = sql.with_ctes(*sql.BASE_30MIN_CTES) + f" SELECT {sql.BASE_30MIN_COLS} FROM base_30min"

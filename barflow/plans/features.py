@@ -63,30 +63,29 @@ def main_peers(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) ->
 
 
 def prepared_features(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
+    """The prepared table of one symbol, built from the landed tables."""
+    peers = main_peers(spark, data_dir, symbol)
+    return prepare(tables.bars_30min(spark, data_dir, [symbol, *peers]), tables.news_buckets_30min(spark, data_dir, [symbol]),
+                   landed.peer_pairs(spark, data_dir), symbol, peers)
+
+
+def prepare(bars: DataFrame, news_buckets: DataFrame, pairs: DataFrame, symbol: str, peers: list[str]) -> DataFrame:
     """Base features with unmasked EMAs, dynamics, volatility, news activity and peer columns.
 
     Rows with a null anywhere are dropped at the end, after every window ran,
     which removes the last bar, warm-up rows and peer gaps.
     """
-    peers = main_peers(spark, data_dir, symbol)
-    bars = tables.bars_30min(spark, data_dir, [symbol, *peers])
-    own = bars.where(F.col("symbol") == symbol)
-    base = feat.base_features(own, mask_ema=False, keep_seq=True)
-    base = news_ops.join_news(base, tables.news_buckets_30min(spark, data_dir, [symbol]))
-    dyn = feat.dynamics(base)
-    pairs = landed.peer_pairs(spark, data_dir).where(F.col("symbol") == symbol)
-    wide = peer_ops.pivot_peers(peer_ops.peer_features(bars, pairs), peers)
+    base = feat.base_features(bars.where(F.col("symbol") == symbol), mask_ema=False, keep_seq=True)
+    dyn = feat.dynamics(news_ops.join_news(base, news_buckets.where(F.col("symbol") == symbol)))
+    wide = peer_ops.pivot_peers(peer_ops.peer_features(bars, pairs.where(F.col("symbol") == symbol)), peers)
     peer_cols = [c for p in peers for c in (f"corr_{p.lower()}", f"spread_{p.lower()}")]
     cols = [*BAR_COLUMNS, *feat.BASE_OUT, *NEWS_MEASURES, "close_next", "target", *feat.PREPARED_EXTRA, *peer_cols]
     return dyn.join(wide, ["symbol", "datetime"], "left").select(*cols).na.drop()
 
 
 def prepared_features_30min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The main symbol's prepared 30-minute table, written to its own location when asked."""
-    out = prepared_features(spark, data_dir)
-    if out_dir:
-        files.write_parquet(out, f"{out_dir}/prepared_30min", partition_by=["symbol"])
-    return out
+    """The main symbol's prepared 30-minute table, written to its own location."""
+    return files.stored(prepared_features(spark, data_dir), out_dir, "prepared_30min", ["symbol"])
 
 
 PREPARED_CTE = """
@@ -156,23 +155,15 @@ def model_dataset_30min(spark: SparkSession, data_dir: str, out_dir: str | None
     prepared = prepared_features(spark, data_dir)
     cols = dataset_features(prepared)
     out, stats = model_dataset(prepared, cols, require_train=True)
-    if out_dir:
-        write_dataset(out, stats, f"{out_dir}/dataset_30min")
-    return out
+    files.stored(stats, out_dir, "dataset_30min_scaler")
+    return files.stored(out, out_dir, "dataset_30min", ["split"])
 
 
 def model_dataset_1min(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 1-minute base features of all symbols, split and standardised per symbol (13 features)."""
     out, stats = model_dataset(tables.base_features_1min(spark, data_dir), MINUTE_FEATURES)
-    if out_dir:
-        write_dataset(out, stats, f"{out_dir}/dataset_1min")
-    return out
-
-
-def write_dataset(dataset: DataFrame, stats: DataFrame, path: str) -> None:
-    """One table per split, with the training statistics stored beside them."""
-    files.write_parquet(dataset, path, partition_by=["split"])
-    files.write_parquet(stats, f"{path}_scaler")
+    files.stored(stats, out_dir, "dataset_1min_scaler")
+    return files.stored(out, out_dir, "dataset_1min", ["split"])
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,31 +173,23 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ds.fit_scaler(train, MINUTE_FEATURES).select("symbol", "feature", "n", "mean", "std", "scale")
 
 
-def imputed_dataset_1min(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = materialize(model_dataset_1min(spark, data_dir))
-    medians = ds.fit_medians(data.where(F.col("split") == "train"), MINUTE_FEATURES)
-    return ds.impute(data, medians, MINUTE_FEATURES).select(*data.columns)
-
-
 def median_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing standardised 1-minute features with the training median of feature and symbol."""
     data = materialize(model_dataset_1min(spark, data_dir))
     medians = ds.fit_medians(data.where(F.col("split") == "train"), MINUTE_FEATURES)
-    if out_dir:
-        files.write_parquet(medians, f"{out_dir}/medians_1min")
+    medians = files.stored(medians, out_dir, "medians_1min")
     return ds.impute(data, medians, MINUTE_FEATURES).select(*data.columns)
 
 
-def imputed_dataset_30min(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = materialize(model_dataset_30min(spark, data_dir))
-    cols = [c for c in data.columns if c not in ("symbol", "datetime", "split", "target")]
-    medians = ds.fit_medians(data.where(F.col("split") == "train"), cols)
-    return ds.impute(data, medians, cols).select(*data.columns)
+def labels_1min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, split and label of every row of the 1-minute dataset, without its features."""
+    labels = feat.direction_labels(tables.clean_bars(spark, data_dir))
+    return ds.with_split(labels, TRAIN_END, VAL_END)
 
 
 def split_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and first and last bar time per symbol and split of the 1-minute dataset."""
-    return (model_dataset_1min(spark, data_dir).groupBy("symbol", "split")
+    return (labels_1min(spark, data_dir).groupBy("symbol", "split")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("datetime").alias("first_datetime"),
                  F.max("datetime").alias("last_datetime")))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barflow.operators import signals
 from barflow.plans import sql, tables
-from barflow.sources import landed
+from barflow.session import run_dir
+from barflow.sources import files, landed
 
 DEFAULT_MODEL = "regularized_trees"
 DEFAULT_GRANULARITY = "1Min"
@@ -29,20 +30,32 @@ def align_live_features(spark: SparkSession, data_dir: str, as_of: str = signals
     return signals.align_features(live_snapshot_features(spark, data_dir, as_of))
 
 
-def entry_orders(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
-                 granularity: str = DEFAULT_GRANULARITY, as_of: str = signals.AS_OF,
-                 threshold: float = signals.ENTRY_THRESHOLD) -> DataFrame:
-    """A one-share buy intent per symbol whose newest score is above the threshold."""
+def due_entries(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
+                granularity: str = DEFAULT_GRANULARITY, as_of: str = signals.AS_OF,
+                threshold: float = signals.ENTRY_THRESHOLD) -> DataFrame:
     scores = signals.newest_scores(landed.score_log(spark, data_dir), model, granularity, as_of)
     return signals.entry_orders(scores, threshold)
 
 
-def exit_orders(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
-                hold_minutes: int = signals.HOLD_MINUTES) -> DataFrame:
-    """A sell intent per position held longer than the holding time at ``as_of``."""
+def due_exits(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
+              hold_minutes: int = signals.HOLD_MINUTES) -> DataFrame:
     return signals.exit_orders(landed.positions(spark, data_dir), as_of, hold_minutes)
 
 
+def entry_orders(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
+                 granularity: str = DEFAULT_GRANULARITY, as_of: str = signals.AS_OF,
+                 threshold: float = signals.ENTRY_THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """A one-share buy intent per symbol whose newest score is above the threshold, written under the cycle time."""
+    due = due_entries(spark, data_dir, model, granularity, as_of, threshold)
+    return write_intents(due, out_dir, as_of, "entry_intents")
+
+
+def exit_orders(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
+                hold_minutes: int = signals.HOLD_MINUTES, out_dir: str | None = None) -> DataFrame:
+    """A sell intent per position held longer than the holding time at ``as_of``, written under the cycle time."""
+    return write_intents(due_exits(spark, data_dir, as_of, hold_minutes), out_dir, as_of, "exit_intents")
+
+
 def positions_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open quantity and entry value per symbol and side, shorts negative; a position exported twice counts once."""
     return (landed.positions(spark, data_dir).distinct().groupBy("symbol", "side")
@@ -58,17 +71,25 @@ FROM (SELECT DISTINCT * FROM positions) GROUP BY symbol, side"""
 
 def live_order_cycle(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
                      out_dir: str | None = None) -> DataFrame:
-    """Entry and exit intents of one cycle; with ``out_dir`` written under the cycle time, so a rerun adds nothing."""
-    out = signals.order_cycle(entry_orders(spark, data_dir, as_of=as_of), exit_orders(spark, data_dir, as_of))
-    if out_dir:
-        write_intents(out, out_dir, as_of)
-    return out
+    """Entry and exit intents of one cycle, written under the cycle time, so a rerun adds nothing."""
+    out = signals.order_cycle(due_entries(spark, data_dir, as_of=as_of), due_exits(spark, data_dir, as_of))
+    return write_intents(out, out_dir, as_of)
+
+
+def live_order_cycles(spark: SparkSession, data_dir: str, times: list[str], out_dir: str) -> None:
+    """Run the cycles of several times in order; after a stop, go on at the first that is not finished."""
+    for as_of in times:
+        if not landed.is_committed(spark, f"{out_dir}/{cycle_folder(as_of)}"):
+            live_order_cycle(spark, data_dir, as_of, out_dir)
+
+
+def cycle_folder(as_of: str, name: str = "intents") -> str:
+    return f"{name}/cycle=" + as_of.replace(" ", "T").replace(":", "%3A")  # as Spark writes partition folders
 
 
-def write_intents(intents: DataFrame, out_dir: str, as_of: str) -> None:
-    """Replace the intents of one cycle, also by none; other cycles' partitions stay untouched."""
-    cycle = as_of.replace(" ", "T").replace(":", "%3A")  # as Spark writes partition folders
-    intents.write.mode("overwrite").parquet(f"{out_dir}/intents/cycle={cycle}")
+def write_intents(intents: DataFrame, out_dir: str | None, as_of: str, name: str = "intents") -> DataFrame:
+    """Replace the intents of one cycle, also by none, and return them; other cycles' partitions stay untouched."""
+    return files.stored(intents, out_dir or run_dir(intents.sparkSession, name), cycle_folder(as_of, name))
 
 
 # -- reference SQL ---------------------------------------------------------------

@@ -1,25 +1,31 @@
 """Model jobs: baselines, boosted-tree selection, comparison, artefacts and live scoring.
 
 Training inputs are the standardised, median-imputed model datasets of one
-symbol.  A trained model is saved with its feature list, scaler statistics
-and medians below the session's working folder; later jobs in the same
-session that need "the deployed model" reuse that artefact.
+symbol.  A trained model is saved with its feature list, scaler statistics,
+medians, training table and scores, in ``model_dir`` or else in a folder of the
+working folder named for the job and the state of the landed files.  Jobs that
+need a model take such a folder, also in later sessions, and train only when
+given none and none was saved for the files as they are.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.operators import dataset as ds
+from barflow.operators import metrics
 from barflow.operators import models as mdl
 from barflow.operators import signals
 from barflow.plans import features as pf
 from barflow.plans import live, sql, tables
 from barflow.schemas import MINUTE_FEATURES
-from barflow.session import materialize, run_dir
+from barflow.session import materialize, run_dir, work_dir
+from barflow.sources import files, landed
 
 MAIN_SYMBOL = tables.MAIN_SYMBOL
 OUT = ["symbol", "datetime", "split", "target", "probability", "prediction"]
@@ -58,9 +64,11 @@ def model_data(spark: SparkSession, data_dir: str, granularity: str, symbol: str
 
 def majority_baseline(spark: SparkSession, data_dir: str, granularity: str = "1Min") -> DataFrame:
     """Each symbol's commonest training label on every row of the model dataset."""
-    md = model_data(spark, data_dir, granularity, None if granularity == "1Min" else MAIN_SYMBOL,
-                    require_train=False)
-    return mdl.majority(md.data).select("symbol", "datetime", "split", "target", "prediction", "probability")
+    if granularity == "1Min":
+        rows = materialize(pf.labels_1min(spark, data_dir))
+    else:
+        rows = model_data(spark, data_dir, granularity, require_train=False).data
+    return mdl.majority(rows).select("symbol", "datetime", "split", "target", "prediction", "probability")
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL,
@@ -76,78 +84,99 @@ def logistic_baseline(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYM
 
 # -- boosted-tree selection ------------------------------------------------------
 
-_TRAINED: dict = {}
+#: Each training job's bar size, candidates, validation metric and estimator of (candidate, training rows).
+JOBS = {
+    "boosted_30min": ("30Min", mdl.BOOSTED_30MIN, "accuracy", lambda params, n: mdl.boosted(params)),
+    "boosted_1min": ("1Min", mdl.BOOSTED_1MIN, "accuracy", lambda params, n: mdl.boosted(params)),
+    "regularized_30min": ("30Min", mdl.REGULARIZED_30MIN, "auc", mdl.regularized),
+    "regularized_1min": ("1Min", mdl.REGULARIZED_1MIN, "accuracy", mdl.regularized),
+}
+DEPLOYED = "regularized_1min"
+OVERFIT_GAP = 0.05
 
 
-@dataclass
-class Trained:
-    selection: mdl.Selection
-    data: ModelData
-    path: str
-    scored: DataFrame
-    overfit: dict | None = None
-
-
-def _train(spark, data_dir, job: str, symbol: str) -> Trained:
-    key = (job, data_dir, symbol, id(spark))
-    if key in _TRAINED:
-        return _TRAINED[key]
-    granularity = "30Min" if job.endswith("30min") else "1Min"
+def train_model(spark: SparkSession, data_dir: str, job: str, model_dir: str, symbol: str = MAIN_SYMBOL,
+                candidates=None) -> None:
+    """Fit a job's candidates, keep the best on validation and save it in ``model_dir``, replacing an earlier model.
+
+    The scores are written last: a folder that has them holds a whole model.
+    """
+    granularity, usual, metric, build = JOBS[job]
     md = model_data(spark, data_dir, granularity, symbol)
     n_train = md.data.where(F.col("split") == "train").count()
-    if job == "boosted_30min":
-        sel = mdl.select_model(md.data, md.features, mdl.BOOSTED_30MIN, mdl.boosted)
-    elif job == "boosted_1min":
-        sel = mdl.select_model(md.data, md.features, mdl.BOOSTED_1MIN, mdl.boosted)
-    elif job == "regularized_30min":
-        sel = mdl.select_model(md.data, md.features, mdl.REGULARIZED_30MIN,
-                               lambda p: mdl.regularized(p, n_train), metric="auc")
-    else:
-        sel = mdl.select_model(md.data, md.features, mdl.REGULARIZED_1MIN, lambda p: mdl.regularized(p, n_train))
-    scored = materialize(mdl.score(sel.model, md.data, md.features).select(*OUT))
-    overfit = None
-    if job == "regularized_30min":
-        from barflow.operators import metrics
-        auc = {r.split: r.auc for r in metrics.roc_auc(scored, ["split"]).collect()}
-        gap = None if auc.get("train") is None or auc.get("val") is None else auc["train"] - auc["val"]
-        overfit = {"train_auc": auc.get("train"), "val_auc": auc.get("val"), "gap": gap,
-                   "overfit": None if gap is None else gap > 0.05}
-        sel.report.append({"overfit_check": overfit})
-    path = run_dir(spark, f"model-{job}")
-    mdl.save_artefact(path, sel, md.scaler.where(F.col("symbol") == symbol), md.medians.where(F.col("symbol") == symbol))
-    trained = Trained(sel, md, path, scored, overfit)
-    _TRAINED[key] = trained
-    return trained
-
-
-def train_boosted_trees_30min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
+    sel = mdl.select_model(md.data, md.features, candidates or usual, lambda p: build(p, n_train), metric)
+    mdl.save_artefact(model_dir, sel, md.scaler.where(F.col("symbol") == symbol), md.medians.where(F.col("symbol") == symbol))
+    files.write_parquet(md.data, f"{model_dir}/dataset")
+    files.write_parquet(mdl.score(sel.model, md.data, md.features).select(*OUT), f"{model_dir}/scores")
+
+
+def saved_model(spark: SparkSession, data_dir: str, job: str, symbol: str = MAIN_SYMBOL) -> str:
+    """The folder of a job's model for the landed files as they are now; trained if no session has saved it yet."""
+    state = [landed.version(spark, data_dir, t) for t in ("minute_bars", "news_articles", "sentiment_lexicon", "peer_pairs")]
+    key = hashlib.sha256(json.dumps([data_dir, state]).encode()).hexdigest()[:16]
+    path = f"{work_dir(spark)}/models/{job}-{symbol}-{key}"
+    if not landed.is_committed(spark, f"{path}/scores"):
+        train_model(spark, data_dir, job, path, symbol)
+    return path
+
+
+def _scores(spark, data_dir, job, symbol, model_dir, candidates) -> DataFrame:
+    if model_dir or candidates:
+        model_dir = model_dir or run_dir(spark, f"model-{job}")
+        train_model(spark, data_dir, job, model_dir, symbol, candidates)
+    return files.read_parquet(spark, f"{model_dir or saved_model(spark, data_dir, job, symbol)}/scores")
+
+
+def train_boosted_trees_30min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL,
+                              model_dir: str | None = None, candidates=None) -> DataFrame:
     """Boosted-tree candidates on 30-minute rows, best by validation accuracy; every split scored."""
-    return _train(spark, data_dir, "boosted_30min", symbol).scored
+    return _scores(spark, data_dir, "boosted_30min", symbol, model_dir, candidates)
 
 
-def train_boosted_trees_1min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
+def train_boosted_trees_1min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL,
+                             model_dir: str | None = None, candidates=None) -> DataFrame:
     """Boosted-tree candidates on 1-minute rows, best by validation accuracy; every split scored."""
-    return _train(spark, data_dir, "boosted_1min", symbol).scored
+    return _scores(spark, data_dir, "boosted_1min", symbol, model_dir, candidates)
 
 
-def train_regularized_trees_30min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
-    """Sampled, regularised boosting on 30-minute rows, best by validation AUC, with an overfitting check."""
-    return _train(spark, data_dir, "regularized_30min", symbol).scored
+def train_regularized_trees_30min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL,
+                                  model_dir: str | None = None, candidates=None) -> DataFrame:
+    """Sampled, regularised boosting on 30-minute rows, best by validation AUC; ``model_quality`` checks overfitting."""
+    return _scores(spark, data_dir, "regularized_30min", symbol, model_dir, candidates)
 
 
-def train_regularized_trees_1min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
+def train_regularized_trees_1min(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL,
+                                 model_dir: str | None = None, candidates=None) -> DataFrame:
     """Sampled, regularised boosting on 1-minute rows, best by validation accuracy: the deployed model."""
-    return _train(spark, data_dir, "regularized_1min", symbol).scored
+    return _scores(spark, data_dir, "regularized_1min", symbol, model_dir, candidates)
 
 
-def candidate_report(spark: SparkSession, data_dir: str, job: str = "regularized_1min",
-                     symbol: str = MAIN_SYMBOL) -> list:
-    """Each candidate's validation metric (and the overfitting check where it applies)."""
-    return _train(spark, data_dir, job, symbol).selection.report
+def deployed_model_path(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> str:
+    return saved_model(spark, data_dir, DEPLOYED, symbol)
 
 
-def deployed_model_path(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> str:
-    return _train(spark, data_dir, "regularized_1min", symbol).path
+def model_quality(spark: SparkSession, data_dir: str, job: str = DEPLOYED, model_dir: str | None = None) -> DataFrame:
+    """Rows, accuracy and AUC of a trained model on each split.
+
+    ``auc_gap`` is the training less the validation AUC and ``overfit`` tells whether it exceeds 0.05; both are null
+    where a split has no AUC.
+    """
+    scored = files.read_parquet(spark, f"{model_dir or saved_model(spark, data_dir, job)}/scores")
+    accuracy = scored.groupBy("split").agg(F.count("*").alias("rows"),
+                                           F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy"))
+    auc = metrics.roc_auc(scored, ["split"]).select("split", "auc")
+    splits = Window.partitionBy(F.lit(1))  # three rows
+    train, val = (F.max(F.when(F.col("split") == split, F.col("auc"))).over(splits) for split in ("train", "val"))
+    return (accuracy.join(auc, "split", "left").withColumn("auc_gap", train - val)
+            .withColumn("overfit", F.col("auc_gap") > OVERFIT_GAP))
+
+
+def model_candidates(spark: SparkSession, data_dir: str, job: str = DEPLOYED, model_dir: str | None = None) -> DataFrame:
+    """The candidates that a training job fitted, in its order: parameters, validation metric and whether chosen."""
+    meta = mdl.read_metadata(spark, model_dir or saved_model(spark, data_dir, job))
+    rows = [(k, json.dumps(r["params"]), r["metric"], r["value"], r["params"] == meta["params"])
+            for k, r in enumerate(meta["report"], 1)]
+    return spark.createDataFrame(rows, "candidate int, params string, metric string, value double, chosen boolean")
 
 
 # -- comparison --------------------------------------------------------------------
@@ -176,10 +205,9 @@ def compare_bar_sizes(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYM
                 got = {}
             rows += [(gran, name, split, got.get(split)) for split in ("train", "val", "test")]
     out = spark.createDataFrame(rows, "granularity string, model string, split string, accuracy double")
-    if out_dir:
-        out.write.mode("overwrite").parquet(f"{out_dir}/comparison")
-        out.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out_dir}/comparison_csv")
-    return out
+    out_dir = out_dir or run_dir(spark, "comparison")
+    files.write_csv(out.coalesce(1), f"{out_dir}/comparison_csv")
+    return files.stored(out, out_dir, "comparison")
 
 
 def bar_size_comparison_pivot(comparison: DataFrame) -> DataFrame:
@@ -195,50 +223,52 @@ def compare_bar_sizes_pivot(spark: SparkSession, data_dir: str, symbol: str = MA
 
 # -- artefact consumers ------------------------------------------------------------
 
-def feature_importance_top15(spark: SparkSession, data_dir: str, job: str = "regularized_1min") -> DataFrame:
+def feature_importance_top15(spark: SparkSession, data_dir: str, job: str = DEPLOYED,
+                             model_dir: str | None = None) -> DataFrame:
     """The fifteen most important features of a chosen tree model, highest first, ties by name."""
-    t = _train(spark, data_dir, job, MAIN_SYMBOL)
-    imp = spark.createDataFrame(mdl.importances(t.selection.model, t.selection.features),
-                                "feature string, importance double")
+    art = mdl.load_artefact(spark, model_dir or saved_model(spark, data_dir, job))
+    imp = spark.createDataFrame(mdl.importances(art.model, art.features), "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature")))
     return imp.withColumn("rank", rank.cast("int")).where(F.col("rank") <= 15).select("rank", "feature", "importance")
 
 
-def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows scored by the deployed model before saving and after loading it back."""
-    t = _train(spark, data_dir, "regularized_1min", MAIN_SYMBOL)
-    loaded = mdl.load_artefact(spark, t.path)
-    if loaded.features != t.selection.features:
-        raise ValueError("the loaded feature list differs from the saved one")
-    test = t.data.data.where(F.col("split") == "test")
-    before = mdl.score(t.selection.model, test, t.selection.features).select(
-        "symbol", "datetime", "target", F.col("probability").alias("probability_saved"))
+def model_save_reload(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test rows scored by the deployed model before it was saved and after loading it back."""
+    path = model_dir or deployed_model_path(spark, data_dir)
+    loaded = mdl.load_artefact(spark, path)
+    before = (files.read_parquet(spark, f"{path}/scores").where(F.col("split") == "test")
+              .select("symbol", "datetime", "target", F.col("probability").alias("probability_saved")))
+    test = files.read_parquet(spark, f"{path}/dataset").where(F.col("split") == "test")
     after = mdl.score(loaded.model, test, loaded.features).select(
         "symbol", "datetime", F.col("probability").alias("probability_loaded"))
     return before.join(after, ["symbol", "datetime"])
 
 
-def model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 1-minute feature row of all symbols scored with the saved deployed model."""
-    art = mdl.load_artefact(spark, deployed_model_path(spark, data_dir))
+def model_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every 1-minute feature row of all symbols scored with a saved model, by default the deployed one."""
+    art = mdl.load_artefact(spark, model_dir or deployed_model_path(spark, data_dir))
     rows = mdl.prepare_with(art, tables.base_features_1min(spark, data_dir))
     return mdl.score(art.model, rows, art.features).select("symbol", "datetime", "probability", "prediction")
 
 
 def live_model_cycle(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
-                     threshold: float = signals.ENTRY_THRESHOLD) -> DataFrame:
-    """One live cycle with the deployed model: entries from scored snapshots, exits from aged positions."""
-    art = mdl.load_artefact(spark, deployed_model_path(spark, data_dir))
+                     threshold: float = signals.ENTRY_THRESHOLD, model_dir: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """One live cycle with the deployed model: entries from scored snapshots, exits from aged positions.
+
+    The intents are written under the cycle time, so a rerun adds nothing.
+    """
+    art = mdl.load_artefact(spark, model_dir or deployed_model_path(spark, data_dir))
     aligned = live.align_live_features(spark, data_dir, as_of)
     scored = mdl.score(art.model, mdl.prepare_with(art, aligned), art.features)
     entries = (scored.where(F.col("probability") > threshold)
                .select(F.lit("entry").alias("kind"), F.lit(None).cast("long").alias("account"), "symbol",
                        F.lit("BUY").alias("side"), F.lit(1).cast("long").alias("qty"),
                        F.lit("day").alias("time_in_force"), "probability"))
-    exits = (live.exit_orders(spark, data_dir, as_of)
+    exits = (live.due_exits(spark, data_dir, as_of)
              .select(F.lit("exit").alias("kind"), "account", "symbol", "side", "qty", "time_in_force",
                      F.lit(None).cast("double").alias("probability")))
-    return entries.unionByName(exits)
+    return live.write_intents(entries.unionByName(exits), out_dir, as_of, "model_intents")
 
 
 MAJORITY_BASELINE_SQL = sql.with_ctes(*pf.DATASET_1MIN_CTES) + """,

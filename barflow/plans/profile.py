@@ -47,7 +47,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance_by_split(spark: SparkSession, data_dir: str, granularity: str = "1Min") -> DataFrame:
     """Share of labels per symbol and split of a model dataset (``1Min`` or ``30Min``)."""
-    data = pf.model_dataset_1min(spark, data_dir) if granularity == "1Min" else pf.model_dataset_30min(spark, data_dir)
+    data = pf.labels_1min(spark, data_dir) if granularity == "1Min" else pf.model_dataset_30min(spark, data_dir)
     return prof.label_balance(data, ["symbol", "split"]).select("symbol", "split", "target", "rows", "share")
 
 

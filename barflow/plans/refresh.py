@@ -17,7 +17,7 @@ from barflow.operators import features as feat
 from barflow.operators import metrics
 from barflow.operators import news as news_ops
 from barflow.plans import evaluation, features, modelling, tables
-from barflow.schemas import MINUTE_FEATURES
+from barflow.schemas import BAR_COLUMNS, MINUTE_FEATURES
 from barflow.session import run_dir
 from barflow.sources import files, landed
 from barflow.sources.store import _fs
@@ -36,7 +36,7 @@ def _rows(spark, path) -> int:
 
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bars, news, features, datasets, the deployed model, evaluation and the comparison; one row per stage."""
+    """Bars, news, features, datasets, all trained models, evaluation and the comparison; one row per stage."""
     out = out_dir or run_dir(spark, "refresh")
     done = []
 
@@ -61,14 +61,22 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored_news = stage("news_sentiment", lambda: news_ops.score_headlines(news, landed.sentiment_lexicon(spark, data_dir)))
     bars30 = stage("bars_30min", lambda: bar_ops.resample_bars(bars), ["symbol"])
     f1 = stage("features_1min", lambda: feat.base_features(bars.select(*bars30.columns)), ["symbol"])
-    f30 = stage("features_30min", lambda: news_ops.join_news(feat.base_features(bars30.select(*bars30.columns)),
-                                                             news_ops.news_buckets(scored_news)), ["symbol"])
-    stage("prepared_30min", lambda: features.prepared_features(spark, data_dir), ["symbol"])
+    buckets = stage("news_buckets", lambda: news_ops.news_buckets(scored_news))
+    stage("features_30min", lambda: news_ops.join_news(feat.base_features(bars30.select(*BAR_COLUMNS)), buckets), ["symbol"])
+    main = features.MAIN_SYMBOL
+    prepared = stage("prepared_30min", lambda: features.prepare(
+        bars30.select(*BAR_COLUMNS), buckets, landed.peer_pairs(spark, data_dir), main,
+        features.main_peers(spark, data_dir, main)), ["symbol"])
+    d30 = stage("dataset_30min", lambda: features.model_dataset(prepared, features.dataset_features(prepared))[0], ["split"])
     d1 = stage("dataset_1min", lambda: features.model_dataset(f1, MINUTE_FEATURES)[0], ["split"])
     stage("dataset_1min_scaler", lambda: ds.fit_scaler(f1.where(F.col("datetime") <= features.utc(features.TRAIN_END)),
                                                        MINUTE_FEATURES))
     stage("dataset_1min_medians", lambda: ds.fit_medians(d1.where(F.col("split") == "train"), MINUTE_FEATURES))
-    stage("model_scores_1min", lambda: modelling.train_regularized_trees_1min(spark, data_dir))
+    # the 30-minute models need bars from before the end of the training span
+    trainable = {"1Min": True, "30Min": bool(d30.where("split = 'train'").limit(1).count())}
+    for job, (granularity, *_) in modelling.JOBS.items():
+        if trainable[granularity]:
+            stage(f"scores_{job}", lambda: files.read_parquet(spark, f"{modelling.saved_model(spark, data_dir, job)}/scores"))
     scored = stage("scored_bars", lambda: evaluation.scored_bars(spark, data_dir))
     stage("accuracy_by_split", lambda: metrics.accuracy(scored, evaluation.GROUP))
     stage("roc_auc", lambda: metrics.roc_auc(scored, evaluation.GROUP))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.session import run_dir
+
 # CSV options that make a write-then-read the identity on rows: no trimming of
 # white space, a null marker distinct from the empty string, quoted fields for
 # commas, quotes and line breaks, and microsecond timestamps with their offset.
@@ -30,6 +32,8 @@ def rebalanced(df: DataFrame, column: str) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
     """Write or replace a whole table, whatever overwrite mode the session has."""
+    if partition_by:
+        df = rebalanced(df, partition_by[0])
     w = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -43,6 +47,13 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return r.parquet(path)
 
 
+def stored(df: DataFrame, out_dir: str | None, name: str, partition_by=None) -> DataFrame:
+    """Write a job's table ``name`` in ``out_dir``, or in a folder of this run, and return it as stored."""
+    path = f"{out_dir}/{name}" if out_dir else run_dir(df.sparkSession, name)
+    write_parquet(df, path, partition_by)
+    return read_parquet(df.sparkSession, path, df.schema).select(*df.columns)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """A headed CSV copy; every value survives a read with ``read_csv``."""
     w = df.write.mode(mode)

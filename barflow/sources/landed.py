@@ -23,6 +23,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job finished writing the table at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def version(spark: SparkSession, data_dir: str, name: str) -> list[int]:
+    """Time of change, files and bytes of a landed table: they differ once its files do."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(p)
+    return [fs.getFileStatus(p).getModificationTime(), size.getFileCount(), size.getLength()]
+
+
 def read_table(spark: SparkSession, path: str, schema, table: str) -> DataFrame:
     """Read a Parquet table with a declared schema, failing early on a mismatch."""
     schemas.check_schema(spark.read.parquet(path).schema, schema, table)

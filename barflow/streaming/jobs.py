@@ -346,12 +346,6 @@ def _bucket_contributions(rows: DataFrame, lexicon: DataFrame, sign: int) -> Dat
         (F.lit(float(sign)) * F.col("sentiment")).alias("sentiment_sum"))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_news_buckets(spark: SparkSession, stream: DataFrame, lexicon: DataFrame, state: StreamState) -> DataFrame:
     news = news_table(spark, state)
     out = state.table(spark, "news_buckets", NEWS_BUCKET_SUMS, by_day("datetime"))
@@ -360,7 +354,7 @@ def stream_news_buckets(spark: SparkSession, stream: DataFrame, lexicon: DataFra
 
     def record_delta(path):
         def write(changes, replaced):
-            if _committed(spark, path):
+            if landed.is_committed(spark, path):
                 return
             # the version each delivered key ends with (a stale delivery keeps the stored one)
             winners = merge.upsert(replaced, changes, merge.NEWS_KEY, ("updated_at",))
@@ -484,7 +478,7 @@ def stream_live_trading(spark: SparkSession, stream: DataFrame, positions: DataF
 
     def handle(batch, batch_id):
         arrived = f"{state.root}/arrived/batch={batch_id}"
-        if not _committed(spark, arrived):
+        if not landed.is_committed(spark, arrived):
             good, _ = merge.clean_bar_delivery(batch)
             stored = kept.bars.read(kept.bars.parts_of(good))
             (good.join(stored, merge.BAR_KEY, "left_anti").select(*merge.BAR_KEY)

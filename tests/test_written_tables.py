@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from barflow.plans import bars, live
+from barflow.plans import bars, features, live, news
 from barflow.schemas import BARS
 from barflow.sources import files
 from barflow.sources.store import PartitionedTable
@@ -58,6 +58,25 @@ def test_cycle_without_intents_replaces_its_earlier_ones(spark, tmp_path):
     assert kept.count() == 1 and "cycle" in kept.columns
 
 
+def test_cycles_go_on_at_the_first_unfinished_one(spark, tmp_path, data_root, monkeypatch):
+    data, times = f"{data_root}/sf0.001", ["2025-06-30 20:00:00", "2025-06-30 21:00:00"]
+    live.live_order_cycle(spark, data, times[0], str(tmp_path))
+    ran, cycle = [], live.live_order_cycle
+    monkeypatch.setattr(live, "live_order_cycle", lambda s, d, t, o: (ran.append(t), cycle(s, d, t, o)))
+    live.live_order_cycles(spark, data, times, str(tmp_path))
+    assert ran == times[1:]
+    assert spark.read.parquet(f"{tmp_path}/intents").select("cycle").distinct().count() == 2
+
+
+def test_jobs_write_the_tables_they_return(spark, tmp_path, data_root):
+    data, out = f"{data_root}/sf0.001", str(tmp_path)
+    for job, table in [(bars.bar_quality_audit, "bar_audit"), (bars.resample_bars_30min, "bars_30min"),
+                       (bars.base_features_1min, "features_1min"), (news.news_headline_sentiment, "news_sentiment"),
+                       (features.model_dataset_1min, "dataset_1min"), (live.entry_orders, "entry_intents"),
+                       (live.exit_orders, "exit_intents")]:
+        assert job(spark, data, out_dir=out).count() == spark.read.parquet(f"{out}/{table}").count() > 0, table
+
+
 def test_csv_copy_tells_empty_from_missing(spark, tmp_path):
     rows = [("", 1), (None, 2), (" a,\"b\"\n", 3)]
     df = spark.createDataFrame(rows, "text string, n int")
