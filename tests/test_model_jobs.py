@@ -3,7 +3,7 @@
 import pytest
 
 from barflow.operators import models as mdl
-from barflow.plans import modelling
+from barflow.plans import modelling, refresh
 from barflow.sources import files
 
 CANDIDATES = [(2, 0.3, 2), (4, 0.3, 2)]
@@ -60,3 +60,24 @@ def test_missing_statistics_stop_the_scoring(spark, trained, tmp_path):
     (tmp_path / "m" / "medians").rename(tmp_path / "elsewhere")
     with pytest.raises(Exception, match="medians"):
         mdl.load_artefact(spark, str(tmp_path / "m"))
+
+
+def test_refresh_goes_on_where_it_stopped(spark, data_root, tmp_path, monkeypatch):
+    for job, (granularity, _, metric, build) in list(modelling.JOBS.items()):
+        short = [(2, 0.3, 2, 0.9, 0.9)] if job.startswith("regularized") else [(2, 0.3, 2)]
+        monkeypatch.setitem(modelling.JOBS, job, (granularity, short, metric, build))
+    monkeypatch.setattr(mdl, "COMPARE_BOOSTED", (2, 0.3, 2))
+    monkeypatch.setattr(mdl, "COMPARE_REGULARIZED", (2, 0.3, 2, 0.9, 0.9))
+    # short candidate lists must not leave models where other jobs look for whole ones
+    monkeypatch.setattr(modelling, "work_dir", lambda session: str(tmp_path / "work"))
+    data, out = f"{data_root}/sf0.01", str(tmp_path / "tables")
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh.metrics, "accuracy", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.end_to_end_refresh(spark, data, out)
+    written = (tmp_path / "tables" / "bars" / "_SUCCESS").stat().st_mtime_ns
+    rows = {r.stage: r.rows for r in refresh.end_to_end_refresh(spark, data, out).collect()}
+    assert (tmp_path / "tables" / "bars" / "_SUCCESS").stat().st_mtime_ns == written
+    assert {"dataset_1min", "dataset_30min", "scores_boosted_1min", "scores_regularized_1min", "accuracy_by_split"} <= set(rows)
+    assert rows["dataset_1min"] == rows["features_1min"] > 0 and rows["dataset_30min"] == rows["prepared_30min"] > 0
+    assert rows["comparison"] == 24
