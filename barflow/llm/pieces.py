@@ -4,19 +4,23 @@ Such a model starts from characters and keeps merging the neighbours whose union
 useful property: each prefix of a text ends with exactly one possible token.  That token is found without any merging.
 An automaton names the pieces that end at a position, and of these the right one is the piece that fits the last token of
 the prefix before it.  Two tokens fit if merging their joined characters gives the same two tokens again; every
-pair is tested once and remembered.  The ids then follow from the end of the text backwards, token by token.
+pair is tested once, from the order in which either token grows, and remembered.  The ids then follow from the end of the text backwards, token by token.
 
-No piece has a blank after another character, and characters outside all longer pieces never merge.  Texts fall apart
-there, so a stretch between such seams is encoded once for all its occurrences in a task.
+No piece has a blank after another character, characters outside all longer pieces never merge, and often no piece has
+letters together with other characters.  Texts fall apart there, so a stretch between such seams is encoded once for all
+its occurrences.
 """
 
 from __future__ import annotations
 
 import codecs
+import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +57,8 @@ class PieceModel:
     surfaces: list[bytes]  # what each id stands for in a decoded text
     blank_first: list[bool]  # whether an id's piece starts with a blank
     leading_blank: bool
-    _pairs: dict = field(default_factory=dict, repr=False)
+    histories: dict[str, list] = field(default_factory=dict, repr=False)
+    pairs: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)  # which tokens fit, as far as tested
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -83,31 +88,59 @@ class PieceModel:
                    next(i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN), surfaces,
                    [p.piece.startswith(BLANK) for p in model.pieces], rules.add_dummy_prefix)
 
-    def merged(self, text: str) -> list[str]:
-        """The tokens of a short text by merging: the highest union first, the leftmost of equal ones."""
-        parts = list(text)
-        while len(parts) > 1:
-            unions = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
-            best = max((s for s in unions if s is not None), default=None)
-            if best is None:
-                break
-            at = unions.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+    def history(self, token: str) -> list[tuple[float, str, str]]:
+        """How a token grows from its characters: for each merge its rank and the first and last part before it.
 
-    def fit(self, before: str, token: str) -> bool:
-        """Whether ``token`` can follow ``before``, or start a stretch if that is empty."""
-        key = (before, token)
-        known = self._pairs.get(key)
+        The highest union comes first, the leftmost of equal ones.  The list ends with the whole token, or is empty if
+        merging does not lead to it.
+        """
+        known = self.histories.get(token)
         if known is None:
-            if len(self._pairs) >= _REMEMBERED:
-                self._pairs.clear()
-            known = self._pairs[key] = self.merged(before + token) == ([before, token] if before else [token])
+            parts, known = list(token), []
+            while len(parts) > 1:
+                unions = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+                best = max(unions)
+                if best == -math.inf:
+                    break
+                known.append((best, parts[0], parts[-1]))
+                at = unions.index(best)
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            known = [*known, (-math.inf, token, token)] if len(parts) == 1 else []
+            self.histories[token] = known
         return known
 
+    def fit(self, before: str, token: str) -> bool:
+        """Test whether ``token`` can follow ``before``, or start a stretch if that is empty.
+
+        Merging goes on in both tokens, whichever has the higher union next, unless the parts that meet between them
+        have a higher one at some time.
+        """
+        left, right = iter(self.history(before)), iter(self.history(token))
+        (rank, _, last), (other, first, _) = next(left, (-math.inf, "", "")), next(right, (math.inf, "", ""))
+        fits = other < math.inf
+        while fits:
+            union = self.scores.get(last + first, -math.inf) if before else -math.inf
+            if union > rank and union >= other:
+                fits = False
+            elif rank == other == -math.inf:
+                break
+            elif rank >= other:
+                rank, _, last = next(left)
+            else:
+                other, first, _ = next(right)
+        if len(self.pairs) >= _REMEMBERED:
+            self.pairs.clear()
+        self.pairs[before, token] = fits
+        return fits
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """The prefix table's automaton; Python workers that live on keep it for their next task."""
+        return Encoder(self)
+
 
 class Encoder:
-    """The prefix table of a model, as each task builds it."""
+    """Finds the last token of every prefix, with the automaton of a model's pieces."""
 
     def __init__(self, model: PieceModel):
         import ahocorasick
@@ -118,19 +151,27 @@ class Encoder:
         for piece in letters | set(model.ids):
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        inner = "".join(map(re.escape, sorted(letters - {BLANK})))
-        self.stretches = re.compile(f"{BLANK}*[{inner}]+|{BLANK}+|[^{inner}{BLANK}]" if inner else f"{BLANK}+|[^{BLANK}]", re.S)
-        self.known: dict[str, bytes] = {}
+        kinds = {True: "", False: ""}
+        mixed = any(len(set(map(str.isalpha, p.lstrip(BLANK)))) > 1 for p in model.ids)
+        for letter in sorted(letters - {BLANK}):
+            kinds[mixed or letter.isalpha()] += re.escape(letter)
+        runs = [f"{BLANK}*[{kind}]+" for kind in kinds.values() if kind]
+        self.stretches = re.compile("|".join([*runs, f"{BLANK}+", "."]), re.S)
+        self.words = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        self.known: dict[str, bytes] = {}  # ids of words and of the stretches that they consist of
 
     def tokens(self, stretch: str) -> list[str]:
         """The tokens of one stretch: the last token of every prefix, then the way back."""
         if len(stretch) == 1:
             return [stretch]
-        last, fit = [""] * (len(stretch) + 1), self.model.fit
+        last, fit, known = [""] * (len(stretch) + 1), self.model.fit, self.model.pairs
         for end, piece in self.automaton.iter(stretch):
             end += 1
-            if not last[end] and (end == len(piece) or last[end - len(piece)]) and fit(last[end - len(piece)], piece):
-                last[end] = piece
+            if not last[end]:
+                before = last[end - len(piece)]
+                fits = known.get((before, piece))
+                if fit(before, piece) if fits is None else fits:
+                    last[end] = piece
         out, end = [], len(stretch)
         while end:
             out.append(last[end])
@@ -146,22 +187,27 @@ class Encoder:
                 out.append(known)
             else:
                 out += [model.byte_ids[b] for b in token.encode()] if model.byte_ids else [model.unknown_id]
-        return np.array(out, np.int32).tobytes()
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as packed 32-bit integers."""
-        if not text:
-            return b""
-        text = text.replace(" ", BLANK)
-        stretches = self.stretches.findall(BLANK + text if self.model.leading_blank else text)
-        for stretch in set(stretches) - self.known.keys():
-            self.known[stretch] = self.ids(stretch)
-        packed = b"".join(map(self.known.__getitem__, stretches))
-        for stretch in stretches:
-            if len(stretch) > _LONG:
-                self.known.pop(stretch, None)
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
+        text, known = text.replace(" ", BLANK), self.known
+        words = self.words.findall(BLANK + text if text and self.model.leading_blank else text)
+        if len(known) > _REMEMBERED:
+            known.clear()
+        long = []
+        for word in set(words).difference(known):
+            stretches = self.stretches.findall(word)
+            for stretch in set(stretches).difference(known):
+                known[stretch] = self.ids(stretch)
+                if len(stretch) > _LONG:
+                    long.append(stretch)
+            known[word] = b"".join([known[stretch] for stretch in stretches])
+            if len(word) > _LONG:
+                long.append(word)
+        packed = b"".join([known[word] for word in words])
+        for rare in long:
+            known.pop(rare, None)
         return packed
 
 
@@ -173,7 +219,7 @@ def with_piece_ids(docs: DataFrame, model: PieceModel, id_column: str = "doc_id"
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         for batch in slices(batches):
             packed = [encoder.encode(text) if text else b"" for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
