@@ -171,3 +171,16 @@ def direction_labels(bars: DataFrame) -> DataFrame:
     seq = Sequence(bars.select("symbol", "datetime", "close"), "symbol", "datetime", lookahead=1)
     f = seq.frame.withColumn("target", F.coalesce((seq.lead("close") > F.col("close")).cast("int"), F.lit(0)))
     return seq.finish(f).select("symbol", "datetime", "target")
+
+
+def outcomes_ahead(bars: DataFrame, horizons) -> DataFrame:
+    """``outcomes`` of every bar: for each horizon with so many later bars, whether the close there is above the bar's own.
+
+    An entry holds ``horizon`` and ``outcome`` (1 if strictly higher, else 0).  All horizons are read in one pass.
+    """
+    seq = Sequence(bars.select("symbol", "datetime", "close"), "symbol", "datetime", lookahead=max(horizons))
+    entries = []
+    for h in horizons:
+        later = seq.lead("close", h)
+        entries.append(F.when(later.isNotNull(), F.struct(F.lit(h).alias("horizon"), (later > F.col("close")).cast("int").alias("outcome"))))
+    return seq.finish(seq.frame.withColumn("outcomes", F.array_compact(F.array(*entries)))).select("symbol", "datetime", "outcomes")

@@ -87,6 +87,25 @@ def score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_revisions(landed.score_log(spark, data_dir))
 
 
+HORIZONS = [1, 2, 4, 8, 16]
+
+
+def horizon_evaluation(spark: SparkSession, data_dir: str, horizons=HORIZONS) -> DataFrame:
+    """How well logged scores predict the direction several bars ahead, per model, bar size, split and distance.
+
+    Bars are counted as rows across nights and gaps; a scored bar takes part in the distances that its series still reaches.
+    """
+    sizes = {"1Min": tables.clean_bars(spark, data_dir), "30Min": tables.bars_30min(spark, data_dir)}
+    ahead = [feat.outcomes_ahead(bars, horizons).withColumn("granularity", F.lit(size)) for size, bars in sizes.items()]
+    outcomes = ahead[0].unionByName(ahead[1]).withColumnRenamed("datetime", "bar_start")
+    by = [*GROUP, "horizon"]
+    judged = materialize(_scored(spark, data_dir).join(outcomes, ["granularity", "symbol", "bar_start"])
+                         .select(*GROUP, "probability", "prediction", F.inline("outcomes")).withColumnRenamed("outcome", "target"))
+    shares = judged.groupBy(*by).agg(F.count("*").alias("rows"), F.avg("target").alias("up_share"),
+                                     F.avg((F.col("prediction") == F.col("target")).cast("int")).alias("accuracy"))
+    return shares.join(metrics.roc_auc(judged, by).select(*by, "auc"), by)
+
+
 # -- reference SQL ---------------------------------------------------------------
 
 SCORED_CTE = """
@@ -208,3 +227,24 @@ ACCURACY_BY_SYMBOL_SQL = "WITH a AS (" + _auc_sql(_BY_SYMBOL) + "), s AS (" + _S
 SELECT model, granularity, symbol, split, count(*) AS rows, avg(CASE WHEN prediction = target THEN 1.0 ELSE 0.0 END) AS accuracy,
        avg(target) AS up_share FROM scored GROUP BY ALL)
 SELECT s.*, a.auc FROM s JOIN a USING (model, granularity, symbol, split)"""
+
+HORIZON_EVALUATION_SQL = _SCORED + """,
+closes AS (
+  SELECT '1Min' AS granularity, symbol, datetime, close, row_number() OVER (PARTITION BY symbol ORDER BY datetime) AS n FROM clean_bars
+  UNION ALL
+  SELECT '30Min', symbol, datetime, close, row_number() OVER (PARTITION BY symbol ORDER BY datetime) FROM bars_30min
+),
+judged AS (
+  SELECT s.model, s.granularity, s.split, h.horizon, s.probability, s.prediction, CASE WHEN later.close > own.close THEN 1 ELSE 0 END AS outcome
+  FROM scored s CROSS JOIN (SELECT CAST(unnest([1, 2, 4, 8, 16]) AS INTEGER) AS horizon) h
+  JOIN closes own ON own.granularity = s.granularity AND own.symbol = s.symbol AND own.datetime = s.bar_start
+  JOIN closes later ON later.granularity = s.granularity AND later.symbol = s.symbol AND later.n = own.n + h.horizon
+),
+ranked AS (
+  SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model, granularity, split, horizon, probability) - 1) / 2.0 AS place
+  FROM judged WINDOW w AS (PARTITION BY model, granularity, split, horizon ORDER BY probability)
+)
+SELECT model, granularity, split, horizon, count(*) AS rows, avg(outcome) AS up_share, avg(CAST(prediction = outcome AS INTEGER)) AS accuracy,
+       CASE WHEN sum(outcome) > 0 AND sum(outcome) < count(*)
+            THEN (sum(place) FILTER (WHERE outcome = 1) - sum(outcome) * (sum(outcome) + 1) / 2) / (sum(outcome) * (count(*) - sum(outcome))) END AS auc
+FROM ranked GROUP BY 1, 2, 3, 4"""

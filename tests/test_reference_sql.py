@@ -2,7 +2,7 @@
 
 import pytest
 
-from barflow.plans import bars, evaluation, features, live, modelling, news, profile
+from barflow.plans import bars, evaluation, features, live, modelling, news, profile, trades
 from oracle import compare
 
 K = ["symbol", "datetime"]
@@ -53,6 +53,10 @@ CASES = [
     (evaluation.overfit_gap, evaluation.OVERFIT_GAP_SQL, ["model", "granularity"]),
     (evaluation.bar_size_accuracy_pivot, evaluation.BAR_SIZE_ACCURACY_PIVOT_SQL, ["model", "split"]),
     (evaluation.score_revisions, evaluation.SCORE_REVISIONS_SQL, ["model", "granularity"]),
+    (evaluation.horizon_evaluation, evaluation.HORIZON_EVALUATION_SQL, G + ["horizon"]),
+    (trades.strategy_backtest, trades.STRATEGY_BACKTEST_SQL, ["model", "granularity", "symbol", "bar_start"]),
+    (trades.entry_threshold_report, trades.ENTRY_THRESHOLD_REPORT_SQL, ["model", "granularity", "threshold"]),
+    (trades.news_event_returns, trades.NEWS_EVENT_RETURNS_SQL, ["id", "symbol"]),
     (live.latest_bars, live.LATEST_BARS_SQL, K),
     (live.live_snapshot_features, live.LIVE_SNAPSHOT_FEATURES_SQL, ["symbol"]),
     (live.align_live_features, live.ALIGN_LIVE_FEATURES_SQL, ["symbol"]),
@@ -72,7 +76,8 @@ def test_matches_reference_sql(spark, data_root, job, statement, key):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "ingest_minute_bars", "bar_quality_audit", "resample_bars_30min", "base_features_30min", "ingest_news_articles",
     "news_buckets_30min", "news_csv_copy", "peer_features_30min", "scored_bars", "roc_auc", "score_revisions",
-    "exit_orders", "entry_orders", "feature_summary_stats"}]
+    "exit_orders", "entry_orders", "feature_summary_stats", "strategy_backtest", "entry_threshold_report", "news_event_returns",
+    "horizon_evaluation"}]
 
 
 @pytest.mark.parametrize("job,statement,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
