@@ -1,17 +1,17 @@
 """Mixing sources to target weights by pivotal dependent rounding.
 
 To reach its target, a source needs each of its documents a fractional number of times.  The whole part is taken as it is.
-The fractions are rounded in pairs, from large documents to small ones: at random one of the pair, the larger, is taken or
-left, and the mass that this adds or frees moves to the other, so the sum of words stays what it was.  The last document of
-a block stays open and meets those of other blocks in a reduction tree.  Each source so misses its target by about the size
-of a small document.
+The fractions are rounded in pairs: words move from one document of the pair to the other until one fraction is 0 or 1.  Which
+way they move is drawn so that every document keeps its fraction as its chance, and what one loses the other gains, so
+the sum of words stays what it was.  The document left open meets the next one.  The last open one of a block meets those of other
+blocks in a reduction tree, so each source misses its target by less than one document.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.llm.working import Workspace
@@ -42,18 +42,23 @@ def targets(sizes: DataFrame) -> DataFrame:
 
 
 def _settle(block: pd.DataFrame) -> pd.DataFrame:
-    """Round the open fractions of a block, all but the one of its smallest document."""
+    """Round the open fractions of a block, all but one.  Large documents come first, so a small one tends to stay open."""
     block = block.sort_values(["size", "draw", "id"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
     size, part, draw = (block[c].to_numpy(float).copy() for c in ("size", "part", "draw"))
-    waiting = np.flatnonzero(block["open"].to_numpy(bool))
-    moved = 0.0  # words that the document before passes on
-    for i in waiting[:-1]:
-        wanted = part[i] + moved / size[i]
-        part[i] = float(draw[i] < wanted)
-        moved = (wanted - part[i]) * size[i]
-    if len(waiting):
-        part[waiting[-1]] += moved / size[waiting[-1]]
-    return block.assign(part=part, open=np.arange(len(block)) == (waiting[-1] if len(waiting) else -1))
+    still = block["open"].to_numpy(bool).copy()
+    waiting = np.flatnonzero(still)
+    first = waiting[0] if len(waiting) else -1
+    for other in waiting[1:]:
+        up = min((1 - part[first]) * size[first], part[other] * size[other])  # words that the first can gain
+        down = min(part[first] * size[first], (1 - part[other]) * size[other])
+        moved = up if draw[other] * (up + down) < down else -down
+        part[first] += moved / size[first]
+        part[other] -= moved / size[other]
+        for one in (first, other):
+            if min(part[one], 1 - part[one]) < 1e-9:
+                part[one], still[one] = round(part[one]), False
+        first = first if still[first] else other
+    return block.assign(part=part, open=still)
 
 
 def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source") -> DataFrame:
@@ -77,13 +82,16 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
             .withColumn("whole", F.floor(F.col("share") + 1e-9))
             .withColumn("part", F.greatest(F.col("share") - F.col("whole"), F.lit(0.0)))
             .withColumn("open", F.col("part") > 1e-9)
-            .withColumn("draw", F.pmod(F.xxhash64(key, F.lit("draw")), F.lit(1 << 52)) / float(1 << 52))
             .withColumn("key", key).drop("share"))
     most = totals.agg(F.max("n_rows")).first()[0] or 0
+
+    def draws(turn: int) -> Column:
+        return F.pmod(F.xxhash64("key", F.lit("draw"), F.lit(turn)), F.lit(1 << 52)) / float(1 << 52)
+
     settled, level = None, 0
     while True:
         blocks = F.ceil(F.col("n_rows") / float(BLOCK ** (level + 1)))
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", F.lit(level)), blocks))
+        dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", F.lit(level)), blocks)).withColumn("draw", draws(level))
         done = work.keep(dealt.groupBy("source", "block").applyInPandas(_settle, dealt.schema).drop("block"), "settled")
         last = most <= BLOCK ** (level + 1)
         closed = done if last else done.where("not open")
@@ -91,7 +99,7 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         if last:
             break
         rows, level = done.where("open"), level + 1
-    taken = F.when(F.col("draw") < F.col("part"), 1).otherwise(0)  # rounds the one document left open in each source
+    taken = F.when(draws(-1) < F.col("part"), 1).otherwise(0)  # rounds the one document left open in each source
     return settled.select("id", "text_key", "size", "source_size", "target", (F.col("whole") + taken).cast("int").alias("copies"))
 
 

@@ -118,3 +118,21 @@ def test_conversations_read_back_as_they_were(spark):
         own = [(r or "", t or "") for c, _, r, t in rows if c == conv]
         assert [tuple(t) for t in got[conv].turns] == own
         assert got[conv].learned == "".join(t for r, t in own if r == "assistant")
+
+
+def test_every_document_keeps_its_fraction_as_its_chance():
+    """Small documents after large ones too, and the words of a block stay the same up to the open document."""
+    import pandas as pd
+
+    from barflow.llm.mixing import _settle
+
+    rng = np.random.default_rng(3)
+    size, part = np.array([1000] + [10] * 12 + [7, 500, 3, 3]), np.array([0.2] * 13 + [0.7, 0.35, 0.5, 0.9])
+    taken, runs = {k: 0.0 for k in range(len(size))}, 4000
+    for _ in range(runs):
+        done = _settle(pd.DataFrame({"id": range(len(size)), "size": size, "part": part, "draw": rng.random(len(size)), "open": True}))
+        assert (done["part"] * done["size"]).sum() == pytest.approx((part * size).sum())
+        assert done["open"].sum() <= 1 and done.loc[~done["open"], "part"].isin([0, 1]).all()
+        for k, p in zip(done["id"], done["part"]):
+            taken[k] += p
+    assert np.abs(np.array([taken[k] for k in range(len(size))]) / runs - part).max() < 0.035
