@@ -2,11 +2,8 @@
 
 Every metric takes a scored table with ``probability``, ``prediction`` and
 ``target`` and any grouping columns.  The ROC curve needs running sums over
-scores in descending order; they are computed per score block with block
-offsets from a small per-block table, so one large group is never sorted in a
-single task.  Blocks are cut at sketch quantiles of each group's distinct
-scores, so scores bunched in a narrow range (a weak model's probabilities sit
-near 0.5) still spread evenly over ``SCORE_BLOCKS`` blocks.
+scores in descending order; ``running_totals`` spreads them over ranges of
+distinct scores, so one large group is never sorted in a single task.
 """
 
 from __future__ import annotations
@@ -15,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.scalar import time_split
+from barflow.operators.ranks import running_totals
 
-SCORE_BLOCKS = 1024
 THRESHOLD = 0.5
 
 
@@ -105,33 +102,12 @@ def classification_report(scored: DataFrame, by) -> DataFrame:
 
 
 def _score_counts(scored: DataFrame, by) -> DataFrame:
-    """Positives and negatives per group and distinct score, with the score's rank range."""
-    by = list(by)
-    per_score = scored.groupBy(*by, "probability").agg(
+    """Positives and negatives per group and distinct score, and those of this and all higher scores."""
+    per_score = scored.where(F.col("probability").isNotNull()).groupBy(*by, "probability").agg(
         F.sum(F.col("target").cast("long")).alias("pos"),
         F.sum((1 - F.col("target")).cast("long")).alias("neg"))
-    grid = [i / SCORE_BLOCKS for i in range(1, SCORE_BLOCKS)]
-    cuts = per_score.groupBy(*by).agg(
-        F.array_distinct(F.percentile_approx("probability", grid, 10 * SCORE_BLOCKS)).alias("_cuts"))
-    # block 0 holds the highest scores: a block's index is the number of cuts at or above its scores
-    block = F.size(F.filter("_cuts", lambda c: c >= F.col("probability")))
-    per_score = (per_score.join(cuts, by)
-                 .withColumn("_blk", F.when(F.col("probability").isNotNull(), block).cast("long"))
-                 .drop("_cuts"))
-    blocks = per_score.groupBy(*by, "_blk").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"),
-                                                F.count(F.lit(1)).alias("_bs"))
-    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(*by, "_blk",
-                            F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
-                            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-                            F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_os"))
-    totals = blocks.groupBy(*by).agg(F.sum("_bp").alias("P"), F.sum("_bn").alias("N"))
-    inside = Window.partitionBy(*by, "_blk").orderBy(F.col("probability").desc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    return (per_score.join(offsets, [*by, "_blk"]).join(totals, by)
-            .withColumn("cum_pos", F.col("_op") + F.sum("pos").over(inside))
-            .withColumn("cum_neg", F.col("_on") + F.sum("neg").over(inside))
-            .withColumn("point", (F.col("_os") + F.row_number().over(inside)).cast("int")))
+    totals = running_totals(per_score, list(by), F.desc("probability"), {"cum_pos": F.col("pos"), "cum_neg": F.col("neg"), "point": F.lit(1)})
+    return totals.withColumnsRenamed({"cum_pos_total": "P", "cum_neg_total": "N"}).withColumn("point", F.col("point").cast("int"))
 
 
 def roc_curve(scored: DataFrame, by) -> DataFrame:

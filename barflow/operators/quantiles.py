@@ -1,70 +1,58 @@
 """Exact and approximate quantiles per group that never hold a whole group in one task.
 
-Spark's exact ``percentile`` buffers every value of a group in one task.  Here
-the exact quantile is found by rank instead:
-
-1. an approximate sketch per group (``percentile_approx``) gives ``cuts``;
-   each value falls in the block of the cuts below it, so blocks are ordered
-   value ranges of roughly ``1 / cuts`` of the group;
-2. values are counted per ``(group, block, value)`` with a partial aggregate,
-   so repeated values (a third of a group may be one value) cost one row;
-3. cumulative counts inside blocks, plus block offsets from a per-block
-   count table, give each distinct value its rank range;
-4. the order statistics at ``p (n - 1)`` are read off the ranges and
-   interpolated linearly.
+Spark's exact ``percentile`` buffers every value of a group in one task.  Here equal values are counted first (a third of a
+group may be one value), the distinct ones get their range of ranks by running totals in sorted order, and
+the order statistics at ``p (n - 1)`` are read off the ranges and interpolated linearly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.session import materialize
+from barflow.operators.ranks import running_totals
+
 
-SKETCH_CUTS = 256
+def _order_statistics(counted: DataFrame, groups: list[str], counts: dict[str, Column], probs) -> DataFrame:
+    """Per group and name in ``counts`` the size ``<name>_total`` and the quantiles ``<name>_q<i>`` of the values ``_v``."""
+    ranged = running_totals(counted, groups, F.col("_v"), counts)
+    picks, out = [], []
+    for name, count in counts.items():
+        start, end, n = F.col(name) - count, F.col(name), F.col(f"{name}_total")
+        picks.append(F.first(n).alias(f"{name}_total"))
+        for i, p in enumerate(probs):
+            at = F.lit(p) * (n - 1)
+            for side, rank in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+                picks.append(F.max(F.when((start <= rank) & (rank < end), F.col("_v"))).alias(f"_{name}_{side}{i}"))
+            low, high = F.col(f"_{name}_lo{i}"), F.col(f"_{name}_hi{i}")
+            out.append((low + (at - F.floor(at)) * (high - low)).alias(f"{name}_q{i}"))
+    return ranged.groupBy(*groups).agg(*picks).select(*groups, *[f"{name}_total" for name in counts], *out)
 
 
-def exact_quantiles(df: DataFrame, groups, value: str, probs, cuts: int = SKETCH_CUTS) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups, value: str, probs) -> DataFrame:
     """One row per group with ``n`` and one column ``q_<i>`` per entry of ``probs``.
 
     Quantiles interpolate linearly between order statistics at position
-    ``p (n - 1)`` from 0; nulls are ignored; a group without values has ``n = 0``
-    and null quantiles only if it appears in ``df`` at all.
+    ``p (n - 1)`` from 0; nulls are ignored; a group without values has no row.
     """
     groups = [groups] if isinstance(groups, str) else list(groups)
     probs = list(probs)
-    vals = materialize(df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull()))
-    grid = [i / cuts for i in range(1, cuts)]
-    sketch = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array_distinct(F.percentile_approx("_v", grid, 10 * cuts)).alias("_cuts"))
-    blocked = (vals.join(sketch, groups)
-               .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v")))))
-    counted = blocked.groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_k"))
-    per_block = counted.groupBy(*groups, "_b").agg(F.sum("_k").alias("_bk"))
-    offsets = per_block.select(
-        *groups, "_b",
-        F.coalesce(F.sum("_bk").over(Window.partitionBy(*groups).orderBy("_b")
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    inside = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = (counted.join(offsets, [*groups, "_b"])
-              .withColumn("_end", F.col("_off") + F.sum("_k").over(inside))
-              .withColumn("_start", F.col("_end") - F.col("_k"))
-              .join(sketch.select(*groups, "_n"), groups))
-    picks = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [F.when((F.col("_start") <= lo) & (lo < F.col("_end")), F.col("_v")).alias(f"_lo{i}"),
-                  F.when((F.col("_start") <= hi) & (hi < F.col("_end")), F.col("_v")).alias(f"_hi{i}")]
-    chosen = ranged.select(*groups, "_n", *picks).groupBy(*groups).agg(
-        F.first("_n").alias("n"),
-        *[F.max(f"_{s}{i}").alias(f"_{s}{i}") for i in range(len(probs)) for s in ("lo", "hi")])
-    out = []
-    for i, p in enumerate(probs):
-        frac = F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))
-        out.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q_{i}"))
-    return chosen.select(*groups, F.col("n").cast("long").alias("n"), *out)
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_k")))
+    found = _order_statistics(counted, groups, {"r": F.col("_k")}, probs)
+    return found.select(*groups, F.col("r_total").cast("long").alias("n"), *[F.col(f"r_q{i}").alias(f"q_{i}") for i in range(len(probs))])
+
+
+def growing_medians(df: DataFrame, groups: list[str], value: str, period: str, periods: list) -> DataFrame:
+    """Exact medians of all values before each of ``periods``: ``groups``, ``period`` and ``median``, in one pass for all.
+
+    A value is counted for every period that it comes before; the ranks of all periods then run along the same sorted
+    values.  Periods before a group's first value give null.
+    """
+    counts = [F.count_if(F.col(period) < F.lit(p)).alias(f"_k{i}") for i, p in enumerate(periods)]
+    counted = df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v")).agg(*counts)
+    found = _order_statistics(counted, groups, {f"p{i}": F.col(f"_k{i}") for i in range(len(periods))}, [0.5])
+    rows = F.array(*[F.struct(F.lit(p).alias(period), F.col(f"p{i}_q0").alias("median")) for i, p in enumerate(periods)])
+    return found.select(*groups, F.inline(rows))
 
 
 def approx_quantiles(df: DataFrame, groups, value: str, probs, accuracy: int = 10_000) -> DataFrame:

@@ -55,6 +55,23 @@ PEER_FEATURES_30MIN_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE, sql.BARS_30MIN_CTE,
     " SELECT * FROM peer_feat"
 
 
+def peer_discovery(spark: SparkSession, data_dir: str, peers: int = 2, out_dir: str | None = None) -> DataFrame:
+    """The symbols whose 30-minute returns move most closely with each symbol's, out of all that trade."""
+    return files.stored(peer_ops.closest_peers(tables.bars_30min(spark, data_dir), peers), out_dir, "closest_peers")
+
+
+PEER_DISCOVERY_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE, sql.BARS_30MIN_CTE) + """,
+moves AS (SELECT symbol, datetime, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY datetime), 0) - 1 AS move FROM bars_30min),
+pairs AS (
+  SELECT a.symbol, b.symbol AS peer, count(*) AS n, corr(a.move, b.move) AS corr
+  FROM moves a JOIN moves b ON a.datetime = b.datetime AND a.symbol <> b.symbol
+  WHERE a.move IS NOT NULL AND b.move IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 12 AND min(a.move) < max(a.move) AND min(b.move) < max(b.move)
+)
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY corr DESC, peer) AS INTEGER) AS rank, peer, n, corr
+FROM pairs QUALIFY rank <= 2"""
+
+
 def main_peers(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> list[str]:
     """The listed peers of a symbol, sorted; read from the small pair reference table."""
     rows = (landed.peer_pairs(spark, data_dir).where(F.col("symbol") == symbol)

@@ -60,7 +60,7 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-_COSTLY = ("Aggregate", "Window", "Join", "Sort", "Generate", "Union", "Expand", "Deduplicate", "Distinct")
+_COSTLY = ("Aggregate", "Window", "Join", "Sort", "Generate", "Union", "Expand", "Deduplicate", "Distinct", "Repartition")
 
 
 def _is_cheap(df) -> bool:

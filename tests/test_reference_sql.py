@@ -22,6 +22,7 @@ CASES = [
     (news.feature_table_csv_copy, news.FEATURE_TABLE_CSV_COPY_SQL, K),
     (news.news_bar_returns, news.NEWS_BAR_RETURNS_SQL, K),
     (features.peer_features_30min, features.PEER_FEATURES_30MIN_SQL, ["symbol", "peer", "datetime"]),
+    (features.peer_discovery, features.PEER_DISCOVERY_SQL, ["symbol", "rank"]),
     (features.prepared_features_30min, features.PREPARED_FEATURES_30MIN_SQL, K),
     (features.model_dataset_1min, features.MODEL_DATASET_1MIN_SQL, K),
     (features.split_coverage, features.SPLIT_COVERAGE_SQL, ["symbol", "split"]),
@@ -77,7 +78,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "ingest_minute_bars", "bar_quality_audit", "resample_bars_30min", "base_features_30min", "ingest_news_articles",
     "news_buckets_30min", "news_csv_copy", "peer_features_30min", "scored_bars", "roc_auc", "score_revisions",
     "exit_orders", "entry_orders", "feature_summary_stats", "strategy_backtest", "entry_threshold_report", "news_event_returns",
-    "horizon_evaluation"}]
+    "horizon_evaluation", "peer_discovery"}]
 
 
 @pytest.mark.parametrize("job,statement,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

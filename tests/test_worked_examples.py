@@ -310,3 +310,40 @@ def test_linear_fit_standard_error(spark):
     resid = ys - (slope * xs + intercept)
     se = np.sqrt((resid ** 2).sum() / 3 / ((xs - xs.mean()) ** 2).sum())
     assert (r.slope, r.intercept, r.slope_se) == (pytest.approx(slope), pytest.approx(intercept), pytest.approx(se))
+
+
+def test_growing_medians_match_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from barflow.operators.quantiles import growing_medians
+
+    rng = random.Random(8)
+    rows = [(rng.choice("ab"), rng.randrange(5), rng.choice([None, 0.0, rng.random()])) for _ in range(500)] + [("late", 4, 1.0)]
+    found = growing_medians(spark.createDataFrame(rows, "g string, quarter int, v double"), ["g"], "v", "quarter", [1, 3, 4])
+    for r in found.collect():
+        before = [v for g, q, v in rows if g == r["g"] and q < r["quarter"] and v is not None]
+        assert r["median"] == (pytest.approx(np.median(before)) if before else None)
+
+
+@pytest.mark.parametrize("block", [3, 256])
+def test_closest_peers_across_blocks_match_numpy(spark, monkeypatch, block):
+    import numpy as np
+
+    from barflow.operators import peers
+
+    monkeypatch.setattr(peers, "BLOCK_SYMBOLS", block)
+    monkeypatch.setattr(peers, "SLICE_SECONDS", 1800 * 16)
+    rng = np.random.default_rng(9)
+    common = rng.normal(size=60)
+    closes = {f"S{k}": 100 * np.exp(np.cumsum(0.01 * (common * (k % 4) + rng.normal(size=60)))) for k in range(10)} | {"FLAT": np.full(60, 5.0)}
+    rows = [(s, 1800 * t, float(c)) for s, series in closes.items() for t, c in enumerate(series)] + [("SHORT", 1800 * t, 1.0 + t % 3) for t in range(12)]
+    bars = spark.createDataFrame(rows, "symbol string, t long, close double").withColumn("datetime", F.timestamp_seconds("t"))
+    found = {(r["symbol"], r["rank"]): (r["peer"], r["n"], r["corr"]) for r in peers.closest_peers(bars).collect()}
+    moves = {s: c[1:] / c[:-1] - 1 for s, c in closes.items() if s != "FLAT"}
+    for s in moves:
+        best = sorted(((-np.corrcoef(moves[s], moves[p])[0, 1], p) for p in moves if p != s))[:2]
+        for rank, (corr, peer) in enumerate(best, 1):
+            assert found.pop((s, rank)) == (peer, 59, pytest.approx(-corr))
+    assert not found
