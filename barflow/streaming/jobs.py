@@ -182,6 +182,41 @@ def streaming_bar_ingest(spark: SparkSession, data_dir: str, state_dir: str | No
     return stream_bar_ingest(spark, landed_stream(spark, data_dir, "minute_bars"), state)
 
 
+LEDGER = schemas.T.StructType([*[f for f in schemas.BARS.fields if f.name != "close"], schemas.T.StructField("reason", schemas.T.StringType()),
+                               schemas.T.StructField("batch_id", schemas.T.LongType())])
+
+
+def stream_quarantine(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
+    """Merge a stream of bars and keep a ledger of those without a close, with the batch that first brought each."""
+    bars, ledger = bars_table(spark, state), state.table(spark, "quarantine_ledger", LEDGER, by_day("datetime"))
+    rest = [c for c in LEDGER.fieldNames() if c not in merge.BAR_KEY]
+
+    def handle(batch, batch_id):
+        _merge_bars(bars, None, batch, batch_id)
+        seen = materialize(batch.where(F.col("close").isNull()).withColumnRenamed("timestamp", "datetime")
+                           .select("*", F.lit("null_close").alias("reason"), F.lit(batch_id).cast("long").alias("batch_id")).drop("close"))
+        days = ledger.parts_of(seen)
+        first = (ledger.read(days).unionByName(seen).groupBy(*merge.BAR_KEY)
+                 .agg(F.min_by(F.struct(*rest), "batch_id").alias("_v")).select(*merge.BAR_KEY, "_v.*"))
+        ledger.rewrite(first, days)
+
+    run_available(stream, handle, state.checkpoint)
+    return ledger.read()
+
+
+def streaming_quarantine(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The bars without a close that a continuous ingest set aside, each once, with reason and first batch.
+
+    The ledger lies beside the bars table.  Copies that arrive later, and batches repeated after a stop, leave it as it is.
+    """
+    return stream_quarantine(spark, landed_stream(spark, data_dir, "minute_bars"), _state(spark, state_dir, "stream-quarantine"))
+
+
+STREAMING_QUARANTINE_SQL = """
+SELECT DISTINCT symbol, "timestamp" AT TIME ZONE 'UTC' AS datetime, open, high, low, volume, trade_count, vwap, 'null_close' AS reason
+FROM minute_bars WHERE close IS NULL"""
+
+
 def stream_bar_resample(spark: SparkSession, stream: DataFrame, state: StreamState) -> DataFrame:
     bars = bars_table(spark, state)
     out = state.table(spark, "bars_30min", BARS_30MIN, by_day("datetime"))
