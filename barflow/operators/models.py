@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -92,13 +94,28 @@ def score(model: PipelineModel, df: DataFrame, features, threshold: float = 0.5)
             .drop("_p", "_ok"))
 
 
-def val_metric(scored: DataFrame, metric: str) -> float | None:
-    val = scored.where(F.col("split") == "val")
-    if metric == "auc":
-        row = metrics.roc_auc(val.withColumn("_g", F.lit(1)), ["_g"]).collect()
-        return row[0].auc if row else None
-    row = val.agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("a")).collect()
-    return row[0].a
+ROWS_PER_TASK = 100_000
+
+
+def compact(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than their number calls for; a tree is a chain of small jobs over them."""
+    return rows.coalesce(max(1, -(-rows.count() // ROWS_PER_TASK)))
+
+
+def side_by_side(spark: SparkSession, function, items) -> list:
+    """``function`` of each item, several at a time: fitting a small table is a long chain of short jobs that leave most cores idle."""
+    items = list(items)
+    if not items:
+        return []
+    with ThreadPool(min(len(items), 4)) as pool:
+        return pool.map(inheritable_thread_target(spark)(function), items)
+
+
+def quality(scored: DataFrame) -> dict[str, float | None]:
+    """Validation accuracy, and the AUC of training and validation rows; null without rows or with one class."""
+    auc = {r["split"]: r["auc"] for r in metrics.roc_auc(scored.where(F.col("split") != "test"), ["split"]).collect()}
+    accuracy = scored.where(F.col("split") == "val").agg(F.avg((F.col("prediction") == F.col("target")).cast("double"))).first()[0]
+    return {"accuracy": accuracy, "train_auc": auc.get("train"), "val_auc": auc.get("val")}
 
 
 @dataclass
@@ -111,15 +128,19 @@ class Selection:
 
 def select_model(data: DataFrame, features, candidates, build, metric: str = "accuracy") -> Selection:
     """Fit every candidate on train rows, keep the best on validation (first listed on a tie)."""
-    train = data.where(F.col("split") == "train").na.drop(subset=list(features)).persist()
+    train = compact(data.where(F.col("split") == "train").na.drop(subset=list(features))).persist()
     if not train.limit(1).count():
         train.unpersist()
         raise ValueError("no training row has every feature")
-    best, report = None, []
-    for params in candidates:
+
+    def tried(params):
         model = fit(build(params), train, features)
-        value = val_metric(score(model, data, features), metric)
-        report.append({"params": list(params), "metric": metric, "value": value})
+        return model, quality(score(model, data, features))
+
+    best, report = None, []
+    for params, (model, found) in zip(candidates, side_by_side(data.sparkSession, tried, candidates)):
+        value = found["val_auc" if metric == "auc" else metric]
+        report.append({"params": list(params), "metric": metric, "value": value, "train_auc": found["train_auc"], "val_auc": found["val_auc"]})
         if best is None or (value is not None and (best[1] is None or value > best[1])):
             best = (model, value, params)
     train.unpersist()

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,11 +111,19 @@ def train_model(spark: SparkSession, data_dir: str, job: str, model_dir: str, sy
     files.write_parquet(mdl.score(sel.model, md.data, md.features).select(*OUT), f"{model_dir}/scores")
 
 
-def saved_model(spark: SparkSession, data_dir: str, job: str, symbol: str = MAIN_SYMBOL) -> str:
-    """The folder of a job's model for the landed files as they are now; trained if no session has saved it yet."""
+def _saved_path(spark, data_dir, name, symbol, settings) -> str:
+    """Where results for the landed files as they are now, and for these settings, are kept."""
     state = [landed.version(spark, data_dir, t) for t in ("minute_bars", "news_articles", "sentiment_lexicon", "peer_pairs")]
-    key = hashlib.sha256(json.dumps([data_dir, state]).encode()).hexdigest()[:16]
-    path = f"{work_dir(spark)}/models/{job}-{symbol}-{key}"
+    key = hashlib.sha256(json.dumps([data_dir, state, settings, mdl.SEED]).encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/models/{name}-{symbol}-{key}"
+
+
+def saved_model(spark: SparkSession, data_dir: str, job: str, symbol: str = MAIN_SYMBOL) -> str:
+    """The folder of a job's model for the landed files and the job's candidates as they are now.
+
+    It is trained if no session has saved it yet.
+    """
+    path = _saved_path(spark, data_dir, job, symbol, JOBS[job][:3])
     if not landed.is_committed(spark, f"{path}/scores"):
         train_model(spark, data_dir, job, path, symbol)
     return path
@@ -179,35 +188,119 @@ def model_candidates(spark: SparkSession, data_dir: str, job: str = DEPLOYED, mo
     return spark.createDataFrame(rows, "candidate int, params string, metric string, value double, chosen boolean")
 
 
+#: What each position of a job's candidates sets.
+SETTINGS = {
+    "boosted_30min": ["trees", "learning_rate", "depth", "row_sample", "min_leaf_rows"],
+    "boosted_1min": ["trees", "learning_rate", "depth"],
+    "regularized_30min": ["trees", "learning_rate", "depth", "row_sample", "column_sample", "min_child_weight", "min_split_gain"],
+    "regularized_1min": ["trees", "learning_rate", "depth", "row_sample", "column_sample"],
+}
+_CANDIDATE = ("candidate int, trees int, learning_rate double, depth int, row_sample double, column_sample double, min_leaf_rows int, "
+              "min_child_weight double, min_split_gain double, metric string, val_metric double, train_auc double, val_auc double, chosen boolean")
+
+
+def candidate_report(spark: SparkSession, data_dir: str, job: str = DEPLOYED, symbol: str = MAIN_SYMBOL, model_dir: str | None = None) -> DataFrame:
+    """Each candidate of a training job with its settings, validation metric and overfitting check.
+
+    A setting that the job does not have is null.  The chosen candidate has the highest metric, the first of equal ones.
+    """
+    meta = mdl.read_metadata(spark, model_dir or saved_model(spark, data_dir, job, symbol))
+    names = [column.split()[0] for column in _CANDIDATE.split(", ")]
+    whole = {column.split()[0] for column in _CANDIDATE.split(", ") if column.endswith(" int")}
+    rows = []
+    for k, r in enumerate(meta["report"], 1):
+        row = dict(zip(SETTINGS[job], r["params"])) | {"candidate": k, "metric": r["metric"], "val_metric": r["value"], "train_auc": r["train_auc"],
+                                                       "val_auc": r["val_auc"], "chosen": r["params"] == meta["params"]}
+        rows.append(tuple(row.get(c) if c in whole or not isinstance(row.get(c), int) or c == "chosen" else float(row[c]) for c in names))
+    gap = F.col("train_auc") - F.col("val_auc")
+    return (spark.createDataFrame(rows, _CANDIDATE).withColumns({"auc_gap": gap, "overfit": gap > OVERFIT_GAP})
+            .select(*names[:-1], "auc_gap", "overfit", "chosen"))
+
+
+def _split_labels(spark, data_dir, granularity, symbol) -> DataFrame:
+    """``split`` and ``target`` of a symbol's rows in a model dataset."""
+    if granularity == "1Min":
+        return pf.labels_1min(spark, data_dir).where(F.col("symbol") == symbol).select("split", "target")
+    return ds.with_split(pf.prepared_features(spark, data_dir, symbol)).select("split", "target")
+
+
+def evaluate_trained_models(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL, out_dir: str | None = None) -> DataFrame:
+    """The chosen model of every tree training job on each split, beside the majority baseline: twelve rows.
+
+    A job whose dataset has no training rows only counts its rows.  The confusion matrix, class report and ROC curve of the validation
+    rows are written beside the result.
+    """
+    out_dir = out_dir or run_dir(spark, "model-evaluation")
+    counts = {size: {r["split"]: (r["n"], r["up"]) for r in _split_labels(spark, data_dir, size, symbol).groupBy("split")
+                     .agg(F.count("*").alias("n"), F.sum("target").alias("up")).collect()} for size in ("1Min", "30Min")}
+    rows, scored = [], None
+    for job, (size, *_) in JOBS.items():
+        name = "train_" + job.replace("_", "_trees_")
+        train, up = counts[size].get("train", (0, 0))
+        for split in ("train", "val", "test"):
+            n, ups = counts[size].get(split, (0, 0))
+            rows.append((name, split, n, (ups if 2 * up > train else n - ups) / n if n and train else None))
+        if train:
+            found = files.read_parquet(spark, f"{saved_model(spark, data_dir, job, symbol)}/scores").withColumn("job", F.lit(name))
+            scored = found if scored is None else scored.unionByName(found)
+    grid = spark.createDataFrame(rows, "job string, split string, rows long, baseline_accuracy double")
+    if scored is None:
+        measured = grid.select("job", "split", F.lit(None).cast("double").alias("accuracy"), F.lit(None).cast("double").alias("auc"))
+    else:
+        val = scored.where(F.col("split") == "val")
+        for table, build in (("confusion", metrics.confusion_matrix), ("class_report", metrics.classification_report), ("roc", metrics.roc_curve)):
+            files.stored(build(val, ["job"]), out_dir, f"validation_{table}")
+        by = ["job", "split"]
+        measured = metrics.accuracy(scored, by).select(*by, "accuracy").join(metrics.roc_auc(scored, by).select(*by, "auc"), by, "left")
+    jobs = Window.partitionBy("job")
+    train_auc, val_auc = (F.max(F.when(F.col("split") == split, F.col("auc"))).over(jobs) for split in ("train", "val"))
+    out = grid.join(measured, ["job", "split"], "left").withColumn("overfit", train_auc - val_auc > OVERFIT_GAP)
+    return files.stored(out, out_dir, "evaluation")
+
+
 # -- comparison --------------------------------------------------------------------
 
+COMPARED = {
+    "logistic": mdl.logistic,
+    "boosted_trees": lambda n: mdl.boosted(mdl.COMPARE_BOOSTED),
+    "regularized_trees": lambda n: mdl.regularized(mdl.COMPARE_REGULARIZED, n),
+}
+
+
+def _compare(spark, data_dir, symbol, path) -> None:
+    """Fit and score the compared models on both bar sizes and write their accuracies."""
+    scored = []
+    for size in ("1Min", "30Min"):
+        md = model_data(spark, data_dir, size, symbol, require_train=False)
+        train = mdl.compact(md.data.where(F.col("split") == "train").na.drop(subset=md.features)).persist()
+        n = train.count()
+        fitted = mdl.side_by_side(spark, lambda name: mdl.fit(COMPARED[name](n), train, md.features), COMPARED if n else ())
+        found = {"majority": mdl.majority(md.data)} | {name: mdl.score(model, md.data, md.features) for name, model in zip(COMPARED, fitted)}
+        train.unpersist()
+        scored += [df.select(F.lit(size).alias("granularity"), F.lit(name).alias("model"), "split", "prediction", "target") for name, df in found.items()]
+    accuracy = (stacked(scored).groupBy("granularity", "model", "split")
+                .agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy")))
+    grid = spark.createDataFrame([(size, model, split) for size in ("1Min", "30Min") for model in ("majority", *COMPARED) for split in ("train", "val", "test")],
+                                 "granularity string, model string, split string")
+    out = files.stored(grid.join(accuracy, grid.columns, "left").coalesce(1), path, "comparison")
+    files.write_csv(out, f"{path}/comparison_csv")
+
+
+def stacked(tables_of_results: list[DataFrame]) -> DataFrame:
+    """The rows of several results in one table; columns are matched by name."""
+    return reduce(DataFrame.unionByName, tables_of_results)
+
+
 def compare_bar_sizes(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL,
                       out_dir: str | None = None) -> DataFrame:
-    """Accuracy of four fixed models on each split of the 1-minute and 30-minute datasets."""
-    rows = []
-    for gran in ("1Min", "30Min"):
-        md = model_data(spark, data_dir, gran, symbol, require_train=False)
-        scored = {"majority": mdl.majority(md.data)}
-        train = md.data.where(F.col("split") == "train").persist()
-        n = train.na.drop(subset=md.features).count() if md.has_train else 0
-        if n > 0:
-            scored["logistic"] = mdl.score(mdl.fit(mdl.logistic(n), train, md.features), md.data, md.features)
-            scored["boosted_trees"] = mdl.score(mdl.fit(mdl.boosted(mdl.COMPARE_BOOSTED), train, md.features),
-                                                md.data, md.features)
-            scored["regularized_trees"] = mdl.score(
-                mdl.fit(mdl.regularized(mdl.COMPARE_REGULARIZED, n), train, md.features), md.data, md.features)
-        for name in ("majority", "logistic", "boosted_trees", "regularized_trees"):
-            if name in scored:
-                acc = (scored[name].groupBy("split")
-                       .agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy")))
-                got = {r.split: r.accuracy for r in acc.collect()}
-            else:
-                got = {}
-            rows += [(gran, name, split, got.get(split)) for split in ("train", "val", "test")]
-    out = spark.createDataFrame(rows, "granularity string, model string, split string, accuracy double")
-    out_dir = out_dir or run_dir(spark, "comparison")
-    files.write_csv(out.coalesce(1), f"{out_dir}/comparison_csv")
-    return files.stored(out, out_dir, "comparison")
+    """Accuracy of four fixed models on each split of the 1-minute and 30-minute datasets.
+
+    Without ``out_dir``, the comparison of the landed files as they are now is kept and reused.
+    """
+    path = out_dir or _saved_path(spark, data_dir, "comparison", symbol, [mdl.COMPARE_BOOSTED, mdl.COMPARE_REGULARIZED])
+    if out_dir or not landed.is_committed(spark, f"{path}/comparison"):
+        _compare(spark, data_dir, symbol, path)
+    return files.read_parquet(spark, f"{path}/comparison")
 
 
 def bar_size_comparison_pivot(comparison: DataFrame) -> DataFrame:
@@ -217,7 +310,7 @@ def bar_size_comparison_pivot(comparison: DataFrame) -> DataFrame:
 
 
 def compare_bar_sizes_pivot(spark: SparkSession, data_dir: str, symbol: str = MAIN_SYMBOL) -> DataFrame:
-    """The accuracies of ``compare_bar_sizes`` side by side: one row per model and split."""
+    """The accuracies of ``compare_bar_sizes`` side by side: one row per model and split, from the same fitted models."""
     return bar_size_comparison_pivot(compare_bar_sizes(spark, data_dir, symbol))
 
 

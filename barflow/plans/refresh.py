@@ -80,6 +80,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     scored = stage("scored_bars", lambda: evaluation.scored_bars(spark, data_dir))
     stage("accuracy_by_split", lambda: metrics.accuracy(scored, evaluation.GROUP))
     stage("roc_auc", lambda: metrics.roc_auc(scored, evaluation.GROUP))
+    stage("model_evaluation", lambda: modelling.evaluate_trained_models(spark, data_dir))
     stage("comparison", lambda: modelling.compare_bar_sizes(spark, data_dir))
     rows = [(name, path, _rows(spark, path)) for name, path in done]
     return spark.createDataFrame(rows, "stage string, path string, rows long")

@@ -24,6 +24,28 @@ def test_every_row_is_scored_and_the_best_candidate_kept(spark, trained):
     assert [r.value for r in found if r.chosen] == [max(r.value for r in found)]
 
 
+def test_report_names_the_settings_of_each_candidate(spark, trained):
+    data, folder, _ = trained
+    rows = modelling.candidate_report(spark, data, "boosted_1min", model_dir=folder).collect()
+    assert [(r.candidate, r.trees, r.learning_rate, r.depth, r.row_sample, r.metric) for r in rows] == [(1, 2, 0.3, 2, None, "accuracy"), (2, 4, 0.3, 2, None, "accuracy")]
+    quality = {r.split: r for r in modelling.model_quality(spark, data, "boosted_1min", model_dir=folder).collect()}
+    chosen = next(r for r in rows if r.chosen)
+    assert chosen.val_metric == quality["val"].accuracy and chosen.auc_gap == pytest.approx(quality["val"].auc_gap)
+
+
+def test_models_are_evaluated_and_compared_once(spark, trained, monkeypatch, tmp_path):
+    data, _, _ = trained
+    monkeypatch.setattr(modelling, "JOBS", {job: (size, CANDIDATES, metric, lambda p, n: mdl.boosted(p)) for job, (size, _, metric, _) in modelling.JOBS.items()})
+    rows = modelling.evaluate_trained_models(spark, data, out_dir=str(tmp_path)).collect()
+    assert len(rows) == 12 and all((r.accuracy is None) == (r.job.endswith("30min")) for r in rows)  # no 30-minute rows to train on here
+    assert files.read_parquet(spark, f"{tmp_path}/validation_confusion").count() == 8
+    monkeypatch.setattr(modelling, "COMPARED", {"logistic": modelling.COMPARED["logistic"]})
+    table = {(r.granularity, r.model, r.split): r.accuracy for r in modelling.compare_bar_sizes(spark, data, "WJX").collect()}
+    monkeypatch.setattr(mdl, "fit", None)  # a second comparison of the same files fits nothing
+    for r in modelling.compare_bar_sizes_pivot(spark, data, "WJX").collect():
+        assert (r.accuracy_1min, r.accuracy_30min) == (table["1Min", r.model, r.split], table["30Min", r.model, r.split])
+
+
 def test_quality_agrees_with_the_scores(spark, trained):
     data, folder, scores = trained
     rows = scores.collect()
