@@ -2,17 +2,19 @@
 
 What is usual differs between languages and sources, and each of them holds junk of its own.  So the centre and the
 covariance of a few statistics are estimated for every language and source by the minimum covariance determinant: the
-three quarters of its texts that lie closest together.  A text far outside, by Mahalanobis distance, is rejected.
+three quarters of its texts that lie closest together.  A text far outside, by Mahalanobis distance, is rejected.  The fewer
+texts a source has in a language, the more the estimate of the whole language counts as well, and likewise that of all texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,7 +76,7 @@ STATISTICS = {
 CLOSEST = 0.75  # share of the texts that an estimate rests on
 _WIDEN = 1.61  # makes the covariance of the closest 75 % of normal data that of all, for three dimensions
 STEPS = 4
-FEWEST = 50  # texts that a language and source needs for an estimate of its own
+HALFWAY = 50  # texts with which a group's own estimate counts as much as that of the group around it
 LIMIT = 7.0
 _PAIRS = [(i, j) for i in range(len(STATISTICS)) for j in range(i, len(STATISTICS))]
 
@@ -134,8 +136,8 @@ def judged(docs: DataFrame, text_column: str = "text", lang_column: str = "lang"
 
     A text fails the base rules if it has fewer than 10 words, as null and empty texts do, or if over a fifth of its
     words stand in five-word runs that it repeats.  Of the rest, those farther than ``LIMIT`` from the centre of their
-    language and source are rejected.  A null language or source is a group like any other; groups of fewer than
-    ``FEWEST`` texts are judged together by language, and if that is still too few, all together.  Every row is judged
+    language and source are rejected.  A null language or source is a group like any other.  Squared distances from the
+    source, the language and all texts are averaged, with weights that grow with the number of texts in each.  Every row is judged
     by itself, so repeated rows get the same verdict.  ``name`` must not be a column of ``docs``.
     """
     if name in docs.columns:
@@ -147,24 +149,26 @@ def judged(docs: DataFrame, text_column: str = "text", lang_column: str = "lang"
     narrow = docs.select(lang.alias("lang"), source.alias("source"), F.col(text_column).alias("text"))
     points = work.keep(with_counts(narrow, "text", "c").where(f"not ({failed})").select("lang", "source", point.alias("x")),
                        "points")
-    sizes = points.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    few = F.col("n") < FEWEST
-    by_lang = sizes.where(few).groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    groups = work.keep(
-        sizes.join(by_lang, "lang", "left").select(
-            "lang", "source", F.when(~few, F.to_json(F.array("lang", "source")))
-            .when(F.col("n_lang") >= FEWEST, F.to_json(F.array("lang"))).otherwise("rest").alias("g")), "groups")
+    sizes = points.groupBy("lang", "source").agg(F.count("*").alias("n")).withColumn("n_lang", F.sum("n").over(Window.partitionBy("lang")))
+    own, around = (F.col(n) / (F.col(n) + HALFWAY) for n in ("n", "n_lang"))
+    levels = [(F.to_json(F.array("lang", "source")), own), (F.to_json(F.array("lang")), (1 - own) * around), (F.lit("all"), (1 - own) * (1 - around))]
+    groups = work.keep(sizes.select("lang", "source", F.inline(F.array(*(F.struct(g.alias("g"), w.alias("weight")) for g, w in levels)))), "groups")
     estimates = _estimates(work, points.join(groups, ["lang", "source"]).select("g", "x"))
-    by_source = work.keep(groups.join(estimates, "g").withColumnsRenamed({"lang": "_lang", "source": "_source"}), "by-source")
+    parts = F.collect_list(F.struct("weight", *(c for c in estimates.columns if c != "g")))
+    by_source = work.keep(groups.join(estimates, "g").groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(parts.alias("parts")),
+                          "by-source")
 
     limits = by_source.select(F.struct(*by_source.columns).alias("_of"))
     counted = with_counts(docs, text_column, name)
     found = counted.join(limits, (lang == F.col("_of._lang")) & (source == F.col("_of._source")), "left")
     point = F.array(*(F.expr(s.replace("c.", f"`{name}`.")) for s in STATISTICS))
     base = F.expr(failed.replace("c.", f"`{name}`."))
-    distance = F.sqrt(F.aggregate(F.array(*(
-        (1 if i == j else 2) * F.col(f"_of.s{i}{j}") * (point[i] - F.col(f"_of.m{i}")) * (point[j] - F.col(f"_of.m{j}"))
-        for i, j in _PAIRS)), F.lit(0.0), lambda a, b: a + b))
+
+    def squared(part: Column) -> Column:
+        terms = ((1 if i == j else 2) * part[f"s{i}{j}"] * (point[i] - part[f"m{i}"]) * (point[j] - part[f"m{j}"]) for i, j in _PAIRS)
+        return part["weight"] * reduce(Column.__add__, terms)
+
+    distance = F.sqrt(F.aggregate("_of.parts", F.lit(0.0), lambda total, part: total + squared(part)))
     verdict = F.struct(f"{name}.*", base.alias("base_failed"), distance.alias("distance"),
                        (~base & F.coalesce(distance <= LIMIT, F.lit(True))).alias("kept"))
     return found.select(*(counted[c] for c in docs.columns), verdict.alias(name))
