@@ -141,8 +141,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = scanned.where("anchor is null").select("id", "text_key", "class", "n_words", "digest")
     anchors = scanned.where("anchor is not null").select("class", "anchor", "place")
 
-    met_twice = (anchors.groupBy("anchor").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-                 .where("low < high").select("anchor"))
+    met_twice = work.keep(anchors.groupBy("anchor").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+                          .where("low < high").select("anchor"), "met-twice")
     places = work.keep(anchors.join(met_twice, "anchor").groupBy("class").agg(F.collect_set("place").alias("places")), "places")
     rows = work.keep(rows, "rows")
     work.drop("scan")  # the anchors are by far the largest table
@@ -156,7 +156,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     work.release()
 
     windows = work.keep(texts.mapInArrow(_windows(window), "window long, class long, id long, place int"), "windows")
-    earliest = windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    # stored before it is joined, so that Spark can split a window that very many documents have
+    earliest = work.keep(windows.groupBy("window").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"), "earliest")
     repeated = (windows.join(earliest, "window").where("id > low")
                 .groupBy("class").agg(F.collect_set("place").alias("places")))
     cut = work.keep(texts.drop("places").join(repeated, "class").select("class", "places", "text")
