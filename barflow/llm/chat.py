@@ -71,7 +71,7 @@ def formatted(conversations: DataFrame, template: Template = Template()) -> Data
 
 
 def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
-    """Parse formatted conversations again: ``turns`` (role and text), ``learned`` (all text under the loss flag) and ``n_chars``."""
+    """Parse formatted conversations again: ``turns`` (role and text), ``learned`` (all text under the loss flag), ``n_chars``; ``valid`` stays."""
     whole = F.array_join(F.transform("segments", lambda s: s["text"]), "")
     marked = F.split(whole, re.escape(template.closing + "\n").replace("\\\n", "\n"))
 
@@ -83,13 +83,13 @@ def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
 
     flagged = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescaped(s["text"], template))
     return chats.select("conv_id", F.transform(F.slice(marked, 1, F.size(marked) - 1), turn).alias("turns"),
-                        F.array_join(flagged, "").alias("learned"), F.char_length(whole).cast("long").alias("n_chars"))
+                        F.array_join(flagged, "").alias("learned"), F.char_length(whole).cast("long").alias("n_chars"), "valid")
 
 
 def format_digests(conversations: DataFrame, template: Template = Template()) -> DataFrame:
-    """Checksums of what formatting kept, taken from its output: all turns, and the text that counts for the loss."""
+    """Checksums of what formatting kept, taken from its output: all turns, the text that counts for the loss, and whether the order is valid."""
     turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read_back(formatted(conversations, template), template).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
-        F.col("n_chars").alias("formatted_chars"))
+        F.col("n_chars").alias("formatted_chars"), "valid")
