@@ -13,37 +13,45 @@ def _key(id_column: str, text_key: Column) -> Column:
     return F.xxhash64(F.col(id_column).cast("long"), text_key)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_key", _key("doc_id", F.xxhash64("text")))
+def _own(docs: DataFrame) -> DataFrame:
+    """The documents as one struct column, so that no column that a stage adds can clash with theirs."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), _key("doc_id", F.xxhash64("text")).alias("key"))
+
+
+def _free(name: str, docs: DataFrame) -> str:
+    """``name`` with underscores in front until no column has it."""
+    while name in docs.columns:
+        name = "_" + name
+    return name
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far outside their language and source."""
-    return quality.judged(docs, name="_quality").where("_quality.kept").select(*docs.columns)
+    name = _free("quality", docs)
+    return quality.judged(docs, name=name).where(F.col(f"{name}.kept")).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies, that of the smallest id; fully repeated rows are kept once."""
-    leaders = ngram_join.near_copies(docs).where("leads").select(_key("id", F.col("text_key")).alias("_key"))
-    return _keyed(docs).join(leaders, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    leaders = ngram_join.near_copies(docs).where("leads").select(_key("id", F.col("text_key")).alias("key"))
+    return _own(docs).join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and drop documents of which nothing is left."""
     cuts = (substring_dedup.without_repeats(docs).where("n_removed > 0")
-            .select(_key("id", F.col("text_key")).alias("_key"), "kept_text").dropDuplicates(["_key"]).withColumn("_cut", F.lit(True)))
-    text = F.when(F.col("_cut"), F.col("kept_text")).otherwise(F.col("text"))
-    return (_keyed(docs).join(cuts, "_key", "left").withColumn("text", text).where("_cut is null or text is not null")
-            .withColumn("n_chars", F.when(F.col("_cut"), F.char_length("text")).otherwise(F.col("n_chars")).cast("long"))
-            .select(*docs.columns))
+            .select(_key("id", F.col("text_key")).alias("key"), "kept_text").dropDuplicates(["key"]).withColumn("cut", F.lit(True)))
+    changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    columns = [F.when(F.col("cut"), changed[c]).otherwise(F.col(f"doc.`{c}`")).alias(c) if c in changed else F.col(f"doc.`{c}`") for c in docs.columns]
+    return _own(docs).join(cuts, "key", "left").where("cut is null or kept_text is not null").select(*columns)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source reaches its target."""
-    copies = (mixing.mixed(docs).groupBy(_key("id", F.col("text_key")).alias("_key")).agg(F.sum("copies").cast("int").alias("_copies"))
-              .where("_copies > 0"))
-    return (_keyed(docs).dropDuplicates(["_key"]).join(copies, "_key")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    copies = (mixing.mixed(docs).groupBy(_key("id", F.col("text_key")).alias("key")).agg(F.sum("copies").cast("int").alias("copies"))
+              .where("copies > 0"))
+    return (_own(docs).dropDuplicates(["key"]).join(copies, "key")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
