@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from barflow.llm.words import pieces as slices
 
 BLANK = "▁"
-_REMEMBERED = 1 << 19  # pairs and stretches that a task keeps
+_REMEMBERED = 1 << 18  # pairs and stretches that a task keeps
 _LONG = 64  # characters from which a stretch is not worth keeping
 
 
