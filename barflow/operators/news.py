@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions.scalar import bucket_start, text_length
+from barflow.functions.scalar import bucket_start, text_length, time_split
 from barflow.operators.joins import sized_broadcast
 from barflow.schemas import NEWS_COLUMNS, NEWS_MEASURES
 
@@ -74,6 +74,19 @@ def news_buckets(scored: DataFrame, seconds: int = 1800) -> DataFrame:
             .select("symbol", "datetime", *NEWS_MEASURES))
 
 
+def word_returns(moves: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Mean ``return`` and its t value for each of the ``words`` and each split, with the word's ``valence`` in the lexicon.
+
+    Rows without a return do not count.  ``t`` is null for a single article and where all returns are equal.
+    """
+    each = moves.where(F.col("return").isNotNull()).select(F.explode("words").alias("word"), time_split("created_at").alias("split"), "return")
+    error = F.stddev_samp("return") / F.sqrt(F.count("*"))
+    measured = each.groupBy("word", "split").agg(
+        F.count("*").alias("articles"), F.avg("return").alias("mean_return"),
+        F.when(F.min("return") < F.max("return"), F.try_divide(F.avg("return"), error)).alias("t"))
+    return measured.join(sized_broadcast(lexicon.select(F.col("token").alias("word"), "valence")), "word", "left")
+
+
 def join_news(bars: DataFrame, buckets: DataFrame) -> DataFrame:
     """Left-join news measures onto bars by exact bucket start; bars without news get 0."""
     if buckets is None:

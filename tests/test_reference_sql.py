@@ -58,6 +58,8 @@ CASES = [
     (trades.strategy_backtest, trades.STRATEGY_BACKTEST_SQL, ["model", "granularity", "symbol", "bar_start"]),
     (trades.entry_threshold_report, trades.ENTRY_THRESHOLD_REPORT_SQL, ["model", "granularity", "threshold"]),
     (trades.news_event_returns, trades.NEWS_EVENT_RETURNS_SQL, ["id", "symbol"]),
+    (trades.position_replay, trades.POSITION_REPLAY_SQL, ["model", "granularity", "symbol", "opened_at"]),
+    (trades.headline_word_returns, trades.HEADLINE_WORD_RETURNS_SQL, ["word", "split"]),
     (live.latest_bars, live.LATEST_BARS_SQL, K),
     (live.live_snapshot_features, live.LIVE_SNAPSHOT_FEATURES_SQL, ["symbol"]),
     (live.align_live_features, live.ALIGN_LIVE_FEATURES_SQL, ["symbol"]),
@@ -78,7 +80,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "ingest_minute_bars", "bar_quality_audit", "resample_bars_30min", "base_features_30min", "ingest_news_articles",
     "news_buckets_30min", "news_csv_copy", "peer_features_30min", "scored_bars", "roc_auc", "score_revisions",
     "exit_orders", "entry_orders", "feature_summary_stats", "strategy_backtest", "entry_threshold_report", "news_event_returns",
-    "horizon_evaluation", "peer_discovery"}]
+    "horizon_evaluation", "peer_discovery", "position_replay", "headline_word_returns"}]
 
 
 @pytest.mark.parametrize("job,statement,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
