@@ -128,12 +128,8 @@ def dynamics(base: DataFrame, chunk_rows: int = 1024) -> DataFrame:
     return seq.finish(f)
 
 
-def snapshot_indicators(bars: DataFrame) -> DataFrame:
-    """Indicators of a short recent history, smoothers restarting at its oldest bar.
-
-    Adds ``return, ema_5, ema_10, rsi_14, volume_change, vwap_diff`` (EMAs shown
-    from the first row) to every bar of the input.
-    """
+def _snapshot_parts(bars: DataFrame) -> DataFrame:
+    """Bars with ``_seq``, the changes that a snapshot shows, and smoothers that start at the oldest bar."""
     specs = indicator_specs()
     seq = Sequence(bars, "symbol", "datetime", lookback=1, alphas=[a for _, a in specs.values()])
     f = seq.frame.withColumns({
@@ -142,8 +138,43 @@ def snapshot_indicators(bars: DataFrame) -> DataFrame:
         "vwap_diff": safe_div(F.col("close") - F.col("vwap"), F.col("vwap")),
         **_gain_loss(seq),
     })
-    f = seq.smooth(f, specs)
-    return seq.finish(f.withColumn("rsi_14", _rsi("_g", "_l"))).drop("_gain", "_loss", "_g", "_l")
+    return seq.finish(seq.smooth(f, specs), keep_seq=True)
+
+
+def snapshot_indicators(bars: DataFrame) -> DataFrame:
+    """Indicators of a short recent history, smoothers restarting at its oldest bar.
+
+    Adds ``return, ema_5, ema_10, rsi_14, volume_change, vwap_diff`` (EMAs shown
+    from the first row) to every bar of the input.
+    """
+    return _snapshot_parts(bars).withColumn("rsi_14", _rsi("_g", "_l")).drop("_gain", "_loss", "_g", "_l", SEQ)
+
+
+def replayed_snapshots(bars: DataFrame, history: int) -> DataFrame:
+    """The snapshot that was live at each bar: the newest complete row of the ``history`` bars up to it.
+
+    Bars without one are left out.  ``datetime`` is that of the bar, not of the row.  The history is not smoothed again for each bar:
+    a smoother that restarts at bar s differs from one over the whole series only by what it held at s, which has since decayed.
+    """
+    held = ["close", "ema_5", "ema_10", "_g", "_l"]
+    shown = ["return", "volume_change", "vwap_diff"]
+    seq = Sequence(_snapshot_parts(bars), "symbol", "datetime", lookback=history - 1, indexed=True)
+    recent = seq.trailing(history)
+    f = seq.frame.withColumn("_fell", F.max(F.when(F.col("_loss") > 0, F.col(SEQ))).over(recent))
+    complete = F.when(F.forall(F.array(*shown), lambda v: v.isNotNull()), F.struct(SEQ, "_fell", *shown, *held))
+    f = seq.finish(f.withColumns({"_from": F.first(F.struct(SEQ, *held)).over(recent), "_row": F.last(complete, ignorenulls=True).over(recent)}))
+    # without a fall after the oldest bar, the relative strength of every row is null
+    f = f.where(F.col("_row._fell") > F.col(f"_from.{SEQ}"))
+    passed = F.col(f"_row.{SEQ}") - F.col(f"_from.{SEQ}")
+
+    def restarted(name: str, first: F.Column) -> F.Column:
+        decay = F.pow(F.lit(1.0 - indicator_specs()[name][1]), passed)
+        return F.col(f"_row.{name}") + decay * (first - F.col(f"_from.{name}"))
+
+    f = f.select("symbol", "datetime", *[F.col(f"_row.{c}").alias(c) for c in shown],
+                 *[restarted(c, F.col("_from.close")).alias(c) for c in ("ema_5", "ema_10")],
+                 *[F.greatest(restarted(c, F.lit(0.0)), F.lit(0.0)).alias(c) for c in ("_g", "_l")])
+    return f.withColumn("rsi_14", _rsi("_g", "_l")).drop("_g", "_l")
 
 
 def cumulative_return(features: DataFrame, r: str = "close_pct_change", chunk_rows: int = 1024,

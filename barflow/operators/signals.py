@@ -54,6 +54,26 @@ def align_features(snapshot: DataFrame, features=MINUTE_FEATURES, fill: float |
     return snapshot.select("symbol", "datetime", *cols)
 
 
+def feature_skew(live: DataFrame, training: DataFrame, bars: DataFrame, features=MINUTE_FEATURES) -> DataFrame:
+    """How far the values that a model gets live lie from those it was trained on, per symbol and feature.
+
+    ``live`` and ``training`` hold the ``features`` of each ``symbol`` and ``datetime``.  Bars that lack either value
+    count in ``bars`` only.
+    """
+    def compared(c: str) -> F.Column:
+        there, here = F.col(f"live.{c}"), F.col(f"training.{c}")
+        gap = F.abs(there - here)
+        return F.struct(F.lit(c).alias("feature"), F.count(gap).alias("compared"), F.avg(F.when(gap.isNotNull(), there)).alias("mean_live"),
+                        F.avg(F.when(gap.isNotNull(), here)).alias("mean_training"), F.avg(gap).alias("mean_abs_diff"), F.max(gap).alias("max_abs_diff"))
+
+    key = ["symbol", "datetime"]
+    both = live.select(*key, F.struct(*features).alias("live")).join(training.select(*key, F.struct(*features).alias("training")), key)
+    skew = both.groupBy("symbol").agg(F.array(*map(compared, features)).alias("_s")).select("symbol", F.inline("_s"))
+    counted = bars.groupBy("symbol").agg(F.count("*").alias("bars")).withColumn("feature", F.explode(F.array(*map(F.lit, features))))
+    return (counted.join(skew, ["symbol", "feature"], "left").withColumn("compared", F.coalesce("compared", F.lit(0)))
+            .select("symbol", "feature", "bars", "compared", "mean_live", "mean_training", "mean_abs_diff", "max_abs_diff"))
+
+
 def newest_scores(score_log: DataFrame, model: str, granularity: str, as_of: str = AS_OF) -> DataFrame:
     """Per symbol, the newest scored bar at ``as_of`` and its latest version (larger probability on a tie)."""
     t = utc(as_of)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import signals
-from barflow.plans import sql, tables
+from barflow.operators.features import replayed_snapshots
+from barflow.plans import features, sql, tables
+from barflow.schemas import MINUTE_FEATURES
 from barflow.session import run_dir
 from barflow.sources import files, landed
 
@@ -30,6 +32,16 @@ def align_live_features(spark: SparkSession, data_dir: str, as_of: str = signals
     return signals.align_features(live_snapshot_features(spark, data_dir, as_of))
 
 
+def live_training_skew(spark: SparkSession, data_dir: str, n: int = signals.LOOKBACK_BARS) -> DataFrame:
+    """What the live job would have given the model at every past bar, against the values in its training table.
+
+    A large difference means that live scores say little, however well the model did in evaluation.
+    """
+    bars = tables.clean_bars(spark, data_dir)
+    live = signals.align_features(replayed_snapshots(bars, n))
+    return signals.feature_skew(live, features.median_imputation(spark, data_dir), bars)
+
+
 def due_entries(spark: SparkSession, data_dir: str, model: str = DEFAULT_MODEL,
                 granularity: str = DEFAULT_GRANULARITY, as_of: str = signals.AS_OF,
                 threshold: float = signals.ENTRY_THRESHOLD) -> DataFrame:
@@ -136,6 +148,37 @@ ALIGN_LIVE_FEATURES_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE, LATEST_CTE, SNAPSHOT
 SELECT symbol, datetime, 0.0 AS open, 0.0 AS high, 0.0 AS low, 0.0 AS close, 0.0 AS volume, 0.0 AS trade_count,
        0.0 AS vwap, 0.0 AS close_pct_change, 0.0 AS sma_5, 0.0 AS sma_10, ema_5, ema_10, rsi_14 FROM snapshot"""
 
+SKEW_CTE = """
+numbered AS (
+  SELECT *, greatest(rn - 119, 0) AS oldest, greatest(close - prev_close, 0) AS gain, greatest(prev_close - close, 0) AS loss,
+         close / nullif(prev_close, 0) + volume / nullif(prev_volume, 0) + (close - vwap) / nullif(vwap, 0) IS NOT NULL AS complete
+  FROM (SELECT *, row_number() OVER w - 1 AS rn, lag(close) OVER w AS prev_close, lag(volume) OVER w AS prev_volume
+        FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY datetime))
+),
+histories AS (
+  SELECT t.symbol, t.datetime, t.oldest, h.rn, h.complete, sum(h.loss) OVER (PARTITION BY t.symbol, t.datetime ORDER BY h.rn) AS lost
+  FROM numbered t JOIN numbered h ON h.symbol = t.symbol AND h.rn > t.oldest AND h.rn <= t.rn
+),
+newest AS (SELECT symbol, datetime, oldest, max(rn) AS rn FROM histories WHERE complete AND lost > 0 GROUP BY ALL),
+smoothed AS (
+  SELECT n.symbol, n.datetime,
+         sum(h.close * pow(2 / 3.0, n.rn - h.rn) * CASE WHEN h.rn = n.oldest THEN 1 ELSE 1 / 3.0 END) AS ema_5,
+         sum(h.close * pow(9 / 11.0, n.rn - h.rn) * CASE WHEN h.rn = n.oldest THEN 1 ELSE 2 / 11.0 END) AS ema_10,
+         sum(h.gain * pow(13 / 14.0, n.rn - h.rn)) FILTER (WHERE h.rn > n.oldest) AS g,
+         sum(h.loss * pow(13 / 14.0, n.rn - h.rn)) FILTER (WHERE h.rn > n.oldest) AS l
+  FROM newest n JOIN numbered h ON h.symbol = n.symbol AND h.rn BETWEEN n.oldest AND n.rn GROUP BY 1, 2
+),
+live AS (SELECT symbol, datetime, ema_5, ema_10, 100 - 100 / (1 + g / l) AS rsi_14 FROM smoothed),
+pairs AS (""" + " UNION ALL ".join(f"""
+  SELECT b.symbol, '{c}' AS feature, CASE WHEN l.symbol IS NOT NULL THEN {f"l.{c}" if c in signals.SNAPSHOT_FEATURES else "0.0"} END AS live, t.{c} AS training
+  FROM clean_bars b LEFT JOIN live l USING (symbol, datetime) LEFT JOIN training t USING (symbol, datetime)""" for c in MINUTE_FEATURES) + ")"
+
+LIVE_TRAINING_SKEW_SQL = sql.with_ctes(sql.CLEAN_BARS_CTE, f" training AS ({features.MEDIAN_IMPUTATION_SQL})", SKEW_CTE) + """
+SELECT symbol, feature, count(*) AS bars, count(live - training) AS compared,
+       avg(live) FILTER (WHERE training IS NOT NULL) AS mean_live, avg(training) FILTER (WHERE live IS NOT NULL) AS mean_training,
+       avg(abs(live - training)) AS mean_abs_diff, max(abs(live - training)) AS max_abs_diff
+FROM pairs GROUP BY 1, 2"""
+
 ENTRY_CTE = """
 entries AS (
   SELECT symbol, bar_start AT TIME ZONE 'UTC' AS bar_start, probability, 'BUY' AS side, CAST(1 AS BIGINT) AS qty,

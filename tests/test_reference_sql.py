@@ -63,6 +63,7 @@ CASES = [
     (live.latest_bars, live.LATEST_BARS_SQL, K),
     (live.live_snapshot_features, live.LIVE_SNAPSHOT_FEATURES_SQL, ["symbol"]),
     (live.align_live_features, live.ALIGN_LIVE_FEATURES_SQL, ["symbol"]),
+    (live.live_training_skew, live.LIVE_TRAINING_SKEW_SQL, ["symbol", "feature"]),
     (live.entry_orders, live.ENTRY_ORDERS_SQL, ["symbol"]),
     (live.exit_orders, live.EXIT_ORDERS_SQL, ["account", "symbol"]),
     (live.positions_exposure, live.POSITIONS_EXPOSURE_SQL, ["symbol", "side"]),
@@ -80,7 +81,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "ingest_minute_bars", "bar_quality_audit", "resample_bars_30min", "base_features_30min", "ingest_news_articles",
     "news_buckets_30min", "news_csv_copy", "peer_features_30min", "scored_bars", "roc_auc", "score_revisions",
     "exit_orders", "entry_orders", "feature_summary_stats", "strategy_backtest", "entry_threshold_report", "news_event_returns",
-    "horizon_evaluation", "peer_discovery", "position_replay", "headline_word_returns"}]
+    "horizon_evaluation", "peer_discovery", "position_replay", "headline_word_returns",
+    "live_training_skew"}]
 
 
 @pytest.mark.parametrize("job,statement,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
