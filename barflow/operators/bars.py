@@ -12,6 +12,8 @@ from barflow.schemas import BAR_COLUMNS
 SESSION_OPEN_MICROS = (14 * 60 + 30) * 60 * 1_000_000
 SESSION_CLOSE_MICROS = 21 * 60 * 60 * 1_000_000
 
+TIME_COLUMNS = ["datetime", "date", "timestamp"]
+
 # The range that the two ingest jobs load unless told otherwise.
 DEFAULT_START = "2022-01-01"
 DEFAULT_END = "2025-11-22"
@@ -30,17 +32,27 @@ def select_landed(raw: DataFrame, symbols=None, start: str | None = None, end: s
     return raw.where(cond)
 
 
+def with_datetime(df: DataFrame) -> DataFrame:
+    """Call the time column ``datetime`` and read it as a timestamp, in the session's time zone where a text names none.
+
+    It is the first of ``datetime``, ``date`` and ``timestamp`` that exists; a table with none of them raises.
+    """
+    found = next((c for c in TIME_COLUMNS if c in df.columns), None)
+    if found is None:
+        raise ValueError(f"no time column among {', '.join(df.columns)}")
+    return df.withColumnRenamed(found, "datetime").withColumn("datetime", F.col("datetime").cast("timestamp"))
+
+
 def clean_minute_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed minute bars into the clean bars table and a quarantine.
 
-    Bars: one row per distinct ``(symbol, timestamp)`` with a close, renamed to
+    Bars: one row per distinct symbol and time with a close, the time named
     ``datetime``, NaN vwap as null, other values as delivered.  Repeated
     deliveries are identical copies, so any copy may stand for the key.
     Quarantine: one row per distinct landed row without a close, with a reason.
     """
-    good = (raw.where(F.col("close").isNotNull())
-            .dropDuplicates(["symbol", "timestamp"])
-            .withColumnRenamed("timestamp", "datetime")
+    good = (with_datetime(raw.where(F.col("close").isNotNull()))
+            .dropDuplicates(["symbol", "datetime"])
             .withColumn("vwap", nan_to_null("vwap"))
             .select(*BAR_COLUMNS))
     bad = (raw.where(F.col("close").isNull())

@@ -29,11 +29,12 @@ def align_peers(bars: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def peer_features(bars: DataFrame, pairs: DataFrame, corr_rows: int = CORR_ROWS, chunk_rows: int = 1024,
-                  scan_fanin: int = SCAN_FANIN) -> DataFrame:
+                  scan_fanin: int = SCAN_FANIN, fill: bool = True) -> DataFrame:
     """Rolling return correlation and price spread per ``(symbol, peer)`` and symbol bar.
 
     ``peer_return`` is the return of the peer close carried forward over gaps
-    (0 across a gap, null before the first peer close).  ``corr_12`` needs all
+    (0 across a gap, null before the first peer close); without ``fill`` it
+    is null at a gap and right behind it.  ``corr_12`` needs all
     ``corr_rows`` pairs non-null and gives null when either side is constant.
     ``spread`` uses the uncarried peer close.
     """
@@ -43,7 +44,7 @@ def peer_features(bars: DataFrame, pairs: DataFrame, corr_rows: int = CORR_ROWS,
     f = seq.forward_fill(seq.frame, "peer_close", "_c", "_c_prev")
     f = f.withColumns({
         "return": ratio_change(F.col("close"), seq.lag("close")),
-        "peer_return": ratio_change(F.col("_c"), F.col("_c_prev")),
+        "peer_return": ratio_change(*((F.col("_c"), F.col("_c_prev")) if fill else (F.col("peer_close"), seq.lag("peer_close")))),
     })
     w = seq.trailing(corr_rows)
     r, p = F.col("return"), F.col("peer_return")

@@ -32,6 +32,16 @@ def latest_bars(bars: DataFrame, as_of: str = AS_OF, n: int = LOOKBACK_BARS) ->
             .select("symbol", "datetime", "rank", *BAR_COLUMNS[2:]))
 
 
+def newest_deliveries(landed: DataFrame, as_of: str = AS_OF, n: int = LOOKBACK_BARS) -> DataFrame:
+    """The landed rows with a close of each symbol's ``n`` newest times at or before ``as_of``, copies included.
+
+    Copies share a rank, so they need not be removed from the whole history first, and each task ships only its own newest rows.
+    """
+    rank = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.col("timestamp").desc()))
+    known = landed.where(F.col("close").isNotNull() & (F.col("timestamp") <= utc(as_of)))
+    return known.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+
 def snapshot_features(history: DataFrame) -> DataFrame:
     """The newest complete indicator row per symbol of a short recent history."""
     ind = snapshot_indicators(history.select(*BAR_COLUMNS))

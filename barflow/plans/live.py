@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import signals
+from barflow.operators.bars import clean_minute_bars
 from barflow.operators.features import replayed_snapshots
 from barflow.plans import features, sql, tables
 from barflow.schemas import MINUTE_FEATURES
@@ -19,7 +20,8 @@ DEFAULT_GRANULARITY = "1Min"
 def latest_bars(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF,
                 n: int = signals.LOOKBACK_BARS) -> DataFrame:
     """Each symbol's newest ``n`` clean minute bars at ``as_of``."""
-    return signals.latest_bars(tables.clean_bars(spark, data_dir), as_of, n)
+    newest = signals.newest_deliveries(landed.minute_bars(spark, data_dir), as_of, n)
+    return signals.latest_bars(clean_minute_bars(newest)[0], as_of, n)
 
 
 def live_snapshot_features(spark: SparkSession, data_dir: str, as_of: str = signals.AS_OF) -> DataFrame:
