@@ -72,30 +72,91 @@ def _dealt(forest: list[list[np.ndarray]], cosine: float):
     return run
 
 
-def _compared(cosine: float, upper: int):
-    """Grow the lower levels over the rows of one end and list the linked pairs of each leaf."""
+def _leaves(vectors: np.ndarray, tree: int, level: int, margin: float) -> Iterator[np.ndarray]:
+    """Grow the lower levels over the vectors of one end."""
+    waiting = [(np.arange(len(vectors)), level)]
+    while waiting:
+        rows, level = waiting.pop()
+        if len(rows) > LEAF:
+            sides = vectors[rows] @ _directions(tree, level, vectors.shape[1])
+            low, high = _split(sides, float(np.median(sides)), margin)
+            if max(len(low), len(high)) < 0.9 * len(rows):
+                waiting += [(rows[low], level + 1), (rows[high], level + 1)]
+                continue
+        yield rows
+
+
+def _blocks(n: int) -> Iterator[tuple[slice, slice]]:
+    """Each two rows of a leaf meet in one of these blocks; a dense leaf that cannot be split has several."""
+    for at in range(0, n, LEAF):
+        for other in range(at, n, LEAF):
+            yield slice(at, at + LEAF), slice(other, other + LEAF)
+
+
+def _links(vectors: np.ndarray, block: slice, against: slice, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of a block, each once."""
+    i, j = np.nonzero(vectors[block] @ vectors[against].T >= cosine)
+    i, j = i + block.start, j + against.start
+    return i[i < j], j[i < j]
+
+
+def _joined(top: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``top``, the first row of each row's linked group, after the pairs ``i`` and ``j`` are linked as well."""
+    while True:
+        a, b = top[i], top[j]
+        apart = a != b
+        if not apart.any():
+            return top
+        i, j = i[apart], j[apart]
+        np.minimum.at(top, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (top != top[top]).any():
+            top = top[top]
+
+
+def _grouped(cosine: float, upper: int):
+    """Each vector with a link in a leaf, the leaf, and one vector of its linked group there: a row per vector, not per link."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
         vectors, names, tree = np.stack(group["vector"].to_numpy()), group["node"].to_numpy(), int(group["tree"].iloc[0])
-        margin, found = _margin(vectors.shape[1], cosine), []
-        waiting = [(np.arange(len(names)), upper)]
-        while waiting:
-            rows, level = waiting.pop()
-            if len(rows) > LEAF:
-                sides = vectors[rows] @ _directions(tree, level, vectors.shape[1])
-                low, high = _split(sides, float(np.median(sides)), margin)
-                if max(len(low), len(high)) < 0.9 * len(rows):
-                    waiting += [(rows[low], level + 1), (rows[high], level + 1)]
-                    continue
-            for at in range(0, len(rows), LEAF):  # a dense leaf that cannot be split is compared in blocks
-                block = rows[at:at + LEAF]
-                for other in range(at, len(rows), LEAF):
-                    against = rows[other:other + LEAF]
-                    i, j = np.nonzero(vectors[block] @ vectors[against].T >= cosine)
-                    a, b = names[block[i]], names[against[j]]
-                    found.append(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b])
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+        found = []
+        for leaf, rows in enumerate(_leaves(vectors, tree, upper, _margin(vectors.shape[1], cosine))):
+            inside, top = vectors[rows], np.arange(len(rows))
+            for block, against in _blocks(len(rows)):
+                if (top[block] == top[block.start]).all() and (top[against] == top[block.start]).all():
+                    continue  # all in one group already
+                top = _joined(top, *_links(inside, block, against, cosine))
+            linked = np.flatnonzero(np.bincount(top, minlength=len(top))[top] > 1)
+            found.append(pd.DataFrame({"node": names[rows[linked]], "leaf": leaf, "top": names[rows[top[linked]]]}))
+        return pd.concat(found).assign(tree=tree, end=group["end"].iloc[0])[["tree", "end", "leaf", "node", "top"]]
+
+    return run
+
+
+def _counted(cosine: float):
+    """Rows linked with each vector in the leaves of one end; a pair that shares several leaves counts in the first of them."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for leaf, rows in group.groupby("leaf"):
+            vectors, weights = np.stack(rows["vector"].to_numpy()), rows["n"].to_numpy()
+            lists = rows["leaves"].to_numpy()
+            owner, earlier = np.repeat(np.arange(len(rows)), [len(x) for x in lists]), np.concatenate(lists)
+            before = earlier < rows["place"].iloc[0]
+            _, column, times = np.unique(earlier[before], return_inverse=True, return_counts=True)
+            owner, shared = owner[before], times[column] > 1
+            _, column = np.unique(column[shared], return_inverse=True)
+            bits = np.zeros((int(column.max(initial=-1)) // 64 + 1, len(rows)), np.uint64)  # a bit for each earlier leaf of a row
+            np.bitwise_or.at(bits, (column // 64, owner[shared]), np.uint64(1) << (column % 64).astype(np.uint64))
+            others = np.zeros(len(rows), np.int64)
+            for block, against in _blocks(len(rows)):
+                i, j = _links(vectors, block, against, cosine)
+                for word in bits:
+                    new = (word[i] & word[j]) == 0
+                    i, j = i[new], j[new]
+                np.add.at(others, i, weights[j])
+                np.add.at(others, j, weights[i])
+            found.append(pd.DataFrame({"node": rows["node"].to_numpy(), "others": others}))
+        return pd.concat(found)
 
     return run
 
@@ -120,7 +181,7 @@ def linked_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: s
     nodes = work.keep(rows.where("v is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("n"), F.min("id").alias("first_id"))
                       .select("node", "n", "first_id", F.size("v").alias("size"), F.transform("v", lambda x: x / length).alias("vector")), "nodes")
 
-    pairs = None
+    groups = None
     for (size, count) in [tuple(r) for r in nodes.groupBy("size").count().collect()]:
         same = nodes.where(F.col("size") == size)
         sample = same.orderBy("node").limit(SAMPLE).select("vector").toPandas()["vector"]  # hashes order the vectors at random
@@ -128,14 +189,20 @@ def linked_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: s
         depth = int(max(0, np.ceil(np.log2(min(count / (4 * LEAF), len(sample) / LEAST)))))
         forest = [_cuts(sample, tree, depth) for tree in range(TREES)]
         dealt = same.select("node", "vector").mapInArrow(_dealt(forest, cosine), "tree int, end long, node long, vector array<double>")
-        found = dealt.groupBy("tree", "end").applyInPandas(_compared(cosine, depth), "a long, b long")
-        pairs = found if pairs is None else pairs.unionByName(found)
-    pairs = work.keep((pairs if pairs is not None else spark.createDataFrame([], "a long, b long")).distinct(), "pairs")
-
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    weights = nodes.select(F.col("node").alias("b"), "n")
-    links = both.join(weights, "b").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
-    groups = components(work, pairs)
+        found = (dealt.groupBy("tree", "end").applyInPandas(_grouped(cosine, depth), "tree int, end long, leaf long, node long, top long")
+                 .withColumn("size", F.lit(size)))
+        groups = found if groups is None else groups.unionByName(found)
+    if groups is None:
+        groups = spark.createDataFrame([], "tree int, end long, leaf long, node long, top long, size int")
+    # one number for each leaf, in a fixed order: tree, end, leaf
+    place = (F.col("tree").cast("long") * (1 << 24) + F.col("end")) * (1 << 32) + F.col("leaf")
+    groups = work.keep(groups.withColumn("place", place), "groups")
+
+    # only vectors with a link are compared again, to count each link once
+    linked = groups.groupBy("node").agg(F.collect_list("place").alias("leaves")).join(nodes.select("node", "n", "vector"), "node")
+    links = (groups.drop("top").join(linked, "node").groupBy("size", "tree", "end")
+             .applyInPandas(_counted(cosine), "node long, others long").groupBy("node").agg(F.sum("others").alias("others")))
+    groups = components(work, groups.select(F.col("node").alias("a"), F.col("top").alias("b")))
     named = (nodes.select("node", "n", "first_id").join(links, "node", "left").join(groups, "node", "left")
              .select("node", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "first_id", F.coalesce("component", "node").alias("g")))
     lowest = named.groupBy("g").agg(F.min("first_id").alias("lowest"))

@@ -5,8 +5,10 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from barflow.llm import embedding_dedup
 from barflow.llm.embedding_dedup import linked_vectors
 from barflow.llm.ngram_join import near_copies
 from barflow.llm.substring_dedup import without_repeats
@@ -99,6 +101,23 @@ def test_linked_vectors_equal_brute_force(spark):
     assert (got[9007].component, got[9007].n_links, got[9007].kept) == (9006, 1, False)
 
 
+def test_a_crowd_of_near_copies_is_not_listed_pair_by_pair(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=32) + rng.normal(scale=0.02, size=(2500, 32))
+    made, grouped = [], embedding_dedup._grouped
+
+    def watched(cosine, upper):
+        run = grouped(cosine, upper)
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        made.append(len(run(pd.DataFrame({"tree": 0, "end": 0, "node": np.arange(len(unit)), "vector": list(unit)}))))
+        return run
+
+    monkeypatch.setattr(embedding_dedup, "_grouped", watched)
+    got = linked_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component) for r in got} == {(2499, 0)}
+    assert made and max(made) <= 8 * len(vectors)  # a row for each vector and leaf, not for each of 3 million links
+
+
 @pytest.mark.parametrize("job", [near_copies, without_repeats])
 def test_empty_tables_give_empty_results(documents, job):
     assert job(documents([])).count() == 0
