@@ -7,6 +7,8 @@ earlier rows again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,19 +71,19 @@ def walk_forward(rows: DataFrame, features: list[str], period: str = "quarter")
     if not periods:
         return rows.select("symbol", "datetime", period, "target", F.lit(None).cast("double").alias("probability"), F.lit(0).alias("baseline")).limit(0)
     statistics = materialize(fold_statistics(rows, features, period, periods))
-    folds = None
-    for start in periods:
+
+    def fold(start):
         known = statistics.where(F.col(period) == F.lit(start)).drop(period)
-        train = prepared(rows.where(F.col(period) < F.lit(start)), known, features).persist()
+        train = mdl.compact(prepared(rows.where(F.col(period) < F.lit(start)), known, features)).persist()
         complete = F.forall(F.array(*features), lambda x: x.isNotNull())
         n, usable, up, low, high = train.agg(F.count("*"), F.count_if(complete), F.sum("target"), F.min(F.when(complete, F.col("target"))),
                                              F.max(F.when(complete, F.col("target")))).first()
-        now = prepared(rows.where(F.col(period) == F.lit(start)), known, features)
+        probability = F.lit(None).cast("double")
         if usable and low != high:
-            scored = mdl.score(mdl.fit(mdl.logistic(usable), train, features), now, features)
-        else:
-            scored = now.withColumn("probability", F.lit(None).cast("double"))
+            *weights, intercept = mdl.logistic_weights(train, features)
+            probability = 1 / (1 + F.exp(-sum((F.col(c) * w for c, w in zip(features, weights)), F.lit(intercept))))
         train.unpersist()
-        fold = scored.select("symbol", "datetime", period, "target", "probability", F.lit(int(2 * up > n)).alias("baseline"))
-        folds = fold if folds is None else folds.unionByName(fold)
-    return folds
+        now = prepared(rows.where(F.col(period) == F.lit(start)), known, features)
+        return now.select("symbol", "datetime", period, "target", probability.alias("probability"), F.lit(int(2 * up > n)).alias("baseline"))
+
+    return reduce(DataFrame.unionByName, mdl.side_by_side(rows.sparkSession, fold, periods))

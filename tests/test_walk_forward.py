@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.operators import models
 from barflow.operators.walkforward import quarter_start, walk_forward
 from barflow.plans.validation import quarterly_report
 
@@ -74,3 +75,17 @@ def test_quarters_start_in_utc(spark):
         assert tuple(at.first()) == (1_704_067_200, 1_711_929_600)  # the last second of March 2024 and the first of April
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_correlated_features_need_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    price = rng.normal(size=800)
+    x = np.column_stack([price, price + rng.normal(scale=1e-3, size=800), rng.normal(size=800)])
+    y = (rng.random(800) < 1 / (1 + np.exp(-x[:, 0] - x[:, 2]))).astype(float)
+    passes, log_loss = [], models._log_loss
+    monkeypatch.setattr(models, "_log_loss", lambda *given: passes.append(1) or log_loss(*given))
+    table = spark.createDataFrame([(t, *map(float, v)) for t, v in zip(y.tolist(), x)], "target double, a double, b double, c double")
+    *w, intercept = models.logistic_weights(table.cache(), ["a", "b", "c"])
+    p = 1 / (1 + np.exp(-x @ w - intercept))
+    assert np.abs(np.append((p - y) @ x + w, (p - y).sum())).max() < 1e-4  # the slope of the loss at its minimum
+    assert len(passes) <= 10
