@@ -67,7 +67,8 @@ STORED_FEATURES = schemas.T.StructType([
       for c in ["state_ema_5", "state_ema_10", "state_gain", "state_loss"]],
     schemas.T.StructField("state_back", schemas.T.TimestampType()),
 ])
-FEATURE_BUCKETS = 64
+# stored by stretches of days and symbol bucket: a partition for each day and symbol would make a tiny file of each
+FEATURE_DAYS, FEATURE_BUCKETS = 28, 16
 # per symbol, the time of its first stored feature row
 FIRST_ROWS = schemas.T.StructType([
     schemas.T.StructField("symbol", schemas.T.StringType()),
@@ -95,16 +96,23 @@ QUARANTINE = schemas.T.StructType([*schemas.MINUTE_BARS.fields,
                                    schemas.T.StructField("reason", schemas.T.StringType())])
 
 
-def landed_stream(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A landed table as a file stream in landing order, with its declared schema enforced."""
+#: A backlog is merged in batches of at least so many bytes of landed files, and in about four at most.
+BATCH_BYTES = 8 << 30
+
+
+def landed_stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A landed table as a file stream in landing order, with its declared schema enforced.
+
+    Batches are cut by size, not by file.  Each one rewrites the days it touches, so many small files over the same days, merged
+    one by one, would rewrite the whole table once for each file.
+    """
     landed.read_landed(spark, data_dir, table)
     path = landed.table_path(data_dir, table)
+    reader = (spark.readStream.schema(schemas.LANDED[table])
+              .option("maxBytesPerTrigger", max(batch_bytes, landed.version(spark, data_dir, table)[2] // 4)))
     if landed.is_folder(spark, path):
-        return folder_stream(spark, path, table, files_per_trigger)
-    return (spark.readStream.schema(schemas.LANDED[table])
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(data_dir))
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -147,9 +155,9 @@ def by_bucket(column: str, buckets: int = 64):
     return lambda df: F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("long")
 
 
-def by_day_and_bucket(time_column: str, key_column: str, buckets: int):
-    """Partition by UTC day and a hash bucket of a key: ``day * buckets + bucket``."""
-    return lambda df: (day_number(F.col(time_column)) * F.lit(buckets)
+def by_days_and_bucket(time_column: str, key_column: str, days: int, buckets: int):
+    """Partition by stretches of ``days`` UTC days and a hash bucket of a key: ``stretch * buckets + bucket``."""
+    return lambda df: (F.floor(day_number(F.col(time_column)) / F.lit(days)) * F.lit(buckets)
                        + F.pmod(F.xxhash64(F.col(key_column)), F.lit(buckets))).cast("long")
 
 
@@ -260,7 +268,7 @@ def _last_stored_rows(table: PartitionedTable, starts: DataFrame, buckets: int)
                .distinct().collect()]
 
     def in_days(first, last, keep):
-        return lambda p: (F.floor(p / buckets).between(first, last)
+        return lambda p: (F.floor(p / buckets).between(first // FEATURE_DAYS, last // FEATURE_DAYS)
                           & F.pmod(p, F.lit(buckets)).isin(keep))
 
     recent = latest(table.read(where=in_days(lo, bounds.hi, touched)))
@@ -285,7 +293,7 @@ class FeatureTables:
     def of(cls, spark, state: StreamState) -> FeatureTables:
         return cls(bars_table(spark, state),
                    state.table(spark, "features_1min", STORED_FEATURES,
-                               by_day_and_bucket("datetime", "symbol", FEATURE_BUCKETS)),
+                               by_days_and_bucket("datetime", "symbol", FEATURE_DAYS, FEATURE_BUCKETS)),
                    state.table(spark, "feature_first_rows", FIRST_ROWS, by_bucket("symbol", 16)))
 
     def merge(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
@@ -331,7 +339,7 @@ def streaming_bar_features(spark: SparkSession, data_dir: str, state_dir: str |
 
     A micro-batch recomputes each touched symbol only from its earliest
     delivered bar on, resuming from the state stored with the row before it,
-    and rewrites only the (day, symbol bucket) partitions of those rows.
+    and rewrites only the partitions (four weeks of a symbol bucket) of those rows.
     """
     state = _state(spark, state_dir, "stream-features")
     return stream_bar_features(spark, landed_stream(spark, data_dir, "minute_bars"), state)

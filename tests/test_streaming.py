@@ -73,6 +73,18 @@ def test_bar_ingest_stream_equals_batch_after_restart(spark, tmp_path):
     assert rows(out, cols) == rows(truth, cols)
 
 
+def test_a_backlog_of_small_files_is_merged_in_one_batch(spark, tmp_path):
+    landing = tmp_path / "minute_bars.parquet"
+    landing.mkdir()
+    for i, b in enumerate(deliveries()):
+        land(landing, i, b)
+    state = jobs.StreamState(str(tmp_path / "state"))
+    out = jobs.stream_bar_ingest(spark, jobs.landed_stream(spark, str(tmp_path), "minute_bars"), state)
+    cols = ["symbol", "datetime", "open", "close", "vwap"]
+    assert rows(out, cols) == rows(batch_truth(spark, deliveries()), cols)
+    assert [p.name for p in (tmp_path / "state" / "quarantine").iterdir()] == ["batch=0"]
+
+
 def test_resample_stream_updates_buckets_for_late_bars(spark, tmp_path):
     out, truth = run_in_two_parts(spark, tmp_path, lambda s, st: jobs.stream_bar_resample(spark, s, st))
     cols = ["symbol", "datetime", "open", "high", "low", "close", "volume", "trade_count", "vwap"]
