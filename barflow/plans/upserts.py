@@ -1,8 +1,7 @@
 """Batch-by-batch merges of successive deliveries into the bars and news tables.
 
 Deliveries are the landed rows in file order cut into ten consecutive
-batches.  Each batch is one atomic commit that rewrites only the partitions
-it touches (days of bars, days of first publication of news); a rerun resumes at
+batches.  Each batch is one atomic commit of its own rows; a rerun resumes at
 the first batch without a commit.
 """
 
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow import schemas
-from barflow.functions.scalar import day_number
 from barflow.operators import merge
 from barflow.session import run_dir
 from barflow.sources import landed
@@ -22,14 +20,13 @@ NEWS_TABLE = schemas.T.StructType([f for f in schemas.NEWS_ARTICLES.fields if f.
 
 
 def bars_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
-    """The merged bars table below ``state_dir``, partitioned by the UTC day of the bar."""
-    return BatchMergedTable(spark, f"{state_dir}/bars", schemas.BARS, lambda df: day_number(F.col("datetime")))
+    """The merged bars table below ``state_dir``: the latest delivery of each symbol and minute."""
+    return BatchMergedTable(spark, f"{state_dir}/bars", schemas.BARS, merge.BAR_KEY)
 
 
 def news_store(spark: SparkSession, state_dir: str) -> BatchMergedTable:
-    """The merged news table below ``state_dir``, partitioned by the UTC day on which the article first appeared."""
-    return BatchMergedTable(spark, f"{state_dir}/news", NEWS_TABLE,
-                            lambda df: day_number(F.col("created_at")))
+    """The merged news table below ``state_dir``: the latest version of each article and symbol."""
+    return BatchMergedTable(spark, f"{state_dir}/news", NEWS_TABLE, merge.NEWS_KEY, ("updated_at",))
 
 
 def merge_deliveries(batches: DataFrame, table: BatchMergedTable, prepare, key, order=(),

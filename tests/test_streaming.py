@@ -173,6 +173,17 @@ def test_delivery_batches_are_consecutive_and_near_equal(spark, tmp_path, data_r
     assert len(sizes) == 10 and sizes[-1] - sizes[0] <= 1
 
 
+def test_a_batch_commits_only_its_own_rows(spark, tmp_path):
+    table = upserts.bars_store(spark, str(tmp_path))
+    made_up = [[bar("A", 1440 * day + k, 10 * k) for day in range(3)] + [bar("A", 0, 7 + k)] for k in range(1, 6)]
+    for version, delivery in enumerate(made_up):
+        table.merge(merge.clean_bar_delivery(spark.createDataFrame(delivery, MINUTE_BARS))[0], version,
+                    lambda stored, changes: merge.upsert(stored, changes, merge.BAR_KEY))
+        assert spark.read.parquet(f"{tmp_path}/bars/staged/batch={version}").count() == 4
+    found = {r.datetime: r.close for r in table.read().collect()}
+    assert len(found) == 16 and found[min(found)] == 12.0  # the minute delivered by each batch has its last value
+
+
 @pytest.mark.parametrize("resume_after", [3])
 def test_upsert_resumes_at_first_uncommitted_batch(spark, tmp_path, data_root, resume_after):
     folder = f"{data_root}/sf0.01"
