@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,18 +60,23 @@ def with_delivery_batches(spark: SparkSession, path: str, schema, batches: int =
     """Rows of a landed table tagged with ``_batch``: file order cut into near-equal consecutive batches.
 
     File order is the file path, then the row's position in its file.  Only
-    a per-file row count (one row per file) reaches the driver.
+    a per-file row count (one row per file) reaches the driver.  A filter on
+    ``_batch`` reads only the files that hold rows of the wanted batches.
     """
     rows = (spark.read.schema(schema).parquet(path)
             .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
     counts = sorted((r["_file"], r["count"]) for r in rows.groupBy("_file").count().collect())
-    total, offsets = 0, {}
-    for name, n in counts:
-        offsets[name] = total
-        total += n
-    offset = F.lit(0)
-    for name, off in offsets.items():
-        offset = F.when(F.col("_file") == name, F.lit(off)).otherwise(offset)
-    pos = offset + F.col("_row")
-    batch = F.floor(pos * batches / F.lit(max(total, 1))).cast("int")
-    return rows.withColumn("_batch", batch).drop("_file", "_row")
+    starts = list(accumulate((n for _, n in counts), initial=0))
+    total = starts.pop()
+    if not total:
+        return rows.withColumn("_batch", F.lit(0)).drop("_file", "_row")
+    file, row, cut = F.col("_file"), F.col("_row"), []
+    for b in range(batches):
+        begin, end = -(-b * total // batches), -(-(b + 1) * total // batches)
+        if begin < end:
+            first, last = bisect_right(starts, begin) - 1, bisect_right(starts, end - 1) - 1
+            cut.append(rows.where(file.between(counts[first][0], counts[last][0])
+                                  & ((file != counts[first][0]) | (row >= begin - starts[first]))
+                                  & ((file != counts[last][0]) | (row < end - starts[last])))
+                       .withColumn("_batch", F.lit(b)).drop("_file", "_row"))
+    return reduce(DataFrame.unionByName, cut)

@@ -173,6 +173,19 @@ def test_delivery_batches_are_consecutive_and_near_equal(spark, tmp_path, data_r
     assert len(sizes) == 10 and sizes[-1] - sizes[0] <= 1
 
 
+def test_a_delivery_batch_reads_only_its_own_files(spark, tmp_path):
+    made_up = [bar("A", m, 100 + m) for m in range(50)]
+    (tmp_path / "landed").mkdir()
+    for k in range(5):
+        land(tmp_path / "landed", k, made_up[10 * k:10 * k + 10])
+    batches = merge.with_delivery_batches(spark, str(tmp_path / "landed"), MINUTE_BARS, batches=4)
+    minutes = [[(r.timestamp - T0.replace(tzinfo=None)).seconds // 60 for r in batches.where(f"_batch = {b}").sort("timestamp").collect()]
+               for b in range(4)]
+    assert minutes == [list(range(13)), list(range(13, 25)), list(range(25, 38)), list(range(38, 50))]
+    plan = batches.where("_batch = 2")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+
+
 def test_a_batch_commits_only_its_own_rows(spark, tmp_path):
     table = upserts.bars_store(spark, str(tmp_path))
     made_up = [[bar("A", 1440 * day + k, 10 * k) for day in range(3)] + [bar("A", 0, 7 + k)] for k in range(1, 6)]
