@@ -46,6 +46,16 @@ def test_models_are_evaluated_and_compared_once(spark, trained, monkeypatch, tmp
         assert (r.accuracy_1min, r.accuracy_30min) == (table["1Min", r.model, r.split], table["30Min", r.model, r.split])
 
 
+def test_jobs_of_one_bar_size_share_their_dataset(spark, trained, monkeypatch, tmp_path):
+    data, _, _ = trained
+    monkeypatch.setattr(modelling, "JOBS", {job: ("1Min", CANDIDATES[:1], "accuracy", lambda p, n: mdl.boosted(p)) for job in ("boosted_1min", "regularized_1min")})
+    monkeypatch.setattr(modelling, "work_dir", lambda session: str(tmp_path / "work"))
+    built, build = [], modelling.model_data
+    monkeypatch.setattr(modelling, "model_data", lambda *args: built.append(args[2]) or build(*args))
+    rows = modelling.evaluate_trained_models(spark, data, out_dir=str(tmp_path / "out")).collect()
+    assert built == ["1Min"] and len(rows) == 6 and all(r.accuracy is not None for r in rows)
+
+
 def test_quality_agrees_with_the_scores(spark, trained):
     data, folder, scores = trained
     rows = scores.collect()
