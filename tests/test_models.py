@@ -58,6 +58,15 @@ def test_boosted_trees_learn_the_planted_signal(spark, planted):
     assert imp["x1"] + imp["x2"] > 0.8
 
 
+def test_training_rows_are_spread_over_tasks_once_they_are_many(planted, monkeypatch):
+    rows = planted[0].coalesce(1)
+    assert mdl.compact(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(mdl, "ROWS_PER_TASK", 600)
+    spread = mdl.compact(rows)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(r.i for r in spread.collect()) == list(range(2000))
+
+
 def test_regularized_candidate_and_reload(spark, planted, tmp_path):
     df, _, _ = planted
     data = df.withColumn("split", F.when(F.col("split") == "test", "val").otherwise("train"))
