@@ -74,9 +74,10 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     stage("dataset_1min_medians", lambda: ds.fit_medians(d1.where(F.col("split") == "train"), MINUTE_FEATURES))
     # the 30-minute models need bars from before the end of the training span
     trainable = {"1Min": True, "30Min": bool(d30.where("split = 'train'").limit(1).count())}
-    for job, (granularity, *_) in modelling.JOBS.items():
-        if trainable[granularity]:
-            stage(f"scores_{job}", lambda: files.read_parquet(spark, f"{modelling.saved_model(spark, data_dir, job)}/scores"))
+    jobs = [job for job, (granularity, *_) in modelling.JOBS.items() if trainable[granularity]]
+    modelling.saved_models(spark, data_dir, [job for job in jobs if not _done(spark, f"{out}/scores_{job}")])
+    for job in jobs:
+        stage(f"scores_{job}", lambda: files.read_parquet(spark, f"{modelling.saved_model(spark, data_dir, job)}/scores"))
     scored = stage("scored_bars", lambda: evaluation.scored_bars(spark, data_dir))
     stage("accuracy_by_split", lambda: metrics.accuracy(scored, evaluation.GROUP))
     stage("roc_auc", lambda: metrics.roc_auc(scored, evaluation.GROUP))
